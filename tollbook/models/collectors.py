@@ -11,50 +11,43 @@ from tollbook.functions.dates import DAY, epoch_seconds, floor_div, utc_day
 from tollbook.functions.money import is_mirror_sale
 from tollbook.models.logistic import with_probability
 from tollbook.operators.sales import with_buyer
-from tollbook.scratch import materialize, materialize_measured
+from tollbook.scratch import materialize
 from tollbook.sources.tables import Tables
 
 CHURN_CUTOFF = date(2023, 9, 1)
 
 
-def _standardized(rows: DataFrame, features: list[Column]) -> Column:
-    """The features as a vector, each scaled to mean 0 and variance 1, or to 0 if it is constant."""
+def _standardized(rows: DataFrame, features: list[Column]) -> list[Column]:
+    """The features that vary among the rows, each scaled to mean 0 and variance 1."""
     summaries = [
         F.struct(F.avg(feature), F.stddev_pop(feature), F.min(feature) < F.max(feature))
         for feature in features
     ]
-    moments = rows.agg(*summaries).first()
-    scaled = (
-        (feature - mean) / deviation if varies else F.lit(0.0)
-        for feature, (mean, deviation, varies) in zip(features, moments)
-    )
-    return array_to_vector(F.array(*scaled))
+    return [
+        (feature - mean) / deviation
+        for feature, (mean, deviation, varies) in zip(features, rows.agg(*summaries).first())
+        if varies
+    ]
 
 
 def segment_collectors(ledger: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each buyer's recency, frequency, breadth and use of mirrors, and its k-means `segment`."""
-    profiles, end = materialize_measured(
+    now = F.lit(ledger.agg(F.max("block_time")).first()[0]).cast("bigint")
+    profiles = materialize(
         with_buyer(ledger)
-        .groupBy("buyer")
+        .groupBy(F.col("buyer").alias("collector"))
         .agg(
-            F.max("block_time").alias("last_purchase"),
+            floor_div(now - F.max("block_time"), DAY).alias("idle_days"),
             F.count("*").alias("purchases"),
             F.count_distinct("root_pro_id").alias("creators"),
             (F.count_if(is_mirror_sale()) / F.count("*")).alias("mirror_share"),
-        ),
-        F.max("last_purchase"),
-    )
-    profiles = profiles.select(
-        F.col("buyer").alias("collector"),
-        floor_div(F.lit(end).cast("bigint") - F.col("last_purchase"), DAY).alias("idle_days"),
-        "purchases",
-        "creators",
-        "mirror_share",
+        )
     )
-    if end is None:
-        return profiles.withColumn("segment", F.lit(0))
     features = [F.log1p("idle_days"), F.ln("purchases"), F.ln("creators"), F.col("mirror_share")]
-    points = profiles.withColumn("features", _standardized(profiles, features))
+    coordinates = _standardized(profiles, features)
+    if not coordinates:
+        return profiles.withColumn("segment", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
     clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
     return clustering.fit(points).transform(points).drop("features")
 

@@ -21,7 +21,8 @@ from tollbook.operators.relational import union_all, with_column_once
 TOPIC = "topic_messages"
 
 _DATA = f"struct<{', '.join(f'{name}: string' for name in wire.DATA_FIELDS)}>"
-_FRAME = f"messages array<struct<type: string, timestamp: string, data: {_DATA}>>, broken string"
+_MESSAGE = f"struct<type: string, timestamp: string, data: {_DATA}>"
+_FRAME = f"messages array<{_MESSAGE}>, read_to_end boolean, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,13 +51,14 @@ def _type_is_string(type_text: Column) -> Column:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One envelope for every message, well-formed or not. Works on streams too."""
-    # Inside an array, text after the end of the message is an error. On its own it is ignored.
-    framed = F.concat(F.lit('{"messages":['), "payload", F.lit("]}"))
+    # Inside a frame, text after the end of the message is an error. On its own it is ignored.
+    framed = F.concat(F.lit('{"messages":['), "payload", F.lit('],"read_to_end":true}'))
     parsed = with_column_once(messages, "frame", F.from_json(framed, _FRAME, _STRICT_JSON))
     message = F.get("frame.messages", 0)
     envelope_time = whole(message["timestamp"])
     well_formed = (
         F.col("frame.broken").isNull()
+        & F.col("frame.read_to_end")
         & (F.size("frame.messages") == 1)
         & message["data"].isNotNull()
         & (message["timestamp"].isNull() | envelope_time.isNotNull())
