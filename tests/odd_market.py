@@ -74,7 +74,7 @@ class OddMarket:
             limit=self.mostly(self.random.randint(0, 4), 2**63),
             deadline=self.mostly(YEAR_START + self.random.randrange(120) * DAY, 2**70),
         )
-        narrow = [builders.return_data(fee_type, width=width)[:-cut] for width, cut in ((41, 1), (40, 1))]
+        narrow = [builders.return_data(fee_type, width=width)[:-1] for width in (41, 40)]
         too_wide = builders.return_data(fee_type, amount=2**256, width=70)
         spaced = " \t" + data[:70].upper() + "\n\x0b" + data[70:] + "f"
         return self.mostly(data, None, "0x", spaced, too_wide, data.replace("0", "z", 9), *narrow)
@@ -103,8 +103,8 @@ class OddMarket:
                         "block_time": YEAR_START + self.random.randrange(130) * DAY,
                     }
                 )
-        popular = builders.return_data(2, limit=40, fee=500)
-        rows[0].update(pub_type="Post", collect_module=module(2), collect_module_return_data=popular)
+        terms = builders.return_data(2, limit=40, fee=500)
+        rows[0].update(pub_type="Post", collect_module=module(2), collect_module_return_data=terms)
         return rows
 
     def history(self, column: str, values: list) -> list[dict]:
@@ -178,7 +178,8 @@ class OddMarket:
         for row in rows:
             partition = self.pick(0, 0, 1)
             offsets[partition] += self.mostly(1, 1, 2, 70_000)
-            row.update(seq=row["seq"] * 3 - 100, partition_no=partition, offset_no=offsets[partition])
+            row.update(partition_no=partition, offset_no=offsets[partition])
+            row["seq"] = row["seq"] * 3 - 100
         return self.random.sample(rows, len(rows))
 
     def collects(self) -> list[dict]:
@@ -243,10 +244,10 @@ class OddMarket:
 
     def copycats(self) -> list[dict]:
         """Wallets that each buy most of the same eight roots."""
-        time = YEAR_START + 150 * DAY
+        noon = YEAR_START + 150 * DAY + 12 * HOUR
         return [
-            builders.sale(f"0xd{cat}{pub}", collector=address(cat), root_pub_id=pub, block_time=time)
-            for cat in range(50, 70)
+            builders.sale(f"0xd{n}{pub}", collector=address(n), root_pub_id=pub, block_time=noon)
+            for n in range(50, 70)
             for pub in self.random.sample(range(1, 9), self.pick(4, 5, 6, 8))
         ]
 

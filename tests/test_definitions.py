@@ -13,13 +13,14 @@ JOBS = all_jobs()
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The columns and rows of the selected cases. Small jobs mostly wait, so several run at once."""
+    """The results of the selected cases. Small jobs leave cores idle, so several run at once."""
 
     def run(name: str, data_dir: str):
         result = JOBS[name](spark, data_dir)
         return result.columns, result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -20,7 +20,7 @@ from tests.builders import (
 from tests.checks import connect, table
 from tollbook import wire
 from tollbook.definitions import definition
-from tollbook.operators.dedup import first_arrivals
+from tollbook.operators.dedup import admit, first_arrivals
 from tollbook.operators.envelopes import history_and_live, parse_messages
 from tollbook.operators.events import check_events, route_publications, valid_collects, valid_events
 from tollbook.plans.ingest import (
@@ -80,7 +80,8 @@ def test_each_message_gets_the_first_status_that_applies(checked):
 
 def test_terms_decode_by_the_layout_of_their_fee_type(checked):
     terms = {"amount": 2**256 - 1, "fee": 2**63 - 1, "limit": 3, "deadline": 99}
-    untidy = " \\X" + return_data(4, limit=2**63, deadline=5)[2:].upper().replace("A", "A\r\n") + "ff"
+    digits = return_data(4, limit=2**63, deadline=5)[2:]
+    untidy = " \\X" + digits.upper().replace("A", "A\r\n") + "ff"
     events = checked(
         *(publication((7, fee_type), fee_type, terms) for fee_type in (1, 2, 3, 4)),
         publication((7, 5), 4, collectModuleReturnData=untidy),
@@ -113,7 +114,7 @@ def test_only_sales_through_a_mirror_keep_their_referrer(spark):
 
 
 def test_identities_are_text_and_include_the_type(spark):
-    messages = topic(publication(("7", "1")), publication(("07", 1)), collect("0x1"), rate("0x1", 5))
+    messages = topic(publication(("7", 1)), publication(("07", 1)), collect("0x1"), rate("0x1", 5))
     snapshot = frame(spark, [{"row_id": 99, "profile_id": 7, "pub_id": 1}], PUBLICATIONS)
     united = history_and_live({"publications": snapshot}, frame(spark, messages, MESSAGES))
     assert sorted(row.record_id for row in first_arrivals(united).collect()) == [2, 3, 4, 99]
@@ -127,6 +128,14 @@ def test_suppressed_copies_do_not_extend_the_seven_days(checked):
     assert [row.admitted_seq for row in outcomes] == [1, 1, 1, 4, 4, 4, 7, 8]
 
 
+@pytest.mark.parametrize("copies_per_pass", [1, 3])
+def test_a_key_with_many_copies_takes_more_passes_to_the_same_result(checked, copies_per_pass):
+    copies = [(day, collect("0x1")) for day in [0, 3, 6, 7, 7, 13, 14, 30]]
+    events = checked(*copies, collect("0x2")).select("event_key", "seq", "arrived_us")
+    admitted = admit(events, copies_per_pass=copies_per_pass)
+    assert sorted(row.seq for row in admitted.collect()) == [1, 4, 7, 8, 9]
+
+
 def test_an_envelope_time_beyond_64_bits_of_milliseconds_is_null(spark):
     messages = topic(*(event("x", {}, timestamp=time) for time in ("-5", 2**62, None)))
     opened = open_envelopes(frame(spark, messages, MESSAGES)).orderBy("seq").collect()
@@ -139,7 +148,8 @@ def test_parsed_data_is_the_json_that_was_sent(request, spark, data):
     envelopes = connect(data_dir).sql(definition("all_envelopes"))
     well_formed = envelopes.filter("seq IS NOT NULL AND event_type IS NOT NULL")
     expected = well_formed.select("seq, event_type, envelope_time * 1000, event_key, payload")
-    assert {row[:4]: json.loads(row.data) for row in parse_envelopes(spark, data_dir).collect()} == {
+    parsed = parse_envelopes(spark, data_dir).collect()
+    assert {row[:4]: json.loads(row.data) for row in parsed} == {
         row[:4]: json.loads(row[4])["data"] for row in expected.fetchall()
     }
 
@@ -166,4 +176,5 @@ def test_routing_writes_a_normalized_table_per_event_type(spark, odd_data, tmp_p
     tables = {name: read_published(spark, f"{tmp_path}/{name}") for name in wire.EVENT_FIELDS}
     assert {name: rows.count() for name, rows in tables.items()} == dict(counts)
     assert tables["currency"].where("currency != lower(currency)").isEmpty()
-    assert tables["publication"].where("pub_type != lower(pub_type) OR raw_amount IS NULL").isEmpty()
+    assert tables["publication"].where("pub_type != lower(pub_type)").isEmpty()
+    assert tables["publication"].where("raw_amount IS NULL").isEmpty()

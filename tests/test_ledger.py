@@ -102,7 +102,8 @@ def test_merging_into_the_catalog_again_changes_nothing(spark, odd_data, tmp_pat
 def test_rerunning_a_month_replaces_only_its_statements(spark, tmp_path):
     def ledger(earned: float):
         times = [TOPIC_START - 1, TOPIC_START]
-        return frame(spark, [sale(f"0x{t}", block_time=t, origin_amount=earned) for t in times], LEDGER)
+        rows = [sale(f"0x{time}", block_time=time, origin_amount=earned) for time in times]
+        return frame(spark, rows, LEDGER)
 
     write_statements(ledger(1.0), str(tmp_path))
     statements = write_statements(ledger(2.0), str(tmp_path), months=[date(2023, 10, 1)])
@@ -116,8 +117,8 @@ def test_rerunning_a_month_replaces_only_its_statements(spark, tmp_path):
 def test_the_settlement_matches_integer_arithmetic_sale_by_sale(request, spark, data):
     data_dir = request.getfixturevalue(data)
     sales = connect(data_dir).execute(
-        "SELECT currency, raw_amount, pform_rate, pform_addr, referral_fee, mirr_addr, origin_addr, "
-        f"recipient_type FROM ({definition('collects_with_terms')}) "
+        "SELECT currency, raw_amount, pform_rate, pform_addr, referral_fee, mirr_addr, "
+        f"origin_addr, recipient_type FROM ({definition('collects_with_terms')}) "
         f"JOIN ({definition('collect_settings_asof')}) USING (transaction_hash, log_index)"
     )
     shares, owed = Counter(), Counter()

@@ -182,7 +182,8 @@ def test_planted_bots_score_above_every_ordinary_buyer(spark):
 
     rows = [row for buyer in range(100, 110) for row in purchases(buyer, range(0, 1000, buyer))]
     rows += purchases(10, range(2000, 2020), pause=2) + purchases(11, range(2100, 2110), author=11)
-    rows += purchases(12, range(2200, 2210), author=13) + purchases(13, range(2300, 2310), author=12)
+    rows += purchases(12, range(2200, 2210), author=13)
+    rows += purchases(13, range(2300, 2310), author=12)
     rows += purchases(14, range(2400, 2410)) + purchases(15, range(2400, 2411))
     ledger = frame(spark, [*rows, sale("0x0", collector=None)], LEDGER)
     scores = fraud.score_bots(frame(spark, [], COLLECTS), ledger).collect()

@@ -1,6 +1,7 @@
 """Lookups of settings, both in a short history that travels with the tasks and in a joined one."""
 
 import random
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tollbook.operators.settings import MAX_INLINE_CHANGES, Settings
 from tollbook.schemas import ROUTED_SETTINGS
 
 both_ways = pytest.mark.parametrize("max_inline", [MAX_INLINE_CHANGES, 0], ids=["inline", "joined"])
+chain_position = itemgetter("blk_num", "idx")
 SALES = "sale int, currency string, blk_num bigint, idx int, released bigint"
 
 
@@ -46,13 +48,13 @@ def random_history(draw: random.Random) -> list[dict]:
 
 
 def scan_history(changes: list[dict], currency: str, position: tuple, released: int | None):
-    """The three settings by a plain scan. Of equals, `max` returns the first, which arrived first."""
+    """The three settings by a plain scan. Of equals, `max` returns the earliest arrival."""
     known = [c for c in changes if released is None or c["seq"] is None or c["seq"] < released]
     listings = [c for c in known if c["setting"] == "currency" and c["currency"] == currency]
     found = [max(listings, key=lambda c: c["block_time"], default={}).get("decimals")]
     for setting, value in [("treasury", "treasury"), ("treasury_fee", "rate")]:
-        past = [c for c in known if c["setting"] == setting and (c["blk_num"], c["idx"]) <= position]
-        found.append(max(past, key=lambda c: (c["blk_num"], c["idx"]), default={}).get(value))
+        past = [c for c in known if c["setting"] == setting and chain_position(c) <= position]
+        found.append(max(past, key=chain_position, default={}).get(value))
     return found
 
 
@@ -62,16 +64,14 @@ def test_lookups_match_a_scan_of_the_history(spark, max_inline, hindsight):
     draw = random.Random(3)
     changes = random_history(draw)
     blocks, moments = [*range(8), 2**62, 2**62 + 1], [*range(-45, 45), -(2**63), 2**63 - 1]
-    sales = [
-        (sale, draw.choice("abcd"), draw.choice(blocks), draw.randrange(-1, 2), draw.choice(moments))
-        for sale in range(500)
-    ]
+    pools = "abcd", blocks, [-1, 0, 1], moments
+    sales = [(sale, *map(draw.choice, pools)) for sale in range(500)]
     settings = Settings(frame(spark, changes[::-1], ROUTED_SETTINGS), max_inline)
     found = settings.with_all(frame(spark, sales, SALES), None if hindsight else F.col("released"))
     assert_same_rows(
         found.select("sale", "decimals", "pform_addr", "pform_rate").collect(),
         [
-            (sale, *scan_history(changes, currency, (block, index), None if hindsight else released))
-            for sale, currency, block, index, released in sales
+            (sale, *scan_history(changes, currency, (block, index), None if hindsight else seq))
+            for sale, currency, block, index, seq in sales
         ],
     )

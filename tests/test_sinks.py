@@ -49,7 +49,8 @@ def test_a_batch_is_written_once_and_an_unfinished_one_does_not_count(spark, tmp
 def test_merging_keeps_every_batch_readable_and_removes_only_own_folders(spark, tmp_path):
     BatchLog(spark, str(tmp_path), "id bigint").write(0, spark.range(1))
     [of_earlier_run] = tmp_path.iterdir()
-    log = BatchLog(spark, str(tmp_path), "id bigint", merge_width=2)
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    log.merge_width = 2
     for number in range(1, 12):
         log.write(number, spark.range(number, number + 1, numPartitions=1))
     assert (ids(log.read()), ids(log.read(before=5))) == ([*range(12)], [*range(5)])
@@ -59,7 +60,8 @@ def test_merging_keeps_every_batch_readable_and_removes_only_own_folders(spark,
 
 
 def test_merging_drops_replaced_rows(spark, tmp_path):
-    log = UpdateLog(spark, str(tmp_path), "key int, id bigint", ["key"], merge_width=3)
+    log = UpdateLog(spark, str(tmp_path), "key int, id bigint", ["key"])
+    log.merge_width = 3
     for number in range(4):
         log.write(number, frame(spark, [(number % 2, number)], log.schema))
     assert (ids(log.read()), ids(log.current()), ids(log.current(3))) == ([1, 2, 3], [2, 3], [1, 2])

@@ -5,9 +5,13 @@ in base 10^18, least significant first. Limbs are added, subtracted and scaled o
 can be summed by an ordinary aggregation, and carries are settled only by `to_digits`.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tollbook.functions.values import let
+
 LIMB_DIGITS = 18
 LIMB_BASE = 10**LIMB_DIGITS
 # Room for a 256-bit amount times a 64-bit rate.
@@ -18,15 +22,10 @@ LIMB_TYPE = "decimal(38,0)"
 _CHUNKS, _CHUNK_DIGITS = 5, 15
 
 
-def _once(value: Column, use) -> Column:
-    """Apply `use` to `value`, which is evaluated once however often it is mentioned."""
-    return F.transform(F.array(value), use)[0]
-
-
 def to_limbs(digits: Column) -> Column:
     """The limbs of unsigned decimal text. Empty text is zero."""
     starts = F.sequence(F.lit((LIMBS - 1) * LIMB_DIGITS + 1), F.lit(1), F.lit(-LIMB_DIGITS))
-    return _once(
+    return let(
         F.lpad(digits, LIMBS * LIMB_DIGITS, "0"),
         lambda padded: F.transform(
             starts, lambda start: F.substring(padded, start, LIMB_DIGITS).cast(LIMB_TYPE)
@@ -76,7 +75,10 @@ def basis_points(limbs: Column, rate: Column) -> Column:
 
 
 def hex_to_digits(word: Column) -> Column:
-    """Decimal text of a word of hex digits whose value is below 2^256."""
+    """Decimal text of a word of 30 or more hex digits whose value is below 2^256.
+
+    Nearly all prices fit 120 bits, and for those a plain decimal does without the limbs.
+    """
 
     def wide(chunks: Column) -> Column:
         weights = [16 ** (_CHUNK_DIGITS * place) for place in reversed(range(_CHUNKS))]
@@ -95,6 +97,12 @@ def hex_to_digits(word: Column) -> Column:
         F.regexp_extract_all(padded, F.lit(f"(.{{{_CHUNK_DIGITS}}})")),
         lambda chunk: F.conv(chunk, 16, 10).cast("decimal(19,0)"),
     )
-    within_64_bits = word.rlike("^0*+.{0,16}$")
-    narrow = F.conv(F.right(word, F.lit(16)), 16, 10)
-    return F.when(within_64_bits, narrow).otherwise(_once(chunks, wide))
+    low = F.conv(F.right(word, F.lit(16)), 16, 10)
+    high = F.conv(F.substring(word, -30, 14), 16, 10).cast("decimal(17,0)")
+    both = high * F.lit(Decimal(2**64)) + low.cast("decimal(20,0)")
+    digits = F.length(F.ltrim(word, F.lit("0")))
+    return (
+        F.when(digits <= 16, low)
+        .when(digits <= 30, both.cast("string"))
+        .otherwise(let(chunks, wide))
+    )

@@ -26,6 +26,11 @@ def differs(left: Column, right: Column) -> Column:
     return ~left.eqNullSafe(right)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply `use` to `value`, which is evaluated once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def bisect(items: Column, size: int, holds: Callable[[Column], Column]) -> Column:
     """How many leading items of a sorted array of `size` satisfy `holds`, by binary search."""
     strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(size, 1).bit_length()))))

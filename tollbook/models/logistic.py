@@ -26,5 +26,6 @@ def with_probability(
         F.col(outcome).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=_REGULARIZATION).fit(examples)
-    terms = (number * weight for number, weight in zip(numbers, model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (number * weight for number, weight in zip(numbers, weights))
     return rows.withColumn("probability", 1 / (1 + F.exp(-sum(terms, model.intercept))))

@@ -45,8 +45,9 @@ def _neighbours(histories: DataFrame) -> DataFrame:
     """Each creator's closest others, as `candidate` with their `closeness`."""
     lane = F.pmod(F.xxhash64("creator"), "lanes")
     in_order = Window.partitionBy("buyer", lane).orderBy("time", "creator")
+    following = F.collect_list("creator").over(in_order.rowsBetween(1, _CONTEXT))
     steps = (
-        histories.withColumn("next", F.collect_list("creator").over(in_order.rowsBetween(1, _CONTEXT)))
+        histories.withColumn("next", following)
         .select("creator", F.explode("next").alias("other"))
         .selectExpr("stack(2, creator, other, other, creator) AS (creator, candidate)")
         .groupBy("creator", "candidate")

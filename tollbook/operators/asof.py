@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tollbook.functions.values import bisect
+from tollbook.functions.values import bisect, let
 from tollbook.operators.ordered import quantile_slices, with_running
 from tollbook.operators.relational import skew_join, union_all, with_column_once
 from tollbook.scratch import materialize
@@ -36,15 +36,20 @@ def search_history(
 ) -> DataFrame:
     """Look up a short history, given as JSON texts, by binary search. Nothing is shuffled."""
     history = F.sort_array(F.from_json(F.lit(f"[{','.join(changes)}]"), ArrayType(change_type)))
-    reached = bisect(history, len(changes), lambda change: change["position"] <= F.col("_position"))
-    found = F.get(history, F.col("_reached") - 1)
-    if known_before is not None:
-        candidates = F.slice(history, 1, F.col("_reached"))
-        known = F.filter(candidates, lambda change: ~_comes_late(change, known_before))
-        last_known = F.try_element_at(known, F.lit(-1))
-        found = F.when(_comes_late(found, known_before), last_known).otherwise(found)
-    searched = with_column_once(with_column_once(rows, "_position", position), "_reached", reached)
-    return searched.withColumn(name, found).drop("_position", "_reached")
+
+    def reach(target: Column) -> Column:
+        return bisect(history, len(changes), lambda change: change["position"] <= target)
+
+    def last_known(reached: Column) -> Column:
+        nearest = F.get(history, reached - 1)
+        if known_before is None:
+            return nearest
+        passed = F.slice(history, 1, reached)
+        known = F.filter(passed, lambda change: ~_comes_late(change, known_before))
+        fallback = F.try_element_at(known, F.lit(-1))
+        return F.when(_comes_late(nearest, known_before), fallback).otherwise(nearest)
+
+    return with_column_once(rows, name, let(let(position, reach), last_known))
 
 
 def _carry_forward(probes: DataFrame, changes: DataFrame) -> DataFrame:

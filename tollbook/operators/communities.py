@@ -11,62 +11,74 @@ from tollbook.operators.relational import skew_join
 from tollbook.scratch import materialize, materialize_measured
 
 
-def _sweep(links: DataFrame, nodes: DataFrame, total: float, draw: int) -> DataFrame:
-    """Let nodes move to the neighbouring community that raises modularity most."""
+def _sweep(links: DataFrame, nodes: DataFrame, total: float, upward: bool) -> DataFrame:
+    """Move nodes to the neighbouring community that raises modularity most.
+
+    So that two nodes cannot swap places, all moves of a sweep lead to larger communities, or all to
+    smaller ones.
+    """
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = skew_join(nodes, volumes, ["community"])
-    neighbours = placed.selectExpr("node AS dst", "struct(volume, community) AS option")
     ties = (
-        skew_join(links.where("src != dst"), neighbours, ["dst"])
-        .unionByName(neighbours.selectExpr("dst", "dst AS src", "0D AS weight", "option"))
-        .groupBy(F.col("src").alias("node"), "option")
-        .agg(F.sum("weight").alias("tie"))
+        skew_join(links.where("src != dst"), nodes.selectExpr("node AS dst", "community"), ["dst"])
+        .selectExpr("src AS node", "community", "weight", "degree", "false AS is_home")
+        .union(nodes.selectExpr("node", "community", "0D", "degree", "true"))
+        .groupBy("node", "degree", "community")
+        .agg(F.sum("weight").alias("tie"), F.max("is_home").alias("is_home"))
     )
-    homes = placed.selectExpr("node", "degree", "struct(volume, community) AS home")
-    option, home, degree = F.col("option"), F.col("home"), F.col("degree")
-    stays = option["community"] == home["community"]
-    gain = F.col("tie") - degree * (option["volume"] - F.when(stays, degree).otherwise(0)) / total
-    # Two nodes must not swap places forever. So every other sweep allows only moves to a larger
-    # community, and the sweeps between allow any move, but only to half of the nodes.
-    may_move = option > home if draw % 2 == 0 else F.xxhash64(F.lit(draw), "node") > 0
-    best = F.max(F.struct(gain, stays.alias("stays"), option["community"].alias("community")))
+    gain = F.col("tie") - F.expr("degree * (volume - if(is_home, degree, 0))") / total
+    place = F.struct("volume", "community")
+    best = F.max_by(place, F.struct(gain, "is_home", "community"))
+    home = F.max_by(place, "is_home")
+    chosen = (F.greatest if upward else F.least)(best, home)
     return (
-        skew_join(ties, homes, ["node"])
-        .where(stays | may_move)
+        skew_join(ties, volumes, ["community"])
         .groupBy("node", "degree")
-        .agg(best["community"].alias("community"), best["stays"].alias("stays"))
+        .agg(chosen["community"].alias("community"), (chosen != home).alias("moved"))
     )
 
 
-def _merge_communities(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The graph whose nodes are the communities. Links inside one become its loop."""
+def _improve(links: DataFrame, nodes: DataFrame, total: float) -> tuple[DataFrame, int]:
+    """The nodes after one sweep in each direction, and how many moves they made."""
+    moves = 0
+    for upward in (True, False):
+        swept = _sweep(links, nodes, total, upward)
+        nodes, moved = materialize_measured(swept, F.count_if("moved"))
+        moves += moved
+    return nodes, moves
+
+
+def _merged_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links between the communities. Those inside one become its loop."""
     for end in ("src", "dst"):
         homes = nodes.select(F.col("node").alias(end), "community")
         links = skew_join(links, homes, [end]).drop(end).withColumnRenamed("community", end)
     return links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def louvain(edges: DataFrame, levels: int = 4, sweeps: int = 3) -> DataFrame:
-    """A `community` label for each `node` of the undirected (`src`, `dst`, `weight`) edges."""
-    both_ways = edges.selectExpr(
-        "stack(2, src, dst, dst, src) AS (src, dst)", "double(weight) AS weight"
+def louvain(edges: DataFrame, levels: int = 4) -> DataFrame:
+    """A `community` label for each `node` of the undirected (`src`, `dst`, `weight`) edges.
+
+    Each level treats the communities of the one before as nodes. At the end, single nodes may once
+    more leave the community that they were merged into.
+    """
+    links = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "double(weight)")
+    degrees, total = materialize_measured(
+        links.groupBy("src").agg(F.sum("weight").alias("degree")), F.sum("degree")
     )
-    links, total = materialize_measured(both_ways, F.sum("weight"))
-    labels = None
-    for level in range(levels):
-        nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-        nodes, moves = materialize(nodes.withColumn("community", F.col("node"))), 0
-        for sweep in range(sweeps):
-            moved = _sweep(links, nodes, total or 1.0, draw=2 * level * sweeps + sweep)
-            nodes, movers = materialize_measured(moved, F.count_if(~F.col("stays")))
-            moves += movers
-        merged = nodes.select("node", "community")
-        if labels is not None:
-            merged = skew_join(
-                labels.toDF("node", "part"), merged.toDF("part", "community"), ["part"]
-            )
-        labels = merged.select("node", "community")
-        if not moves or level == levels - 1:
+    members = degrees.selectExpr("src AS node", "degree", "src AS community")
+    if not total:
+        return members.drop("degree")
+    graphs = []
+    for _ in range(levels):
+        graphs.append(materialize(skew_join(links, degrees, ["src"])))
+        alone = degrees.selectExpr("src AS node", "degree", "src AS community")
+        nodes, moves = _improve(graphs[-1], alone, total)
+        if not moves:
             break
-        links = materialize(_merge_communities(links, nodes))
-    return labels
+        merged = nodes.selectExpr("node AS part", "community")
+        members = skew_join(members.withColumnRenamed("community", "part"), merged, ["part"])
+        members = members.drop("part")
+        links = _merged_links(graphs[-1], nodes)
+        degrees = nodes.groupBy("community").sum("degree").toDF("src", "degree")
+    refined, _ = _improve(graphs[0], materialize(members), total)
+    return refined.select("node", "community")

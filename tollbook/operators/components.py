@@ -1,10 +1,11 @@
 """Connected and strongly connected components of a graph of (`src`, `dst`) edges.
 
-Both merge nodes step by step under a fresh random order, so the graph shrinks as they go and a long
+Both merge nodes step by step in a changing random order, so the graph shrinks as they go and a long
 chain does not cost a pass per link. Both return `node` and a `component` label, for the nodes that
 may share a component; any other node is a component of its own.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from tollbook.operators.relational import restrict, skew_join
 from tollbook.scratch import materialize, materialize_measured
 
-_FIRST_PATIENCE = 6
+_PATIENCE = 16
+# Dead ends are trimmed again and again while that leaves at most this share of the edges.
+_WORTH_TRIMMING = 0.85
 
 
 def _lot(node: str, draw: int) -> Column:
@@ -52,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = materialize_measured(edges.select("src", "dst").where("src != dst"))
     steps: list[DataFrame] = []
     while remaining:
-        first = F.least(_lot("src", len(steps)), _lot("dst", len(steps)))
+        # An order serves twice: a hub first takes an early place, and then draws in its neighbours.
+        first = F.least(*(_lot(end, draw=len(steps) // 2) for end in ("src", "dst")))
         ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), first.alias("first"))
         leaders = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("leader")))
         steps.append(leaders)
@@ -66,27 +70,53 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     return restrict(entered, edges.selectExpr("src AS dst"), ["dst"])
 
 
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without most dead ends, and their number."""
+    before = math.inf
+    while True:
+        edges, remaining = materialize_measured(_without_dead_ends(edges))
+        if not 0 < remaining <= before * _WORTH_TRIMMING:
+            return edges, remaining
+        before = remaining
+
+
+def _own_marks(edges: DataFrame, draw: int) -> DataFrame:
+    """Each node marked with itself in both directions, and a neighbour to hear from as `far`.
+
+    Busy nodes come first, because they are likely to lie in a large component.
+    """
+    ends = edges.selectExpr("stack(2, dst, src, NULL, src, NULL, dst) AS (node, before, after)")
+    quietness = -F.floor(F.log2(F.count("before") * F.count("after") + 1))
+    mark = F.struct(quietness.alias("quietness"), _lot("node", draw)["lot"].alias("lot"), "node")
+    return (
+        ends.groupBy("node")
+        .agg(mark.alias("mark"), F.min("before").alias("before"), F.min("after").alias("after"))
+        .selectExpr("node", "mark", "stack(2, true, before, false, after) AS (down, far)")
+    )
+
+
 def _spread_marks(edges: DataFrame, draw: int, patience: int) -> tuple[DataFrame, bool]:
     """For each node, the first node known to reach it (`above`) and to be reached (`below`).
 
     Also tells whether the marks stopped changing within `patience` passes, and so are final.
     """
-    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (down, giver, node)")
-    marks = edges.selectExpr(
-        "stack(4, true, src, true, dst, false, src, false, dst) AS (down, node)"
-    ).distinct()
-    marks, changed = marks.withColumn("mark", _lot("node", draw)), True
+    arcs = edges.selectExpr(
+        "stack(2, true, src, dst, false, dst, src) AS (down, giver, node)", "false AS is_far"
+    )
+    marks, changed = _own_marks(edges, draw), True
     for _ in range(patience):
-        # A node also hears from its own mark, which lets news skip the path between them.
-        shortcuts = marks.selectExpr("down", "mark.node AS giver", "node")
-        given = marks.selectExpr("down", "node AS giver", "mark")
+        # A node also hears from its mark, and from a node that is twice as far off in every pass.
+        shortcuts = marks.selectExpr(
+            "down", "node", "stack(2, mark.node, false, far, true) AS (giver, is_far)"
+        )
+        given = marks.selectExpr("down", "node AS giver", "mark", "far")
         heard = skew_join(arcs.unionByName(shortcuts), given, ["down", "giver"])
         marks, changed = materialize_measured(
-            marks.selectExpr("down", "node", "mark", "mark AS previous")
-            .unionByName(heard.drop("giver"), allowMissingColumns=True)
-            .groupBy("down", "node")
-            .agg(F.min("mark").alias("mark"), F.min("previous").alias("previous")),
-            F.count_if(F.col("mark") != F.col("previous")),
+            heard.selectExpr("down", "node", "mark", "if(is_far, far, NULL) AS far", "NULL AS old")
+            .union(marks.selectExpr("down", "node", "mark", "NULL", "mark"))
+            .groupBy("node", "down")
+            .agg(*(F.min(name).alias(name) for name in ("mark", "far", "old"))),
+            F.count_if(F.col("mark") != F.col("old")),
         )
         if not changed:
             break
@@ -105,9 +135,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("src", "dst").where("src != dst")
     steps: list[DataFrame] = []
-    patience = _FIRST_PATIENCE
+    patience = _PATIENCE
     while True:
-        edges, remaining = materialize_measured(_without_dead_ends(edges))
+        edges, remaining = _trimmed(edges)
         if not remaining:
             return _follow_leaders(steps, edges)
         marks, final = _spread_marks(edges, len(steps), patience)
@@ -117,5 +147,5 @@ def strong_components(edges: DataFrame) -> DataFrame:
         if final:
             marked = marked.where("src.above = dst.above AND src.below = dst.below")
         else:
-            patience += 2
+            patience += _PATIENCE // 2
         edges = materialize(_between_leaders(marked))

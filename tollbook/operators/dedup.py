@@ -1,14 +1,17 @@
 """Drop resent events, either for good or until their key expires."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.dates import MICROS, WEEK
 from tollbook.operators.envelopes import arrival_order
-from tollbook.operators.relational import first_per_key, skew_join, union_all
-from tollbook.scratch import materialize, materialize_measured
+from tollbook.operators.relational import first_per_key, skew_join, top_per_key, union_all
+from tollbook.scratch import materialize_measured
 
 KEY_LIFETIME = WEEK
+_COPIES_PER_PASS = 64
 
 
 def first_arrivals(events: DataFrame, **extras: Column) -> DataFrame:
@@ -16,34 +19,66 @@ def first_arrivals(events: DataFrame, **extras: Column) -> DataFrame:
     return first_per_key(events, ["event_key"], arrival_order(), **extras)
 
 
+def settle_repeats(
+    stored: DataFrame, keys: Sequence[str], pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Reduce a stored table to one row per key, with `pick`, where few keys repeat.
+
+    The keys' hashes are shuffled to find those, and only their rows go through `pick`.
+    """
+    hashed = stored.withColumn("_key", F.xxhash64(*keys))
+    repeated, any_repeats = materialize_measured(
+        hashed.groupBy("_key").count().where(F.col("count") > 1).drop("count")
+    )
+    if not any_repeats:
+        return stored
+    single, contested = (
+        skew_join(hashed, repeated, ["_key"], how).drop("_key") for how in ("anti", "semi")
+    )
+    return single.unionByName(pick(contested))
+
+
 def key_expiry(lifetime: int = KEY_LIFETIME) -> Column:
     """When an admitted event stops suppressing its copies, as `expires_us`."""
     return (F.col("arrived_us") + lifetime * MICROS).alias("expires_us")
 
 
-def admit(events: DataFrame, lifetime: int = KEY_LIFETIME) -> DataFrame:
-    """The events that are new, or come at least `lifetime` seconds after the last admitted copy.
+def _admit_earliest(events: DataFrame, lifetime: int, copies: int) -> DataFrame:
+    """Each key's earliest `copies`, with their `place` and the last one `admitted` by then."""
+    # Sorting by a hash first is far faster than by keys that all begin alike.
+    key = ["_hash", "event_key"]
+    so_far = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
 
-    Suppressed copies do not extend the period, so each admission depends on the one before it.
-    Every pass admits one copy per key by aggregation, and goes on with the few keys that have a
-    copy beyond its expiry. No key's copies ever meet in one task, and events that span less than
-    the lifetime take a single pass.
-    """
+    def admit_next(last: Column, copy: Column) -> Column:
+        return F.when(copy["arrived_us"] >= last["expires_us"], copy).otherwise(last)
+
+    arrival = F.struct("seq", "arrived_us", key_expiry(lifetime))
+    return (
+        top_per_key(events.withColumn("_hash", F.xxhash64("event_key")), key, ["seq"], copies)
+        .withColumn("_arrivals", F.collect_list(arrival).over(so_far))
+        .withColumn("admitted", F.aggregate("_arrivals", F.get("_arrivals", 0), admit_next))
+        .drop("_hash", "_arrivals")
+    )
 
-    def beyond(copies: DataFrame, expiries: DataFrame) -> DataFrame:
-        dated = skew_join(copies, expiries, ["event_key"])
-        return dated.where(F.col("arrived_us") >= F.col("expires_us")).select(*events.columns)
 
-    returns = F.col("last_us") >= key_expiry(lifetime)
-    admitted, candidates, late_copies = [], events, None
+def admit(
+    events: DataFrame, lifetime: int = KEY_LIFETIME, copies_per_pass: int = _COPIES_PER_PASS
+) -> DataFrame:
+    """The events that are new, or come at least `lifetime` seconds after the last admitted copy.
+
+    Suppressed copies do not extend the period, so each admission depends on the one before it. A
+    pass works through each key's earliest copies, which for nearly every key is all of them. A key
+    with more goes on to another pass, with only the copies beyond its expiry. So no task ever gets
+    all the copies of a hot key, and none is left out.
+    """
+    has_more = F.col("place") == copies_per_pass
+    admitted, candidates = [], events
     while True:
-        firsts = first_per_key(candidates, ["event_key"], "seq", last_us=F.max("arrived_us"))
-        firsts, returning = materialize_measured(firsts, F.count_if(returns))
-        admitted.append(firsts.drop("last_us"))
-        if not returning:
+        decided = _admit_earliest(candidates, lifetime, copies_per_pass)
+        decided, unfinished = materialize_measured(decided, F.count_if(has_more))
+        admitted.append(decided.where("admitted.seq = seq").select(*events.columns))
+        if not unfinished:
             return union_all(admitted)
-        expiries = firsts.where(returns).select("event_key", key_expiry(lifetime))
-        if late_copies is None:
-            candidates = late_copies = materialize(beyond(events, expiries))
-        else:
-            candidates = beyond(late_copies, expiries)
+        expiries = decided.where(has_more).select("event_key", "admitted.expires_us")
+        dated = skew_join(events, expiries, ["event_key"])
+        candidates = dated.where("arrived_us >= expires_us").select(*events.columns)

@@ -79,7 +79,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def _wrap_snapshot(table: str, rows: DataFrame) -> DataFrame:
     snapshot = wire.SNAPSHOTS[table]
-    fields = (f"string({snapshot.columns.get(name, 'NULL')}) AS {name}" for name in wire.DATA_FIELDS)
+    columns = dict.fromkeys(wire.DATA_FIELDS, "NULL") | snapshot.columns
+    fields = (f"string({column}) AS {name}" for name, column in columns.items())
     return rows.selectExpr(
         f"'{table}' AS source",
         "row_id AS record_id",

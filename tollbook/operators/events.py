@@ -1,6 +1,7 @@
 """Validate envelopes, and route the valid ones to typed collects, publications and settings."""
 
 import operator
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,21 +13,29 @@ from tollbook.operators.envelopes import identity_key, parse_messages
 from tollbook.operators.relational import with_column_once
 from tollbook.operators.sales import classify_recipient
 from tollbook.operators.terms import FeeModules, term_columns, with_words
-from tollbook.schemas import ARRIVAL_COLUMNS
+from tollbook.schemas import ARRIVAL_COLUMNS, REJECTS
 
 VALID, FREE = "valid", "free"
 
 
-def _has_fields(event_type: str) -> Column:
-    fields, data = wire.EVENT_FIELDS[event_type], F.col("data")
-    required = [data[name] for name in fields.texts]
-    required += [whole(data[name], bits) for name, bits in fields.numbers.items()]
-    present = (value.isNotNull() for value in required)
-    return reduce(operator.and_, present, F.col("event_type") == event_type)
+def _is_complete(*event_types: str) -> Column:
+    """Whether an event of one of the types has its required fields, whole where they are numbers.
 
+    Types share a field's check, which keeps the generated code short enough for the JIT compiler.
+    """
+    needed_by = defaultdict(list)
+    for event_type in event_types:
+        fields = wire.EVENT_FIELDS[event_type]
+        for name in (*fields.texts, *fields.numbers):
+            needed_by[name, fields.numbers.get(name)].append(event_type)
 
-def _is_complete(*event_types: str) -> Column:
-    return reduce(operator.or_, map(_has_fields, event_types))
+    def is_sound(name: str, bits: int | None) -> Column:
+        value = F.col(f"data.{name}")
+        return (whole(value, bits) if bits else value).isNotNull()
+
+    kind = F.col("event_type")
+    checks = (~kind.isin(types) | is_sound(*field) for field, types in needed_by.items())
+    return reduce(operator.and_, checks, kind.isin(*event_types))
 
 
 def is_valid_log_event(*event_types: str) -> Column:
@@ -58,7 +67,7 @@ def _is_rejected() -> Column:
 
 def without_raw_text(events: DataFrame) -> DataFrame:
     """Checked events without their bulk: only rejects keep the payload, for replay."""
-    return events.withColumns(
+    return events.drop("envelope_time").withColumns(
         {
             "payload": F.when(_is_rejected(), F.col("payload")),
             "data": F.col("data").dropFields("collectModuleReturnData"),
@@ -73,8 +82,7 @@ def valid_events(events: DataFrame) -> DataFrame:
 
 def rejected_events(events: DataFrame) -> DataFrame:
     """The checked events that failed, as rows of a rejects table."""
-    reason = F.col("status").alias("reason")
-    return events.where(_is_rejected()).select("source", "record_id", "event_type", reason, "payload")
+    return events.where(_is_rejected()).withColumnRenamed("status", "reason").select(*REJECTS.names)
 
 
 def root_key() -> Column:
@@ -132,14 +140,27 @@ def route_settings(valid: DataFrame) -> DataFrame:
     )
 
 
+def _valid_log_events(envelopes: DataFrame, *event_types: str) -> DataFrame:
+    return with_column_once(envelopes, "valid", is_valid_log_event(*event_types)).where("valid")
+
+
 def valid_collects(messages: DataFrame) -> DataFrame:
     """The topic's valid collects, resends included. Works on streams too."""
-    return route_collects(parse_messages(messages).where(is_valid_log_event(wire.COLLECT)))
+    return route_collects(_valid_log_events(parse_messages(messages), wire.COLLECT))
+
+
+def possible_changes(messages: DataFrame, *settings: str) -> DataFrame:
+    """The messages that could be valid changes of the given settings, found without parsing.
+
+    Such a message names the setting's value, either literally or with an escape.
+    """
+    clues = ["\\u", *(wire.SETTING_VALUES[setting] for setting in settings)]
+    return messages.where(reduce(operator.or_, (F.col("payload").contains(clue) for clue in clues)))
 
 
 def valid_settings(envelopes: DataFrame) -> DataFrame:
     """The valid changes of settings among envelopes, resends included."""
-    return route_settings(envelopes.where(is_valid_log_event(*wire.SETTING_TYPES)))
+    return route_settings(_valid_log_events(envelopes, *wire.SETTING_TYPES))
 
 
 def root_id_texts(profile: str = "root_profile_id", pub: str = "root_pub_id") -> list[Column]:

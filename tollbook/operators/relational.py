@@ -7,11 +7,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# A key is hot if a sample shows it to have this many rows. Beyond the hottest few hundred, no key
+# can hold a large part of a table, and adaptive execution deals with the rest.
+_HOT_ROWS, _HOT_SAMPLE, _MAX_HOT_KEYS = 20_000, 0.01, 256
+_SALTS_PER_PARTITION = 8
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def on_all_cores(rows: DataFrame, by: Column | str) -> DataFrame:
+    """Deal a small stored table out before costly work per row. A large one is left as it is.
+
+    Parquet is read one row group to a task, and a small table may have fewer of those than cores.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column that is computed once per row.
 
@@ -35,6 +50,35 @@ def skew_join(
     return routed_rows.join(routed_lookup, ["_route", *keys], how).drop("_route")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold very many rows, for `salted_join`. Scans the keys once."""
+    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(_HOT_SAMPLE, seed=0)
+    frequent = sampled.groupBy("key").count().where(F.col("count") >= _HOT_ROWS * _HOT_SAMPLE)
+    return [row.key for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot: Sequence[int],
+    identity: Sequence[str],
+) -> DataFrame:
+    """Like `skew_join`, but the `hot` keys are spread evenly, whatever the session's thresholds.
+
+    Their rows are dealt out by `identity`, and their lookup rows are copied to every share.
+    """
+    if not hot:
+        return skew_join(rows, lookup, keys, how)
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.when(F.xxhash64(*keys).isin(*hot), salts).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*identity), shares))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return skew_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def restrict(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `table` whose key occurs in `wanted`.
 

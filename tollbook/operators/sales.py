@@ -1,12 +1,16 @@
 """Match purchases with the terms of their root publication, and take sales apart again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.money import DIRECT_SALE, MIRROR_SALE, is_mirror_sale, wallet
-from tollbook.operators.relational import skew_join
+from tollbook.operators.relational import hot_keys, salted_join
 
 ROOT = ("root_pro_id", "root_pub_id")
+POSITION = ("blk_num", "idx")
+REFERRAL = ("recipient_type", "mirr_addr")
 
 # The archive's column names, and the ledger's for the same values.
 _ARCHIVE_TO_LEDGER = {
@@ -31,13 +35,12 @@ def classify_recipient(collects: DataFrame) -> DataFrame:
 
 
 def archived_purchases(collects: DataFrame, *columns: str) -> DataFrame:
-    """Each archived collect once, under the ledger's names: its identity and `columns`, or all.
+    """Each archived collect once, under the ledger's names: its identity and `columns`.
 
     Repeated rows are exact copies, so only the columns asked for need to be shuffled.
     """
-    renamed = collects.drop("row_id", "collect_module_data").withColumnsRenamed(_ARCHIVE_TO_LEDGER)
-    purchases = classify_recipient(renamed)
-    return (purchases.select("hash", "log_idx", *columns) if columns else purchases).distinct()
+    purchases = classify_recipient(collects.withColumnsRenamed(_ARCHIVE_TO_LEDGER))
+    return purchases.select("hash", "log_idx", *columns).distinct()
 
 
 def with_archive_names(rows: DataFrame) -> DataFrame:
@@ -45,7 +48,23 @@ def with_archive_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({new: old for old, new in _ARCHIVE_TO_LEDGER.items()})
 
 
-def attach_terms(collects: DataFrame, publications: DataFrame, how: str = "inner") -> DataFrame:
+def archived_with_roots(
+    collects: DataFrame, roots: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
+    """`archived_purchases`, joined with the row that `roots` has for each one's root."""
+    hot = hot_keys(collects, ["root_profile_id", "root_pub_id"])
+    purchases = archived_purchases(collects, *ROOT, *columns)
+    return salted_join(purchases, roots, ROOT, how, hot=hot, identity=["hash", "log_idx"])
+
+
+def popular_roots(collects: DataFrame) -> list[int]:
+    """The hot keys among the roots of routed collects, for `attach_terms`."""
+    return hot_keys(collects, ["root_key"])
+
+
+def attach_terms(
+    collects: DataFrame, publications: DataFrame, popular: Sequence[int] = (), how: str = "inner"
+) -> DataFrame:
     """Join routed collects with the routed publication that is their root.
 
     `released_seq` and `released_us` tell when the later of the two arrived.
@@ -53,7 +72,8 @@ def attach_terms(collects: DataFrame, publications: DataFrame, how: str = "inner
     terms = publications.drop("record_id", "profile_id", "pub_id").withColumnsRenamed(
         {"event_key": "root_key", "seq": "released_seq", "arrived_us": "released_us"}
     )
-    return skew_join(collects, terms, ["root_key"], how).withColumns(
+    sales = salted_join(collects, terms, ["root_key"], how, hot=popular, identity=["seq"])
+    return sales.withColumns(
         {
             "released_seq": F.greatest("seq", "released_seq"),
             "released_us": F.greatest("arrived_us", "released_us"),
@@ -61,6 +81,11 @@ def attach_terms(collects: DataFrame, publications: DataFrame, how: str = "inner
     )
 
 
+def has_terms() -> Column:
+    """Whether a collect found its root in a left `attach_terms`."""
+    return F.col("fee_type").isNotNull()
+
+
 def has_sound_position() -> Column:
     """Whether a stored sale can be placed on the chain. Some have the log index as their block."""
     return F.col("idx").isNotNull() & (F.col("blk_num") != F.col("log_idx"))

@@ -5,7 +5,8 @@ WITH words AS (
         source,
         record_id,
         fee_type,
-        regexp_replace(lower(data ->> 'collectModuleReturnData'), '[[:space:]]', '', 'g')[3:] AS hex,
+        regexp_replace(lower(data ->> 'collectModuleReturnData'), '[[:space:]]', '', 'g')[3:]
+            AS hex,
         length(hex) // [5, 6, 6, 7][fee_type] AS width,
         [hex[place * width + 1:(place + 1) * width] FOR place IN range(7)] AS cut,
         if(fee_type IN (2, 4), cut, list_prepend(NULL, cut)) AS word,

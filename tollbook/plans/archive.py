@@ -7,7 +7,14 @@ from tollbook.functions import bigint
 from tollbook.functions.money import is_mirror_sale, wallet
 from tollbook.operators.pricing import ledger_rows, price, unpriceable_reason
 from tollbook.operators.relational import skew_join
-from tollbook.operators.sales import ROOT, archived_purchases, with_archive_names
+from tollbook.operators.sales import (
+    POSITION,
+    REFERRAL,
+    ROOT,
+    archived_purchases,
+    archived_with_roots,
+    with_archive_names,
+)
 from tollbook.operators.settings import Settings
 from tollbook.operators.terms import FeeModules, is_offer, term_columns, with_snapshot_words
 from tollbook.scratch import new_folder
@@ -17,8 +24,9 @@ from tollbook.sources.tables import Tables
 
 def archive_ledger(collects: DataFrame, offers: DataFrame, settings: Settings) -> DataFrame:
     """A ledger row for each archived collect that has a position, a valid root and a price."""
-    positioned = archived_purchases(collects).where(F.col("idx").isNotNull())
-    return ledger_rows(price(skew_join(positioned, offers, ROOT), settings))
+    details = ("collector", "pro_id", "pub_id", "block_time", *POSITION, *REFERRAL)
+    sales = archived_with_roots(collects, offers, *details).where(F.col("idx").isNotNull())
+    return ledger_rows(price(sales, settings))
 
 
 def fee_ledger_from_archive(
@@ -32,8 +40,7 @@ def fee_ledger_from_archive(
 
 def match_roots(collects: DataFrame, offers: DataFrame) -> DataFrame:
     """Each archived collect of a valid paid root with that root's terms, never the mirror's."""
-    purchases = archived_purchases(collects, *ROOT, "recipient_type", "mirr_addr")
-    matched = skew_join(purchases, offers, ROOT).select(
+    matched = archived_with_roots(collects, offers, *REFERRAL).select(
         "hash",
         "log_idx",
         *ROOT,
@@ -64,7 +71,7 @@ def _with_platform(purchases: DataFrame, settings: Settings) -> DataFrame:
 
 def settings_at_purchase(collects: DataFrame, settings: Settings) -> DataFrame:
     """The rate and treasury of each archived collect, free or paid, and the changes behind them."""
-    found = _with_platform(archived_purchases(collects, "blk_num", "idx"), settings)
+    found = _with_platform(archived_purchases(collects, *POSITION), settings)
     return with_archive_names(
         found.select("hash", "log_idx", "pform_rate", "fee_row_id", "pform_addr", "treasury_row_id")
     )
@@ -92,8 +99,7 @@ def explain_unpriced(
         *term_columns(),
     )
     roots = roots.withColumn("currency", F.expr("if(root_status = 'offer', currency, NULL)"))
-    purchases = archived_purchases(collects, *ROOT, "blk_num", "idx")
-    matched = skew_join(purchases, roots, ROOT, "left")
+    matched = archived_with_roots(collects, roots, *POSITION, how="left")
     reason = (
         F.when(F.col("idx").isNull(), "no_position")
         .when(F.col("root_status").isNull(), "unknown_publication")
@@ -128,10 +134,10 @@ def settle(collects: DataFrame, offers: DataFrame, settings: Settings) -> DataFr
     Both fees are truncated per sale and the author gets the rest, so no base unit is lost. Sales
     that split alike are counted first, and the wide arithmetic runs once for all of them.
     """
-    purchases = archived_purchases(collects, *ROOT, "blk_num", "idx", "recipient_type", "mirr_addr")
+    purchases = archived_purchases(collects, *ROOT, *POSITION, *REFERRAL)
     alike = (
         _with_platform(purchases, settings)
-        .groupBy(*ROOT, "pform_rate", "pform_addr", "recipient_type", "mirr_addr")
+        .groupBy(*ROOT, "pform_rate", "pform_addr", *REFERRAL)
         .agg(F.count("*").alias("sales"))
     )
     gross, platform, referrer = map(F.col, ("gross", "platform", "referrer"))

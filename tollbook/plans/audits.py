@@ -11,6 +11,7 @@ from tollbook.operators.relational import skew_join, top_per_key
 from tollbook.operators.sales import (
     ROOT,
     archived_purchases,
+    archived_with_roots,
     has_sound_position,
     with_archive_names,
 )
@@ -85,9 +86,8 @@ def audit_limits(collects: DataFrame, offers: DataFrame) -> DataFrame:
     """Each limited edition's sales against its limit, and the time at which it sold out."""
     limit, sold = F.col("collect_limit"), F.col("collects")
     editions = materialize(offers.where(limit.isNotNull()).select(*ROOT, "collect_limit"))
-    purchases = archived_purchases(collects, *ROOT, "block_time")
     per_second = materialize(
-        skew_join(purchases, editions, ROOT, "left_semi")
+        archived_with_roots(collects, editions, "block_time")
         .groupBy(*ROOT, F.col("block_time").alias("value"))
         .count()
     )
@@ -117,8 +117,7 @@ def collect_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_deadlines(collects: DataFrame, offers: DataFrame, settings: Settings) -> DataFrame:
     """The archived collects that came after their root's deadline, with what they cost."""
-    purchases = archived_purchases(collects, *ROOT, "block_time")
-    late = skew_join(purchases, offers, ROOT).where(F.col("block_time") > F.col("deadline"))
+    late = archived_with_roots(collects, offers, "block_time").where("block_time > deadline")
     findings = settings.with_decimals(late).select(
         "hash",
         "log_idx",

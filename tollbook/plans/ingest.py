@@ -10,7 +10,6 @@ from tollbook import wire
 from tollbook.operators.dedup import KEY_LIFETIME, admit, first_arrivals, key_expiry
 from tollbook.operators.envelopes import parse_messages, wrap_snapshots
 from tollbook.operators.events import (
-    check_events,
     rejected_events,
     route_collects,
     route_publications,
@@ -129,9 +128,7 @@ def explain_admissions(valid: DataFrame, lifetime: int = KEY_LIFETIME) -> DataFr
 
 def dedup_events_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the seven-day duplicate filter over the topic in batch."""
-    tables = Tables(spark, data_dir)
-    events = check_events(parse_messages(tables.messages), tables.fee_modules)
-    return explain_admissions(valid_events(events))
+    return explain_admissions(valid_events(Tables(spark, data_dir).live_events))
 
 
 def collect_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,13 @@ from tollbook.operators.events import (
 )
 from tollbook.operators.pricing import ledger_rows, price, unpriced_rejects
 from tollbook.operators.relational import first_per_key
-from tollbook.operators.sales import attach_terms
+from tollbook.operators.sales import attach_terms, popular_roots
 from tollbook.operators.settings import Settings
 from tollbook.operators.terms import FeeModules
 from tollbook.parallel import together
 from tollbook.plans.archive import archive_ledger
 from tollbook.schemas import LEDGER_COLUMNS, LEDGER_KEY
-from tollbook.scratch import materialize, new_folder
+from tollbook.scratch import cached, materialize, new_folder
 from tollbook.sinks.editions import publish
 from tollbook.sinks.targets import InsertOnlyTarget, ParquetTarget, UpsertTarget
 from tollbook.sources.tables import Tables
@@ -43,11 +43,16 @@ class RoutedEvents:
         self.collect_copies = route_collects(valid)
         self.publications = first_arrivals(route_publications(valid))
         self.setting_changes = first_arrivals(route_settings(valid))
-        self.settings = Settings(self.setting_changes)
+        self.settings, self.popular = together(
+            events.sparkSession,
+            lambda: Settings(self.setting_changes),
+            lambda: popular_roots(self.collect_copies),
+        )
 
     def sales(self, how: str = "inner") -> DataFrame:
         """The first arrival of each collect, joined with its root's terms."""
-        return attach_terms(first_arrivals(self.collect_copies), self.publications, how)
+        collects = first_arrivals(self.collect_copies)
+        return attach_terms(collects, self.publications, self.popular, how)
 
 
 def keyed_ledger(priced: DataFrame) -> DataFrame:
@@ -64,13 +69,13 @@ def backfill(
     """
     events = check_events(history_and_live(snapshots, messages), fee_modules)
     routed = RoutedEvents(without_raw_text(events))
-    priced = materialize(price(routed.sales(), routed.settings))
-    rejects = rejected_events(routed.events).unionByName(unpriced_rejects(priced))
-    ledger, _ = together(
-        messages.sparkSession,
-        lambda: publish(keyed_ledger(priced), f"{output}/ledger"),
-        lambda: publish(rejects, f"{output}/rejects"),
-    )
+    with cached(price(routed.sales(), routed.settings)) as priced:
+        rejects = rejected_events(routed.events).unionByName(unpriced_rejects(priced))
+        ledger, _ = together(
+            messages.sparkSession,
+            lambda: publish(keyed_ledger(priced), f"{output}/ledger"),
+            lambda: publish(rejects, f"{output}/rejects"),
+        )
     return ledger
 
 

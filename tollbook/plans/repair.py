@@ -7,7 +7,7 @@ from tollbook.functions.money import MONEY_TOLERANCE, fee_split, token_amount
 from tollbook.functions.values import differs, names_where
 from tollbook.operators.dedup import admit
 from tollbook.operators.pricing import ledger_rows, price, unpriceable_reason
-from tollbook.operators.relational import first_per_key, skew_join
+from tollbook.operators.relational import first_per_key, skew_join, with_column_once
 from tollbook.operators.sales import ROOT, attach_terms, has_sound_position
 from tollbook.operators.settings import Settings
 from tollbook.parallel import together
@@ -53,7 +53,7 @@ def ledger_late_settings_repair(
 
 def diverging_keys(routed: RoutedEvents) -> DataFrame:
     """The keys whose first and last write by a live job differ, other than in the amounts."""
-    sales = attach_terms(admit(routed.collect_copies), routed.publications)
+    sales = attach_terms(admit(routed.collect_copies), routed.publications, routed.popular)
     writes = ledger_rows(price(sales, routed.settings, known_before=F.col("released_seq")), "seq")
     ends = first_per_key(
         writes.drop(*LEDGER_MONEY),
@@ -100,7 +100,7 @@ def reconcile(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
         .when(F.col("differing") != "", "different")
     )
     return (
-        both.withColumn("differing", F.when(old.isNotNull() & new.isNotNull(), differing))
+        with_column_once(both, "differing", F.when(old.isNotNull() & new.isNotNull(), differing))
         .select(
             *LEDGER_KEY,
             status.alias("status"),

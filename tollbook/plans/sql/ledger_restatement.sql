@@ -4,7 +4,8 @@ WITH restated AS (
     SELECT
         sale.*,
         idx IS NOT NULL AND blk_num != log_idx AS placed,
-        token.decimals >= 0 AND token.decimals != sale.decimals AND raw_amount IS NOT NULL AS rescale,
+        token.decimals >= 0 AND token.decimals != sale.decimals AND raw_amount IS NOT NULL
+            AS rescale,
         if(rescale, token.decimals, sale.decimals) AS new_decimals,
         if(placed, coalesce(treasury, pform_addr), pform_addr) AS new_treasury,
         if(placed, coalesce(rate, pform_rate), pform_rate) AS new_rate,

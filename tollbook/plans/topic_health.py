@@ -41,15 +41,8 @@ _COLLECT_CONTENT = (
     "timestamp",
     "transactionIndex",
 )
-# A JSON value's kind shows in its first character. Anything else starts a number.
-_JSON_KINDS = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+# The JSON kind of a variant, by the first letters of its type. All other types are numbers.
+_JSON_KINDS = {"ST": "string", "OB": "object", "AR": "array", "BO": "boolean", "VO": "null"}
 _LATEST_PLAUSIBLE_TIME = 2**40
 _OFFSET_BLOCK_BITS = 16
 
@@ -184,9 +177,9 @@ def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_fields(messages: DataFrame) -> DataFrame:
     """How often and since when each field of `data` occurs, per event type and JSON kind."""
     data = F.try_variant_get(F.try_parse_json("payload"), "$.data", "map<string, variant>")
-    initial = F.coalesce(F.substring(F.to_json("entry.value"), 1, 1), F.lit("n"))
+    initials = F.substring(F.coalesce(F.schema_of_variant("entry.value"), F.lit("VOID")), 1, 2)
     kinds = F.create_map(*(F.lit(text) for pair in _JSON_KINDS.items() for text in pair))
-    kind = F.coalesce(F.try_element_at(kinds, initial), F.lit("number"))
+    kind = F.coalesce(F.try_element_at(kinds, initials), F.lit("number"))
     # One null entry per message counts the messages of each type in the same aggregation.
     entries = F.array_append(F.map_entries(data), None)
     counts = materialize(
@@ -215,7 +208,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_lag(messages: DataFrame) -> DataFrame:
-    """Per arrival day and type: exact percentiles of the lag, and the events that were overtaken."""
+    """Per arrival day and type: exact percentiles of the lag, and the events out of order."""
     group = ["arrival_day", "event_type"]
     timed = materialize(
         parse_messages(messages)
@@ -297,7 +290,7 @@ def find_gaps(messages: DataFrame) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of offsets that must be fetched again."""
-    return find_gaps(Tables(spark, data_dir).messages)
+    return find_gaps(Tables(spark, data_dir).read("topic_messages"))
 
 
 def find_hot_roots(messages: DataFrame, one_in: int = 200) -> DataFrame:

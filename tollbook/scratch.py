@@ -66,3 +66,13 @@ def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tupl
     measure = F.count("*") if measure is None else measure
     stored = materialize(rows.observe(observation, measure.alias("value")))
     return stored, observation.get["value"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the writes inside the block. Lost parts are recomputed."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

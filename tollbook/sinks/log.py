@@ -13,7 +13,6 @@ from tollbook.operators.dedup import first_arrivals
 from tollbook.operators.relational import last_per_key, restrict
 
 BATCH = "batch"
-MERGE_WIDTH = 32
 
 
 class _Part(NamedTuple):
@@ -39,19 +38,19 @@ class BatchLog:
     to their rows then, to drop those that no reader needs any more.
     """
 
+    merge_width = 32
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | str,
         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        merge_width: int = MERGE_WIDTH,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._compact = compact
-        self._merge_width = merge_width
         self._written_here: set[str] = set()
 
     def next_number(self) -> int:
@@ -111,7 +110,7 @@ class BatchLog:
         return _Part(first, last, level, name)
 
     def _merge(self, parts: list[_Part]) -> None:
-        width = self._merge_width
+        width = self.merge_width
 
         def is_due() -> bool:
             return len(parts) >= width and parts[-width].level == parts[-1].level
@@ -128,15 +127,8 @@ class BatchLog:
 class UpdateLog(BatchLog):
     """A log in which a row replaces the earlier ones with its key."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        merge_width: int = MERGE_WIDTH,
-    ):
-        super().__init__(spark, path, schema, self._newest, merge_width)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema, compact=self._newest)
         self.keys = keys
 
     def _newest(self, versions: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook import schemas, wire
-from tollbook.operators.envelopes import history_and_live
+from tollbook.operators.envelopes import history_and_live, parse_messages
 from tollbook.operators.events import check_events, without_raw_text
+from tollbook.operators.relational import on_all_cores
 from tollbook.operators.settings import Settings
 from tollbook.operators.terms import LAYOUTS, FeeModules, valid_offers
 
@@ -25,8 +26,8 @@ class Tables:
 
     @cached_property
     def messages(self) -> DataFrame:
-        """The raw event topic."""
-        return self.read("topic_messages")
+        """The raw event topic, spread out for parsing."""
+        return on_all_cores(self.read("topic_messages"), "seq")
 
     @cached_property
     def publications(self) -> DataFrame:
@@ -56,6 +57,11 @@ class Tables:
         """The snapshot's valid paid publications with their terms."""
         return valid_offers(self.publications, self.fee_modules)
 
+    @cached_property
+    def live_events(self) -> DataFrame:
+        """The checked events of the topic alone."""
+        return check_events(parse_messages(self.messages), self.fee_modules)
+
     def snapshots(self, *names: str) -> dict[str, DataFrame]:
         """The named snapshots, or all four."""
         return {name: self.read(name) for name in names or wire.SNAPSHOTS}

@@ -109,7 +109,7 @@ def sellout_alerts_stream(
 
 
 class OverdueCollects(MicroBatchJob):
-    """Appends to `alerts` each collect whose root is still unknown `patience` seconds after it came.
+    """Appends to `alerts` each collect whose root is unknown `patience` seconds after it came.
 
     Any well-formed publication makes a root known, even a free or invalid one. The clock is the
     arrival time of the latest message of any kind.
@@ -171,9 +171,10 @@ class OverdueCollects(MicroBatchJob):
             .where("known IS NULL OR known.arrived_us > due_us")
             .withColumn("overdue", F.coalesce(F.col("due_us") < clock, F.lit(False)))
         )
+        overdue = unknown.where("overdue").select("*", *root_id_texts())
         together(
             self.spark,
-            lambda: self.alerts.write(number, unknown.where("overdue").select("*", *root_id_texts())),
+            lambda: self.alerts.write(number, overdue),
             lambda: self._pending.write(number, unknown.where("NOT overdue")),
         )
 

@@ -26,9 +26,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: int | None = None) -> StreamingQuery:
         """Look for input `every` so many seconds or, if that is None, stop once it is used up."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        if every is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{every} seconds").start()
 
 
 class MicroBatchJob(StreamJob):

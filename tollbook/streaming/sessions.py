@@ -81,7 +81,7 @@ class CollectorSessions(MicroBatchJob):
         named = stream.where(F.col("collector").isNotNull()).withColumns(
             {
                 "collector": F.lower("collector"),
-                "event_key": F.concat_ws(":", "transaction_hash", F.col("log_index").cast("string")),
+                "event_key": F.expr("transaction_hash || ':' || string(log_index)"),
             }
         )
         columns = self._purchases.schema.names
@@ -93,7 +93,7 @@ class CollectorSessions(MicroBatchJob):
             (F.min("block_time") - self._gap).alias("low"),
             (F.max("block_time") + self._gap).alias("high"),
         )
-        stored = self._sessions.current(number, lambda all: restrict(all, rows, ["collector"]))
+        stored = self._sessions.current(number, lambda table: restrict(table, rows, ["collector"]))
         return (
             skew_join(stored, reach, ["collector"])
             .where("session_end >= low AND session_start <= high")

@@ -7,7 +7,9 @@ PUBLICATION = "publication"
 CURRENCY = "currency"
 TREASURY = "treasury"
 TREASURY_FEE = "treasury_fee"
-SETTING_TYPES = (CURRENCY, TREASURY, TREASURY_FEE)
+# The field that holds each setting's new value.
+SETTING_VALUES = {CURRENCY: "decimals", TREASURY: "newTreasury", TREASURY_FEE: "newTreasuryFee"}
+SETTING_TYPES = tuple(SETTING_VALUES)
 
 KEY_SEPARATOR = "\u0001"
 PUBLICATION_IDENTITY = ("profileId", "pubId")
