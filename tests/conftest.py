@@ -2,8 +2,10 @@ import os
 
 import pytest
 
+from tests.ahead import run_ahead
 from tests.builders import write_tables
 from tests.odd_market import OddMarket
+from tollbook.jobs import all_jobs
 from tollbook.session import build_session
 
 
@@ -15,7 +17,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": (
+                f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "shared"),
@@ -47,3 +51,25 @@ def odd_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def data_dir(request, data: str) -> str:
+    """The folder of the fixture that the test's parameter `data` names."""
+    return request.getfixturevalue(data)
+
+
+@pytest.fixture(scope="module")
+def running_jobs(request, spark):
+    def plan(test: pytest.Item):
+        job = all_jobs()[test.callspec.params["job"]]
+        folder = request.getfixturevalue(test.callspec.params["data"])
+        return lambda: job(spark, folder).collect()
+
+    yield from run_ahead(request, plan)
+
+
+@pytest.fixture
+def result(request, running_jobs, job: str, data: str) -> list:
+    """The rows that the test's parameter `job` returns on its `data`."""
+    return running_jobs[request.node].result()

@@ -1,48 +1,21 @@
 """Every job that SQL can state returns what its statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.checks import assert_same_rows, connect
 from tollbook.definitions import definition, has_definition
 from tollbook.jobs import all_jobs
 
-JOBS = all_jobs()
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The results of the selected cases. Small jobs leave cores idle, so several run at once."""
-
-    def run(name: str, data_dir: str):
-        result = JOBS[name](spark, data_dir)
-        return result.columns, result.collect()
-
-    selected = (item for item in request.session.items if item.module is request.module)
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
+@pytest.mark.parametrize("job", [job for job in all_jobs() if has_definition(job)])
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
-def test_job_matches_its_sql(request, outcomes, name, data):
-    columns, rows = outcomes[name, data].result()
-    expected = connect(request.getfixturevalue(data)).execute(definition(name))
-    assert columns == [column[0] for column in expected.description]
-    assert_same_rows(rows, expected.fetchall())
-    assert rows
+def test_job_matches_its_sql(job, data_dir, result):
+    expected = connect(data_dir).execute(definition(job))
+    assert_same_rows(result, expected.fetchall())
+    assert list(result[0].asDict()) == [column[0] for column in expected.description]
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("job", list(all_jobs()))
 @pytest.mark.parametrize("data", ["empty_data"])
-def test_empty_tables_give_no_rows(outcomes, name, data):
-    columns, rows = outcomes[name, data].result()
-    assert columns and not rows
+def test_empty_tables_give_no_rows(result):
+    assert result == []

@@ -2,15 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
 
 import pytest
 
+from tests import ahead
 from tests.builders import address, frame, sale, write_tables
 from tests.checks import assert_same_rows, table
-from tollbook.plans import fraud, network, threads
+from tollbook.plans import network
 from tollbook.schemas import LEDGER
 
+runs = partial(ahead.runs, on=["deep_data", "sample_data"])
+
 
 def as_ledger(payments: list[tuple[int, int, int]]) -> list[dict]:
     return [
@@ -47,11 +51,6 @@ def deep_data(odd_data, tmp_path_factory) -> str:
     )
 
 
-@pytest.fixture(params=["sample_data", "deep_data"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def payments(data_dir) -> list[tuple[str, str, int]]:
     return [
@@ -91,27 +90,30 @@ def reachable(links: list[tuple[str, str]]) -> dict[str, set[str]]:
     return found
 
 
-def test_thread_roots(spark, data_dir, walks):
+@runs("thread_roots")
+def test_thread_roots(result, walks):
     expected = [
         (*start, None, None, None, "cycle")
         if stop in visited
         else (*start, *visited[-1], len(visited) - 1, "complete" if None in stop else "broken")
         for start, (visited, stop) in walks.items()
     ]
-    assert_same_rows(threads.thread_roots(spark, data_dir).collect(), expected)
+    assert_same_rows(result, expected)
 
 
-def test_thread_sales(spark, data_dir, walks):
+@runs("thread_sales_rollup")
+def test_thread_sales(result, data_dir, walks):
     own = Counter((r["root_pro_id"], r["root_pub_id"]) for r in table(data_dir, "stored_ledger"))
     families = defaultdict(list)
     for member, (visited, _) in walks.items():
         for ancestor in visited:
             families[ancestor].append(own[member])
     expected = [(*node, len(sales) - 1, own[node], sum(sales)) for node, sales in families.items()]
-    assert_same_rows(threads.thread_sales_rollup(spark, data_dir).collect(), expected)
+    assert_same_rows(result, expected)
 
 
-def test_referral_cascades(spark, data_dir):
+@runs("referral_cascades")
+def test_referral_cascades(result, data_dir):
     sales = [row for row in table(data_dir, "stored_ledger") if row["collector"] is not None]
     times, traced = {}, {}
     for row in sorted(sales, key=lambda r: (r["block_time"], r["hash"], r["log_idx"], r["pro_id"])):
@@ -123,30 +125,33 @@ def test_referral_cascades(spark, data_dir):
                 traced[buyer] = referrer[2], traced[referrer][1], traced[referrer][2] + 1
     sizes = Counter((*buyer[:2], seed) for buyer, (_, seed, _) in traced.items())
     expected = [(*buyer, *trace, sizes[*buyer[:2], trace[1]]) for buyer, trace in traced.items()]
-    assert_same_rows(threads.referral_cascades(spark, data_dir).collect(), expected)
+    assert_same_rows(result, expected)
 
 
-def test_wallet_clusters(spark, data_dir, payments):
+@runs("wallet_clusters")
+def test_wallet_clusters(result, payments):
     purchases = Counter(payer for payer, *_ in payments)
     clusters = reachable([link for a, b, _ in payments for link in [(a, b), (b, a)]])
     expected = [
         (wallet, min(cluster), len(cluster), sum(purchases[member] for member in cluster))
         for wallet, cluster in clusters.items()
     ]
-    assert_same_rows(network.wallet_clusters(spark, data_dir).collect(), expected)
+    assert_same_rows(result, expected)
 
 
-def test_payment_rings(spark, data_dir, payments):
+@runs("payment_rings")
+def test_payment_rings(result, payments):
     reach, expected = reachable([payment[:2] for payment in payments]), []
     for wallet, reached in reach.items():
         ring = {other for other in reached if wallet in reach[other]}
         inside = Counter(payee in ring for payer, payee, _ in payments if payer == wallet)
         if len(ring) > 1:
             expected.append((wallet, min(ring), len(ring), inside[True], inside[False]))
-    assert_same_rows(network.payment_rings(spark, data_dir).collect(), expected)
+    assert_same_rows(result, expected)
 
 
-def test_wallet_influence(spark, data_dir, payments):
+@runs("wallet_influence")
+def test_wallet_influence(result, payments):
     wallets = {wallet for payment in payments for wallet in payment[:2]}
     links = [(payer, payee) for payer, payee, _ in payments if payer != payee]
     paid, payers = Counter(payer for payer, _ in links), Counter(payee for _, payee in set(links))
@@ -158,10 +163,11 @@ def test_wallet_influence(spark, data_dir, payments):
             handed[payee] += scores[payer] / paid[payer]
         scores = {wallet: 0.15 / len(wallets) + 0.85 * handed[wallet] for wallet in wallets}
     expected = [(wallet, score, payers[wallet]) for wallet, score in scores.items()]
-    assert_same_rows(network.wallet_influence(spark, data_dir).collect(), expected)
+    assert_same_rows(result, expected)
 
 
-def test_fund_trace(spark, data_dir, payments):
+@runs("self_dealer_fund_trace")
+def test_fund_trace(result, payments):
     sources, exposed, before = {payer for payer, payee, _ in payments if payer == payee}, {}, None
     while exposed != before:
         before = dict(exposed)
@@ -169,7 +175,7 @@ def test_fund_trace(spark, data_dir, payments):
             if payer == payee or exposed.get(payer, time + 1) <= time:
                 exposed[payee] = min(time, exposed.get(payee, time))
     expected = [(wallet, since, wallet in sources) for wallet, since in exposed.items()]
-    assert_same_rows(fraud.self_dealer_fund_trace(spark, data_dir).collect(), expected)
+    assert_same_rows(result, expected)
 
 
 def test_communities_recover_planted_groups_although_everyone_pays_one_star(spark):
@@ -186,9 +192,10 @@ def test_communities_recover_planted_groups_although_everyone_pays_one_star(spar
     assert all(row.community_size == [*community.values()].count(row.community) for row in found)
 
 
-def test_communities_of_the_sample_have_high_modularity(spark, sample_data):
-    found, volumes = network.wallet_communities(spark, sample_data).collect(), Counter()
-    for row in found:
+@runs("wallet_communities", on=["sample_data"])
+def test_communities_of_the_sample_have_high_modularity(result):
+    volumes = Counter()
+    for row in result:
         volumes[row.community] += row.inside_payments + row.outside_payments
     by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
-    assert sum(row.inside_payments for row in found) / volumes.total() - by_chance > 0.4
+    assert sum(row.inside_payments for row in result) / volumes.total() - by_chance > 0.4

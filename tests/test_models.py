@@ -1,25 +1,28 @@
 """Models and estimates, by their accuracy on data that they did not learn from."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import ahead
 from tests.builders import address, frame, sale
 from tests.checks import assert_same_rows, connect
 from tollbook.definitions import definition
 from tollbook.functions.dates import DAY, WEEK, epoch_seconds
 from tollbook.models import collectors, forecast, publications, recommend
-from tollbook.plans import audience, fraud, revenue
+from tollbook.plans import fraud
 from tollbook.schemas import COLLECTS, LEDGER
 from tollbook.sources.tables import Tables
 
+runs = partial(ahead.runs, on=["large_data", "sample_data", "odd_data"])
 
-@pytest.fixture(params=["large_data", "odd_data"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+
+def as_pandas(rows: list) -> pd.DataFrame:
+    return pd.DataFrame([row.asDict() for row in rows])
 
 
 @pytest.fixture
@@ -32,12 +35,13 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / negatives
 
 
-def test_recommendations_are_new_to_the_buyer_and_beat_popularity(spark, data_dir, sales):
+@runs("creator_recommendations")
+def test_recommendations_are_new_to_the_buyer_and_beat_popularity(result, sales):
     is_early = sales.block_time < epoch_seconds(recommend.TRAINING_END)
     known, later = (part.groupby("buyer").root_pro_id.agg(set) for part in (sales[is_early], sales))
     buyers = Counter(creator for creators in known for creator in creators)
     chart = sorted(buyers, key=lambda creator: (-buyers[creator], creator))
-    lists = recommend.creator_recommendations(spark, data_dir).toPandas().sort_values("place")
+    lists = as_pandas(result).sort_values("place")
     lists, hits, popular_hits = dict(list(lists.groupby("collector"))), 0, 0
     for buyer, bought in known.items():
         popular = [creator for creator in chart if creator not in bought][:10]
@@ -52,8 +56,9 @@ def test_recommendations_are_new_to_the_buyer_and_beat_popularity(spark, data_di
     assert len(known) < 500 or hits > 1.2 * popular_hits
 
 
-def test_segments_are_tight(spark, large_data):
-    found = collectors.collector_segments(spark, large_data).toPandas()
+@runs("collector_segments", on=["large_data", "sample_data"])
+def test_segments_are_tight(result):
+    found = as_pandas(result)
     logarithms = np.log([1 + found.idle_days, found.purchases, found.creators])
     points = pd.DataFrame([*logarithms, found.mirror_share.to_numpy()]).T
     points = (points - points.mean()) / points.std(ddof=0)
@@ -64,14 +69,14 @@ def test_segments_are_tight(spark, large_data):
     assert distances[found.segment, found.index].sum() <= (points**2).sum().sum() / 2
 
 
-def test_segment_profiles_are_exact(spark, odd_data):
+@runs("collector_segments", on=["odd_data"])
+def test_segment_profiles_are_exact(result, odd_data):
     expected = connect(odd_data).execute(
         "SELECT lower(collector), ((SELECT max(block_time) FROM stored_ledger) - max(block_time)) "
         "// 86400, count(*), count(DISTINCT root_pro_id), avg(recipient_type) "
         "FROM stored_ledger WHERE collector IS NOT NULL GROUP BY 1"
     )
-    found = collectors.collector_segments(spark, odd_data).drop("segment")
-    assert_same_rows(found.collect(), expected.fetchall())
+    assert_same_rows((row[:-1] for row in result), expected.fetchall())
 
 
 def test_equal_buyers_share_a_segment_and_anonymous_sales_move_the_clock(spark):
@@ -81,23 +86,25 @@ def test_equal_buyers_share_a_segment_and_anonymous_sales_move_the_clock(spark):
     assert [(row.idle_days, row.segment) for row in found] == [(9, 0)] * 3
 
 
-def test_churn_is_predicted_better_than_by_a_constant(spark, data_dir, sales):
+@runs("collector_churn_model")
+def test_churn_is_predicted_better_than_by_a_constant(result, sales):
     age = epoch_seconds(collectors.CHURN_CUTOFF) - sales.block_time
     earlier = age[age > 0].groupby(sales.buyer).agg(["size", "min"])
     returned = set(sales.buyer[(age <= 0) & (age > -30 * DAY)])
-    found = collectors.collector_churn_model(spark, data_dir).toPandas()
+    found = as_pandas(result)
     assert_same_rows(
         found.drop(columns="probability").itertuples(index=False),
         [(buyer, n, idle // DAY, buyer not in returned) for buyer, n, idle in earlier.itertuples()],
     )
     assert found.probability.between(0, 1).all()
-    if len(found) > 500:
+    if min(found.churned.sum(), (~found.churned).sum()) >= 100:
         by_idleness = area_under_curve(found.idle_days, found.churned)
         assert area_under_curve(found.probability, found.churned) >= by_idleness - 0.02
         assert ((found.probability - found.churned) ** 2).mean() < found.churned.var(ddof=0)
 
 
-def test_sales_of_new_publications_are_predicted(spark, data_dir):
+@runs("publication_sale_model")
+def test_sales_of_new_publications_are_predicted(result, data_dir):
     start, end = (epoch_seconds(day) for day in (publications.FIRST_DAY, publications.LAST_DAY))
     expected = connect(data_dir).execute(
         "SELECT root_profile_id, root_pub_id, "
@@ -106,15 +113,16 @@ def test_sales_of_new_publications_are_predicted(spark, data_dir):
         f"USING (root_profile_id, root_pub_id) WHERE published BETWEEN {start} AND {end + DAY - 1} "
         "GROUP BY 1, 2"
     )
-    found = publications.publication_sale_model(spark, data_dir).toPandas()
+    found = as_pandas(result)
     assert_same_rows(found.drop(columns="probability").itertuples(index=False), expected.fetchall())
     assert found.probability.between(0, 1).all()
     assert len(found) < 500 or area_under_curve(found.probability, found.sold) >= 0.7
 
 
-def test_the_forecast_beats_the_recent_mean(spark, data_dir, sales):
+@runs("daily_sales_forecast")
+def test_the_forecast_beats_the_recent_mean(result, sales):
     offset = sales.block_time // DAY - epoch_seconds(forecast.FORECAST_START) // DAY
-    found = forecast.daily_sales_forecast(spark, data_dir).toPandas()
+    found = as_pandas(result)
     actual = Counter(zip(sales.currency, sales.day))
     assert found.groupby("currency").day.nunique().to_dict() == dict.fromkeys(
         sales.currency[offset < 0], 28
@@ -149,21 +157,22 @@ def test_later_collects_do_not_influence_the_sale_model(spark, sample_data):
     assert_same_rows(then.collect(), now.join(then, ["profile_id", "pub_id"], "semi").collect())
 
 
-def test_buyer_estimates_are_within_five_percent(spark, data_dir):
+@runs("distinct_buyers_approx")
+def test_buyer_estimates_are_within_five_percent(result, data_dir):
     exact = connect(data_dir).execute(
         "SELECT ['creator_month', 'creator', 'month', 'all'][grouping(root_pro_id, month) + 1], "
         f"root_pro_id, month, count(*), count(DISTINCT buyer) FROM ({definition('stored_sales')}) "
         "WHERE buyer IS NOT NULL GROUP BY CUBE (root_pro_id, month)"
     )
     buyers = {row[:4]: row[4] for row in exact.fetchall()}
-    found = audience.distinct_buyers_approx(spark, data_dir).collect()
-    assert_same_rows((row[:4] for row in found), buyers)
-    assert all(row.buyers == pytest.approx(buyers[row[:4]], rel=0.05) for row in found)
+    assert_same_rows((row[:4] for row in result), buyers)
+    assert all(row.buyers == pytest.approx(buyers[row[:4]], rel=0.05) for row in result)
 
 
-def test_price_quantiles_are_prices_of_about_the_right_rank(spark, data_dir, sales):
+@runs("price_quantiles_approx")
+def test_price_quantiles_are_prices_of_about_the_right_rank(result, sales):
     prices = dict(list(sales.groupby(["currency", "month"]).amount))
-    for row in revenue.price_quantiles_approx(spark, data_dir).collect():
+    for row in result:
         paid = prices.pop((row.currency, row.month))
         assert (row.sales, row.lowest, row.highest) == (len(paid), paid.min(), paid.max())
         for quantile, price in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:

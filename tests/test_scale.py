@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.checks import assert_same_rows
+from tollbook.operators import relational
 from tollbook.operators.ordered import quantile_slices, values_at_ranks, with_running
 from tollbook.operators.overlap import Overlaps, meetings, similar_sets
 from tollbook.operators.relational import (
     first_per_key,
     hot_keys,
+    prefilter,
     salted_join,
     skew_join,
     top_per_key,
@@ -64,6 +66,14 @@ def test_a_hot_key_is_split_even_against_a_grouped_lookup(cluster, skewed):
     assert "skew=true" in plan_of(joined.agg(F.sum("id"), F.sum("count")))
 
 
+@pytest.mark.parametrize("bound, broadcasts", [(3, True), (2, False)])
+def test_keys_are_broadcast_only_up_to_their_bound(cluster, monkeypatch, bound, broadcasts):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", bound)
+    found = prefilter(cluster.range(100), cluster.range(98, 101), ["id"])
+    assert ("Broadcast" in plan_of(found)) == broadcasts
+    assert_same_rows(found.collect(), [(98,), (99,)])
+
+
 def test_picks_per_key_shrink_each_group_before_the_shuffle(skewed):
     assert "partial_min_by" in plan_of(first_per_key(skewed, ["key"], "id"))
     steps = plan_of(top_per_key(skewed, ["key"], ["id"], 2)).splitlines()

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 # A key is hot if a sample shows it to have this many rows. Beyond the hottest few hundred, no key
 # can hold a large part of a table, and adaptive execution deals with the rest.
 _HOT_ROWS, _HOT_SAMPLE, _MAX_HOT_KEYS = 20_000, 0.01, 256
 _SALTS_PER_PARTITION = 8
 
+# As eight-byte hashes, this many keys are safe to broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null in its rows."""
@@ -80,12 +82,20 @@ def salted_join(
 
 
 def restrict(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `table` whose key occurs in `wanted`.
+    """The rows of `table` whose key occurs in `wanted`."""
+    return skew_join(table, wanted.select(*keys).distinct(), keys, "left_semi")
 
-    Put before an outer or anti join of a small batch with a large table, this lets Spark scan the
-    table in place instead of shuffling it.
+
+def prefilter(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut a large table down for a join with a stored batch. A few needless rows may remain.
+
+    If the batch is counted to be small, the hashes of its keys are broadcast, and the table is
+    scanned in place instead of being shuffled.
     """
-    return skew_join(table, wanted.select(*keys).distinct(), keys, "left_semi")
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return restrict(table, batch, keys)
+    hashes = batch.select(F.xxhash64(*keys).alias("_hash")).distinct()
+    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], choose, order, extras) -> DataFrame:

@@ -87,7 +87,7 @@ def fee_ledger_backfill(spark: SparkSession, data_dir: str, output: str | None =
 
 def load(target: ParquetTarget, rows: DataFrame) -> DataFrame:
     """Merge ledger rows into a target, and return all of it with the `action` taken on each row."""
-    known = target.keys_among(rows).withColumn("action", F.lit(target.action_on_known_key))
+    known = target.stored_keys(rows).withColumn("action", F.lit(target.action_on_known_key))
     actions = rows.select(*LEDGER_KEY).join(known, list(LEDGER_KEY), "left")
     target.merge(rows)
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.dates import utc_day, utc_month
 from tollbook.functions.money import is_mirror_sale, significant
 from tollbook.operators.ordered import percentile_rank, quantile_slices, with_running
-from tollbook.operators.relational import restrict, skew_join, top_per_key
+from tollbook.operators.relational import prefilter, skew_join, top_per_key
 from tollbook.operators.sales import ROOT, shares
 from tollbook.scratch import materialize, new_folder
 from tollbook.sinks.editions import publish
@@ -107,7 +107,7 @@ def rank_publications(ledger: DataFrame, publications: DataFrame, places: int =
     links = publications.selectExpr(
         "profile_id AS root_pro_id", "pub_id AS root_pub_id", "content_uri"
     )
-    return best.join(restrict(links, best, ROOT), list(ROOT), "left").select(
+    return best.join(prefilter(links, best, ROOT), list(ROOT), "left").select(
         "month", "currency", "place", *ROOT, "sales", "collectors", "gross", "content_uri"
     )
 

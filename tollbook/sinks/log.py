@@ -1,5 +1,6 @@
 """A Parquet table that grows by numbered batches, each written exactly once."""
 
+import sys
 import uuid
 from collections.abc import Callable, Sequence, Set
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tollbook import files
 from tollbook.operators.dedup import first_arrivals
-from tollbook.operators.relational import last_per_key, restrict
+from tollbook.operators.relational import last_per_key, prefilter
 
 BATCH = "batch"
 
@@ -57,21 +58,21 @@ class BatchLog:
         """The number after the last batch written."""
         return max((part.last + 1 for part in self._parts()), default=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below `before`."""
-        return self.read_numbered(before).drop(BATCH)
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of the batches from number `since` on, up to `before` if that is given."""
+        return self.read_numbered(before, since).drop(BATCH)
 
-    def read_numbered(self, before: int | None = None) -> DataFrame:
+    def read_numbered(self, before: int | None = None, since: int = 0) -> DataFrame:
         """Like `read`, with each row's number in the column `batch`."""
-        if before is None:
-            return self._scan(self._parts())
-        parts = [part for part in self._parts() if part.first < before]
-        return self._scan(parts).where(F.col(BATCH) < before)
+        last = sys.maxsize if before is None else before - 1
+        parts = [part for part in self._parts() if part.last >= since and part.first <= last]
+        rows = self._scan(parts)
+        reaches_beyond = parts and (parts[0].first < since or parts[-1].last > last)
+        return rows.where(F.col(BATCH).between(since, last)) if reaches_beyond else rows
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
-        parts = [part for part in self._parts() if part.first <= number <= part.last]
-        return self._scan(parts).where(F.col(BATCH) == number).drop(BATCH)
+        return self.read(before=number + 1, since=number)
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
@@ -148,5 +149,8 @@ class EventLog(BatchLog):
 
     def add(self, number: int, events: DataFrame) -> DataFrame:
         """Store the events whose key is new as one batch, and return them."""
-        known = restrict(self.read(before=number), events, ["event_key"])
-        return self.write(number, first_arrivals(events).join(known, "event_key", "left_anti"))
+        new = first_arrivals(events)
+        if self.next_number():
+            known = prefilter(self.read(before=number), events, ["event_key"])
+            new = new.join(known, "event_key", "left_anti")
+        return self.write(number, new)

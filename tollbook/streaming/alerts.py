@@ -16,7 +16,7 @@ from tollbook.operators.events import (
     valid_events,
 )
 from tollbook.operators.ordered import quantile_slices, values_at_ranks
-from tollbook.operators.relational import restrict, skew_join, with_column_once
+from tollbook.operators.relational import prefilter, restrict, skew_join, with_column_once
 from tollbook.operators.terms import FeeModules, term_columns
 from tollbook.parallel import together
 from tollbook.scratch import materialize, new_folder
@@ -70,7 +70,7 @@ class SelloutAlerts(MicroBatchJob):
         root = ["root_key"]
         collects = rows.where("is_collect").select(*self._early.schema.names)
         announced = rows.where("NOT is_collect").withColumn("sold", F.lit(0))
-        known = self._editions.current(number, lambda stored: restrict(stored, collects, root))
+        known = self._editions.current(number, lambda stored: prefilter(stored, collects, root))
         editions = materialize(known.unionByName(announced.select(*known.columns)))
         woken = restrict(self._early.read(before=number), announced, root)
         on_sale = editions.where("sold < collect_limit")
@@ -162,7 +162,7 @@ class OverdueCollects(MicroBatchJob):
         roots = self._roots.read().withColumnRenamed("event_key", "root_key")
         # A snapshot row has no arrival time, and a struct with a null sorts first.
         known = (
-            restrict(roots, collects, ["root_key"])
+            prefilter(roots, collects, ["root_key"])
             .groupBy("root_key")
             .agg(F.min(F.struct("arrived_us")).alias("known"))
         )

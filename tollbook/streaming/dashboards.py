@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.dates import DAY, HOUR, floor_to
 from tollbook.functions.money import is_mirror_sale
 from tollbook.operators.events import valid_collects
-from tollbook.operators.relational import restrict, top_per_key, union_all
+from tollbook.operators.relational import prefilter, restrict, top_per_key, union_all
 from tollbook.operators.sales import ROOT, shares, with_buyer
 from tollbook.scratch import new_folder
 from tollbook.sinks.log import BatchLog, UpdateLog
@@ -42,10 +42,10 @@ class HourlyCollects(MicroBatchJob):
         hour, visit = ["hour_start"], self._visits.schema.names
         recent = F.col("hour_start") >= _least(rows, "hour_start")
         visits = with_buyer(rows).select(*visit).distinct()
-        repeated = restrict(self._visits.read(before=number).where(recent), visits, visit)
+        repeated = prefilter(self._visits.read(before=number).where(recent), visits, visit)
         first_visits = self._visits.write(number, visits.join(repeated, visit, "left_anti"))
         parts = [
-            self.hours.current(number, lambda stored: restrict(stored.where(recent), rows, hour)),
+            self.hours.current(number, lambda stored: prefilter(stored.where(recent), rows, hour)),
             rows.groupBy(*hour).agg(
                 F.count("*").alias("collects"),
                 F.count_if(is_mirror_sale()).alias("mirror_collects"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.dates import floor_div
-from tollbook.operators.relational import restrict, skew_join
+from tollbook.operators.relational import prefilter, skew_join
 from tollbook.parallel import together
 from tollbook.scratch import materialize, new_folder
 from tollbook.sinks.log import BatchLog, UpdateLog
@@ -93,7 +93,7 @@ class CollectorSessions(MicroBatchJob):
             (F.min("block_time") - self._gap).alias("low"),
             (F.max("block_time") + self._gap).alias("high"),
         )
-        stored = self._sessions.current(number, lambda table: restrict(table, rows, ["collector"]))
+        stored = self._sessions.current(number, lambda table: prefilter(table, rows, ["collector"]))
         return (
             skew_join(stored, reach, ["collector"])
             .where("session_end >= low AND session_start <= high")
