@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import FEE_MODULES, frame, sale
-from tests.checks import assert_same_rows
+from tests.checks import assert_same_rows, connect
 from tollbook import wire
 from tollbook.database import Database
+from tollbook.definitions import definition
 from tollbook.operators.terms import is_paid
 from tollbook.schemas import LEDGER
 from tollbook.sinks.jdbc import JdbcTarget, merge_statement, staging_statement
 from tollbook.sources.jdbc import read_snapshots
 from tollbook.sources.tables import Tables
+from tollbook.streaming.launch import start_ledger
+
+PRIMARY_KEY = ', PRIMARY KEY ("pro_id", "hash", "log_idx")'
 
 
 @pytest.fixture
@@ -22,8 +26,13 @@ def derby() -> Database:
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
 
 
+def text_type(column: str) -> str:
+    """Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses."""
+    return "CLOB" if column in ("collector", "mirr_addr", "pform_addr") else "VARCHAR(2000)"
+
+
 def create(database: Database, table: str, rows, constraint: str = "") -> None:
-    columns = (f'"{name}" {kind.replace("string", "VARCHAR(2000)")}' for name, kind in rows.dtypes)
+    columns = (f'"{name}" {kind.replace("string", text_type(name))}' for name, kind in rows.dtypes)
     with database.statement(rows.sparkSession) as statement:
         statement.execute(f"CREATE TABLE {table} ({', '.join(columns)}{constraint})")
         for row in rows.collect():
@@ -31,11 +40,36 @@ def create(database: Database, table: str, rows, constraint: str = "") -> None:
             statement.execute(f"INSERT INTO {table} VALUES ({', '.join(values)})")
 
 
-def test_snapshots_are_read_in_ranges_with_the_paid_filter_pushed_down(spark, derby, odd_data):
-    stored = Tables(spark, odd_data).snapshots()
+@pytest.fixture
+def stored(spark, derby, odd_data):
+    """The odd market's snapshots, after they were copied to the tables `x_<event type>`."""
+    snapshots = Tables(spark, odd_data).snapshots()
     for name, snapshot in wire.SNAPSHOTS.items():
         columns = (f"{column} AS {field}" for field, column in snapshot.columns.items())
-        create(derby, f"x_{snapshot.event_type}", stored[name].selectExpr("row_id AS id", *columns))
+        rows = snapshots[name].selectExpr("row_id AS id", *columns)
+        create(derby, f"x_{snapshot.event_type}", rows)
+    return snapshots
+
+
+def test_the_live_job_runs_from_a_database_into_one(spark, derby, stored, odd_data, tmp_path):
+    Tables(spark, odd_data).messages.write.parquet(f"{tmp_path}/topic")
+    targets = {"insert_only": "fee_ledger_stream", "upsert": "fee_ledger_stream_restart"}
+    for table in targets:
+        create(derby, table, frame(spark, [], LEDGER), PRIMARY_KEY)
+    config = {
+        "state": f"{tmp_path}/state",
+        "topic": {"folder": f"{tmp_path}/topic"},
+        "fee_modules": FEE_MODULES,
+        "snapshots": {"url": derby.url, "table_prefix": "x_"},
+        **{table: {"url": derby.url, "table": table} for table in targets},
+    }
+    start_ledger(spark, config, once=True).awaitTermination()
+    for table, name in targets.items():
+        written = spark.read.load(format="jdbc", dbtable=table, **derby.options)
+        assert_same_rows(written.collect(), connect(odd_data).execute(definition(name)).fetchall())
+
+
+def test_snapshots_are_read_in_ranges_with_the_paid_filter_pushed_down(spark, derby, stored):
     stored["publications"] = stored["publications"].where(
         is_paid(F.col("collect_module"), FEE_MODULES)
     )
@@ -49,12 +83,12 @@ def test_snapshots_are_read_in_ranges_with_the_paid_filter_pushed_down(spark, de
 @pytest.mark.parametrize("update, blocks", [(False, [1, 4]), (True, [3, 4])])
 def test_a_database_target_keeps_the_first_or_the_last_write(spark, derby, update, blocks):
     def batch(*writes):
-        rows = [sale(name, blk_num=seq, mirr_addr="0xR") for name, seq in writes]
+        rows = [sale(name, blk_num=seq) for name, seq in writes]
         return frame(spark, rows, LEDGER).withColumn("seq", F.col("blk_num"))
 
     names = {"block_time": "timestamp", "referral_fee": "referralFee"}
     empty = frame(spark, [], LEDGER).withColumnsRenamed(names)
-    create(derby, "ledger", empty, ', PRIMARY KEY ("pro_id", "hash", "log_idx")')
+    create(derby, "ledger", empty, PRIMARY_KEY)
     target = JdbcTarget(derby, "ledger", update, names)
     target.write(batch(("0xa", 2), ("0xa", 1)))
     for _ in range(2):

@@ -46,6 +46,13 @@ def test_a_batch_is_written_once_and_an_unfinished_one_does_not_count(spark, tmp
     assert (ids(log.read()), ids(log.read(before=1))) == ([0, 1], [0])
 
 
+def test_a_job_that_starts_counting_again_is_stopped_instead_of_losing_rows(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    log.write(5, spark.range(1))
+    with pytest.raises(ValueError, match="checkpoint"):
+        log.write(1, spark.range(2))
+
+
 def test_merging_keeps_every_batch_readable_and_removes_only_own_folders(spark, tmp_path):
     BatchLog(spark, str(tmp_path), "id bigint").write(0, spark.range(1))
     [of_earlier_run] = tmp_path.iterdir()

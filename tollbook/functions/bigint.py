@@ -15,7 +15,7 @@ from tollbook.functions.values import let
 LIMB_DIGITS = 18
 LIMB_BASE = 10**LIMB_DIGITS
 # Room for a 256-bit amount times a 64-bit rate.
-LIMBS = 6
+_MAX_LIMBS = 6
 LIMB_TYPE = "decimal(38,0)"
 
 # Five chunks of 15 hex digits cover 256 bits, and a chunk times a limb fits a decimal.
@@ -23,14 +23,20 @@ _CHUNKS, _CHUNK_DIGITS = 5, 15
 
 
 def to_limbs(digits: Column) -> Column:
-    """The limbs of unsigned decimal text. Empty text is zero."""
-    starts = F.sequence(F.lit((LIMBS - 1) * LIMB_DIGITS + 1), F.lit(1), F.lit(-LIMB_DIGITS))
-    return let(
-        F.lpad(digits, LIMBS * LIMB_DIGITS, "0"),
-        lambda padded: F.transform(
-            starts, lambda start: F.substring(padded, start, LIMB_DIGITS).cast(LIMB_TYPE)
-        ),
-    )
+    """The limbs of unsigned decimal text, as many as it needs. Empty text is zero."""
+
+    def cut(padded: Column) -> Column:
+        places = F.sequence(F.lit(1), (F.length(padded) / LIMB_DIGITS).cast("int"))
+        return F.transform(
+            places,
+            lambda place: F.substring(padded, -place * LIMB_DIGITS, LIMB_DIGITS).cast(LIMB_TYPE),
+        )
+
+    return let(F.concat(F.lit("0" * LIMB_DIGITS), digits), cut)
+
+
+def _or_zero(limb: Column) -> Column:
+    return F.coalesce(limb, F.lit(0))
 
 
 def times(limbs: Column, factor: Column) -> Column:
@@ -40,17 +46,22 @@ def times(limbs: Column, factor: Column) -> Column:
 
 def minus(limbs: Column, other: Column) -> Column:
     """The limbs of a difference."""
-    return F.zip_with(limbs, other, lambda left, right: left - right)
+    return F.zip_with(limbs, other, lambda left, right: _or_zero(left) - _or_zero(right))
+
+
+def total(limbs: Column) -> Column:
+    """An aggregate: the limbs of the sum of a group's numbers."""
+    return F.array(*(F.sum(F.get(limbs, place)) for place in range(_MAX_LIMBS)))
 
 
 def _unsigned_digits(limbs: Column) -> Column:
     """Decimal text of the limbs' value, or null if that is negative."""
 
     def settle(done: Column, limb: Column) -> Column:
-        total = limb + done["carry"]
-        digit = F.pmod(total, F.lit(LIMB_BASE))
+        value = _or_zero(limb) + done["carry"]
+        digit = F.pmod(value, F.lit(LIMB_BASE))
         return F.struct(
-            F.call_function("div", total - digit, F.lit(LIMB_BASE)).alias("carry"),
+            F.call_function("div", value - digit, F.lit(LIMB_BASE)).alias("carry"),
             F.concat(F.lpad(digit.cast("string"), LIMB_DIGITS, "0"), done["text"]).alias("text"),
         )
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.relational import restrict, skew_join
+from tollbook.operators.relational import restrict, skew_join, union_all
 from tollbook.scratch import materialize, materialize_measured
 
 _PATIENCE = 16
@@ -81,50 +81,59 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _own_marks(edges: DataFrame, draw: int) -> DataFrame:
-    """Each node marked with itself in both directions, and a neighbour to hear from as `far`.
+    """Each node marked with itself, once for looking `down` the edges and once for looking up.
 
-    Busy nodes come first, because they are likely to lie in a large component.
+    Busy nodes come first, because they are likely to lie in a large component. `far` is one
+    neighbour to hear from, and `sole` tells that there is no other.
     """
     ends = edges.selectExpr("stack(2, dst, src, NULL, src, NULL, dst) AS (node, before, after)")
     quietness = -F.floor(F.log2(F.count("before") * F.count("after") + 1))
     mark = F.struct(quietness.alias("quietness"), _lot("node", draw)["lot"].alias("lot"), "node")
-    return (
-        ends.groupBy("node")
-        .agg(mark.alias("mark"), F.min("before").alias("before"), F.min("after").alias("after"))
-        .selectExpr("node", "mark", "stack(2, true, before, false, after) AS (down, far)")
+    directions = (
+        F.expr(f"struct({down} AS down, min({side}) AS far, count({side}) < 2 AS sole)")
+        for down, side in (("true", "before"), ("false", "after"))
     )
+    nodes = ends.groupBy("node").agg(mark.alias("mark"), F.array(*directions).alias("directions"))
+    return nodes.select("node", "mark", F.inline("directions"))
 
 
-def _spread_marks(edges: DataFrame, draw: int, patience: int) -> tuple[DataFrame, bool]:
-    """For each node, the first node known to reach it (`above`) and to be reached (`below`).
+def _hear(marks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Let each node take the first mark that it hears of, keeping the one that it had as `old`.
 
-    Also tells whether the marks stopped changing within `patience` passes, and so are final.
+    It hears from its neighbours, from its mark, and from `far`, which then lies twice as far off.
     """
-    arcs = edges.selectExpr(
+    neighbours = edges.selectExpr(
         "stack(2, true, src, dst, false, dst, src) AS (down, giver, node)", "false AS is_far"
     )
+    shortcuts = marks.selectExpr(
+        "down", "node", "stack(2, mark.node, false, far, true) AS (giver, is_far)"
+    )
+    given = marks.withColumnRenamed("node", "giver")
+    heard = skew_join(neighbours.unionByName(shortcuts), given, ["down", "giver"]).selectExpr(
+        "down", "node", "mark", "if(is_far, far, NULL) AS far", "sole OR NOT is_far AS sole"
+    )
+    kept = marks.selectExpr("down", "node", "mark", "sole", "mark AS old")
+    firsts = (F.min(name).alias(name) for name in ("mark", "far", "sole", "old"))
+    return union_all([heard, kept]).groupBy("node", "down").agg(*firsts)
+
+
+def _spread_marks(edges: DataFrame, draw: int, patience: int) -> tuple[DataFrame, bool]:
+    """For each node, the first node known to reach it (`above`) and to be reached (`below`).
+
+    Nodes whose only way leads to a dead end are left out. Also tells whether the marks stopped
+    changing within `patience` passes, and so are final.
+    """
     marks, changed = _own_marks(edges, draw), True
     for _ in range(patience):
-        # A node also hears from its mark, and from a node that is twice as far off in every pass.
-        shortcuts = marks.selectExpr(
-            "down", "node", "stack(2, mark.node, false, far, true) AS (giver, is_far)"
-        )
-        given = marks.selectExpr("down", "node AS giver", "mark", "far")
-        heard = skew_join(arcs.unionByName(shortcuts), given, ["down", "giver"])
-        marks, changed = materialize_measured(
-            heard.selectExpr("down", "node", "mark", "if(is_far, far, NULL) AS far", "NULL AS old")
-            .union(marks.selectExpr("down", "node", "mark", "NULL", "mark"))
-            .groupBy("node", "down")
-            .agg(*(F.min(name).alias(name) for name in ("mark", "far", "old"))),
-            F.count_if(F.col("mark") != F.col("old")),
-        )
+        marks, changed = materialize_measured(_hear(marks, edges), F.expr("count_if(mark != old)"))
         if not changed:
             break
     both = marks.groupBy("node").agg(
-        F.max(F.when(F.col("down"), F.col("mark.node"))).alias("above"),
-        F.max(F.when(~F.col("down"), F.col("mark.node"))).alias("below"),
+        F.max_by("mark.node", "down").alias("above"),
+        F.min_by("mark.node", "down").alias("below"),
+        F.bool_or(F.col("sole") & F.col("far").isNull()).alias("dead_end"),
     )
-    return both, not changed
+    return both.where(~F.col("dead_end")).drop("dead_end"), not changed
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

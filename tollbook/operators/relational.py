@@ -53,7 +53,10 @@ def skew_join(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold very many rows, for `salted_join`. Scans the keys once."""
+    """The hashes of the keys that hold very many rows, for `salted_join`. Scans the keys once.
+
+    The estimate decides only how a join's work is spread, never what it returns.
+    """
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(_HOT_SAMPLE, seed=0)
     frequent = sampled.groupBy("key").count().where(F.col("count") >= _HOT_ROWS * _HOT_SAMPLE)
     return [row.key for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]

@@ -155,7 +155,7 @@ def settle(collects: DataFrame, offers: DataFrame, settings: Settings) -> DataFr
         _owed("referrer", "mirr_addr"),
     )
     roles = F.slice(owed, 1, F.when(is_mirror_sale(), 3).otherwise(2))
-    total = F.array(*(F.sum(F.col("limbs")[limb]) for limb in range(bigint.LIMBS)))
+    total = bigint.total(F.col("limbs"))
     return (
         split.select("currency", "sales", F.inline(roles))
         .groupBy("currency", "role", "payee")

@@ -9,7 +9,7 @@ from tollbook.functions.dates import DAY, WEEK, utc_month
 from tollbook.functions.money import is_mirror_sale
 from tollbook.operators.ordered import percentile_rank, values_at_ranks
 from tollbook.operators.relational import skew_join
-from tollbook.operators.sales import ROOT, archived_purchases
+from tollbook.operators.sales import ROOT, archived_purchases, archived_with_roots
 from tollbook.operators.settings import Settings
 from tollbook.scratch import materialize
 from tollbook.sources.tables import Tables
@@ -100,9 +100,8 @@ def time_to_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_first_week_sales(offers: DataFrame, collects: DataFrame) -> DataFrame:
     """Add `first_week_sales`: each offer's distinct collects in the seven days from publication."""
-    purchases = archived_purchases(collects, *ROOT, "block_time")
     first_week = (
-        skew_join(purchases, offers.select(*ROOT, "published"), ROOT)
+        archived_with_roots(collects, offers.select(*ROOT, "published"), "block_time")
         .where((F.col("block_time") - F.col("published")).between(0, WEEK - 1))
         .groupBy(*ROOT)
         .agg(F.count("*").alias("first_week_sales"))

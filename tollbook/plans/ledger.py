@@ -1,11 +1,12 @@
 """Rebuild the fee ledger from the topic in batch, and load ledger rows into its targets."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.operators.dedup import first_arrivals
+from tollbook.operators.dedup import first_arrivals, settle_repeats
 from tollbook.operators.envelopes import history_and_live
 from tollbook.operators.events import (
     check_events,
@@ -55,9 +56,13 @@ class RoutedEvents:
         return attach_terms(collects, self.publications, self.popular, how)
 
 
-def keyed_ledger(priced: DataFrame) -> DataFrame:
-    """One ledger row per key. Two events can spell one log index differently; the earlier wins."""
-    return first_per_key(ledger_rows(priced, "seq"), LEDGER_KEY, "seq").drop("seq")
+def keyed_ledger(sales: DataFrame) -> DataFrame:
+    """One row per key, from stored ledger rows with their `seq`.
+
+    Two events can spell one log index differently, and then the earlier wins.
+    """
+    earliest = partial(first_per_key, keys=LEDGER_KEY, order="seq")
+    return settle_repeats(sales, LEDGER_KEY, earliest).select(*LEDGER_COLUMNS)
 
 
 def backfill(
@@ -73,7 +78,7 @@ def backfill(
         rejects = rejected_events(routed.events).unionByName(unpriced_rejects(priced))
         ledger, _ = together(
             messages.sparkSession,
-            lambda: publish(keyed_ledger(priced), f"{output}/ledger"),
+            lambda: publish(keyed_ledger(ledger_rows(priced, "seq")), f"{output}/ledger"),
             lambda: publish(rejects, f"{output}/rejects"),
         )
     return ledger
@@ -88,11 +93,15 @@ def fee_ledger_backfill(spark: SparkSession, data_dir: str, output: str | None =
 def load(target: ParquetTarget, rows: DataFrame) -> DataFrame:
     """Merge ledger rows into a target, and return all of it with the `action` taken on each row."""
     known = target.stored_keys(rows).withColumn("action", F.lit(target.action_on_known_key))
-    actions = rows.select(*LEDGER_KEY).join(known, list(LEDGER_KEY), "left")
-    target.merge(rows)
+    incoming = rows.select(*LEDGER_KEY).join(known, list(LEDGER_KEY), "left")
+    actions, _ = together(
+        rows.sparkSession,
+        lambda: materialize(incoming.fillna("inserted", "action")),
+        lambda: target.merge(rows),
+    )
     return (
         target.read()
-        .join(actions.fillna("inserted", "action"), list(LEDGER_KEY), "left")
+        .join(actions, list(LEDGER_KEY), "left")
         .fillna("kept", "action")
         .select(*LEDGER_COLUMNS, "action")
     )

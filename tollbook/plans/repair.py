@@ -13,7 +13,7 @@ from tollbook.operators.settings import Settings
 from tollbook.parallel import together
 from tollbook.plans.ledger import RoutedEvents, keyed_ledger
 from tollbook.schemas import LEDGER_COLUMNS, LEDGER_KEY, LEDGER_MONEY
-from tollbook.scratch import materialize, materialize_measured, new_folder
+from tollbook.scratch import materialize, new_folder
 from tollbook.sinks.editions import publish
 from tollbook.sinks.targets import UpsertTarget
 from tollbook.sources.tables import Tables
@@ -82,7 +82,7 @@ def reconcile(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 
     A row can be missing or extra only in the period that both ledgers cover.
     """
-    recomputed, period_start = materialize_measured(recomputed, F.min("block_time"))
+    period_start = recomputed.agg(F.min("block_time")).first()[0]
     period_end = stored.agg(F.max("block_time")).first()[0]
     old, new = F.col("old"), F.col("new")
     values = F.struct(*_EXACT_VALUES, *LEDGER_MONEY)
@@ -116,7 +116,8 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored ledger with one recomputed from the topic."""
     tables = Tables(spark, data_dir)
     routed = RoutedEvents(tables.events())
-    return reconcile(tables.ledger, keyed_ledger(price(routed.sales(), routed.settings)))
+    sales = materialize(ledger_rows(price(routed.sales(), routed.settings), "seq"))
+    return reconcile(tables.ledger, keyed_ledger(sales))
 
 
 def restate(ledger: DataFrame, offers: DataFrame, settings: Settings) -> DataFrame:

@@ -83,6 +83,9 @@ class JdbcTarget:
         database, staging = self.database, f"{self.table}_{uuid.uuid4().hex[:12]}"
         keys = [self.column_names.get(name, name) for name in LEDGER_KEY]
         merge = merge_statement(database, self.table, staging, rows.columns, keys, self.update)
+        # This fails early on a missing column, and makes Spark load the database's JDBC classes.
+        target = rows.sparkSession.read.load(format="jdbc", dbtable=self.table, **database.options)
+        target.select(*rows.columns)
         with database.statement(rows.sparkSession) as statement:
             statement.execute(staging_statement(database, self.table, staging))
             try:

@@ -77,8 +77,10 @@ class BatchLog:
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         parts = self._parts()
-        if parts and number <= parts[-1].last:
+        if parts and number == parts[-1].last:
             return self.read_batch(number)
+        if parts and number < parts[-1].last:
+            raise ValueError(f"{self.path} is past batch {number}. Was the job's checkpoint lost?")
         self._merge(parts)
         numbered = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias(BATCH))
         return self._scan([self._store(numbered, number, number, level=0)]).drop(BATCH)

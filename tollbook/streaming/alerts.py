@@ -132,7 +132,8 @@ class OverdueCollects(MicroBatchJob):
         self._patience = patience
 
     def seed(self) -> None:
-        self._roots.write(SEED, wrap_snapshots({"publications": self._snapshot}))
+        if not self._roots.next_number():
+            self._roots.write(SEED, wrap_snapshots({"publications": self._snapshot}))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         announces = (F.col("event_type") == wire.PUBLICATION) & F.col("event_key").isNotNull()
