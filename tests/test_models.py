@@ -194,7 +194,9 @@ def test_planted_bots_score_above_every_ordinary_buyer(spark):
     rows += purchases(12, range(2200, 2210), author=13)
     rows += purchases(13, range(2300, 2310), author=12)
     rows += purchases(14, range(2400, 2410)) + purchases(15, range(2400, 2411))
+    for buyer, author in [(16, 17), (17, 18), (18, 16)]:
+        rows += purchases(buyer, range(buyer * 1000, buyer * 1000 + 10), author=author)
     ledger = frame(spark, [*rows, sale("0x0", collector=None)], LEDGER)
     scores = fraud.score_bots(frame(spark, [], COLLECTS), ledger).collect()
-    assert {row.wallet for row in scores if row.score > 0.5} == set(map(address, range(10, 16)))
+    assert {row.wallet for row in scores if row.score > 0.5} == set(map(address, range(10, 19)))
     assert [row.score for row in scores if row.score <= 0.5] == [0] * 10

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.dates import MICROS, WEEK
 from tollbook.operators.envelopes import arrival_order
-from tollbook.operators.relational import first_per_key, skew_join, top_per_key, union_all
-from tollbook.scratch import materialize_measured
+from tollbook.operators.relational import (
+    broadcast_if_few,
+    first_per_key,
+    hot_keys,
+    salted_join,
+    skew_join,
+    top_per_key,
+    union_all,
+)
+from tollbook.scratch import materialize, materialize_measured
 
 KEY_LIFETIME = WEEK
 _COPIES_PER_PASS = 64
@@ -19,6 +27,12 @@ def first_arrivals(events: DataFrame, **extras: Column) -> DataFrame:
     return first_per_key(events, ["event_key"], arrival_order(), **extras)
 
 
+def join_copies(copies: DataFrame, per_event: DataFrame) -> DataFrame:
+    """Join stored copies of live events with rows about their event, however many copies it has."""
+    hot = hot_keys(copies, ["event_key"])
+    return salted_join(copies, per_event, ["event_key"], hot=hot, identity=["seq"])
+
+
 def settle_repeats(
     stored: DataFrame, keys: Sequence[str], pick: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -27,11 +41,12 @@ def settle_repeats(
     The keys' hashes are shuffled to find those, and only their rows go through `pick`.
     """
     hashed = stored.withColumn("_key", F.xxhash64(*keys))
-    repeated, any_repeats = materialize_measured(
+    repeated, repeats = materialize_measured(
         hashed.groupBy("_key").count().where(F.col("count") > 1).drop("count")
     )
-    if not any_repeats:
+    if not repeats:
         return stored
+    repeated = broadcast_if_few(repeated, repeats)
     single, contested = (
         skew_join(hashed, repeated, ["_key"], how).drop("_key") for how in ("anti", "semi")
     )
@@ -80,5 +95,8 @@ def admit(
         if not unfinished:
             return union_all(admitted)
         expiries = decided.where(has_more).select("event_key", "admitted.expires_us")
-        dated = skew_join(events, expiries, ["event_key"])
+        dated = skew_join(events, broadcast_if_few(expiries, unfinished), ["event_key"])
         candidates = dated.where("arrived_us >= expires_us").select(*events.columns)
+        if len(admitted) == 1:
+            # Later passes search only what the first one left.
+            events = candidates = materialize(candidates)

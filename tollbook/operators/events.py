@@ -66,11 +66,14 @@ def _is_rejected() -> Column:
 
 
 def without_raw_text(events: DataFrame) -> DataFrame:
-    """Checked events without their bulk: only rejects keep the payload, for replay."""
+    """Checked events without their bulk, for storing. Only rejects keep the payload, for replay.
+
+    The return data lives on in `words`, and the transaction hash in `event_key`.
+    """
     return events.drop("envelope_time").withColumns(
         {
             "payload": F.when(_is_rejected(), F.col("payload")),
-            "data": F.col("data").dropFields("collectModuleReturnData"),
+            "data": F.col("data").dropFields("collectModuleReturnData", "transactionHash"),
         }
     )
 
@@ -91,10 +94,16 @@ def root_key() -> Column:
     return identity_key(F.lit(wire.PUBLICATION), data["rootProfileId"], data["rootPubId"])
 
 
+def _transaction_hash() -> Column:
+    """The part of a collect's key between its type and its log index."""
+    before, after = len(wire.COLLECT) + 1, F.length("data.logIndex") + 1
+    return F.substring("event_key", before + 1, F.length("event_key") - before - after)
+
+
 def route_collects(valid: DataFrame) -> DataFrame:
     """The collects among valid events, with their `root_key` and the ledger's column names."""
-    collects = valid.where(F.col("event_type") == wire.COLLECT).withColumn("root_key", root_key())
-    typed = collects.selectExpr(
+    collects = valid.where(F.col("event_type") == wire.COLLECT)
+    typed = collects.withColumns({"root_key": root_key(), "hash": _transaction_hash()}).selectExpr(
         *ARRIVAL_COLUMNS,
         "root_key",
         "data.collector AS collector",
@@ -103,7 +112,7 @@ def route_collects(valid: DataFrame) -> DataFrame:
         "try_cast(data.rootProfileId AS bigint) AS root_pro_id",
         "try_cast(data.rootPubId AS bigint) AS root_pub_id",
         "try_cast(data.blockNumber AS bigint) AS blk_num",
-        "data.transactionHash AS hash",
+        "hash",
         "try_cast(data.logIndex AS bigint) AS log_idx",
         "try_cast(data.transactionIndex AS int) AS idx",
         "data.referral AS referral",

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 _HOT_ROWS, _HOT_SAMPLE, _MAX_HOT_KEYS = 20_000, 0.01, 256
 _SALTS_PER_PARTITION = 8
 
-# As eight-byte hashes, this many keys are safe to broadcast.
+# It is safe to broadcast this many keys as eight-byte hashes, or this many short rows.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,6 +38,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark short rows for broadcast if their `count` allows it. Otherwise a join shuffles them."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tollbook.functions.dates import DAY, WEEK, utc_month
 from tollbook.functions.money import is_mirror_sale
 from tollbook.operators.ordered import percentile_rank, values_at_ranks
-from tollbook.operators.relational import skew_join
 from tollbook.operators.sales import ROOT, archived_purchases, archived_with_roots
 from tollbook.operators.settings import Settings
 from tollbook.scratch import materialize
@@ -69,9 +68,8 @@ def waits_for_first_sale(collects: DataFrame, offers: DataFrame) -> DataFrame:
     in_time = offers.where(F.col("published") <= _archive_end(collects))
     listed = materialize(in_time.select(*ROOT, "published", "fee_type"))
     listed = listed.withColumn("month", utc_month("published"))
-    bought = collects.selectExpr("root_profile_id AS root_pro_id", "root_pub_id", "block_time")
     waits = materialize(
-        skew_join(bought, listed, ROOT)
+        archived_with_roots(collects, listed, "block_time")
         .where(F.col("block_time") >= F.col("published"))
         .groupBy(*ROOT, *group)
         .agg(F.min(F.col("block_time") - F.col("published")).alias("value"))

@@ -14,6 +14,7 @@ from tollbook.operators.overlap import group_equal_sets, similar_models, similar
 from tollbook.operators.relational import restrict, skew_join
 from tollbook.operators.sales import ROOT, archived_purchases, payments, with_buyer
 from tollbook.parallel import together
+from tollbook.plans.network import find_rings
 from tollbook.scratch import materialize
 from tollbook.sources.tables import Tables
 
@@ -22,8 +23,16 @@ LOOKALIKE_SIMILARITY = Fraction(3, 5)
 
 # Buying this often within one slot of this many seconds is faster than a person browses.
 _BURST_PURCHASES, _BURST_SECONDS = 5, 60
+# A ring of payments with more wallets than this is a market, not a closed circle.
+_CIRCLE_WALLETS = 20
 # How likely a wallet is automated if it shows one sign in full and no other.
-_SIGN_WEIGHTS = {"burst_share": 0.9, "self_share": 0.9, "returned_share": 0.9, "likeness": 0.8}
+_SIGN_WEIGHTS = {
+    "burst_share": 0.9,
+    "self_share": 0.9,
+    "returned_share": 0.9,
+    "circle_share": 0.8,
+    "likeness": 0.8,
+}
 # A wallet's signs count half at this many purchases, and more as it makes more.
 _HALF_EVIDENCE = 3
 
@@ -164,6 +173,13 @@ def _counterparties(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _circling(ledger: DataFrame) -> DataFrame:
+    circles = find_rings(ledger).where(F.col("ring_size") <= _CIRCLE_WALLETS)
+    return circles.selectExpr(
+        "wallet AS buyer", "inside_payments / (inside_payments + outside_payments) AS circle_share"
+    )
+
+
 def _likeness(purchases: DataFrame) -> DataFrame:
     """Each buyer's greatest similarity to a lookalike, without listing the pairs of a farm."""
     baskets = _baskets(purchases)
@@ -180,11 +196,11 @@ def _likeness(purchases: DataFrame) -> DataFrame:
 
 
 def score_bots(collects: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each buyer's `score` from 0 to 1, with the four signs behind it.
+    """Each buyer's `score` from 0 to 1, with the five signs behind it.
 
-    The signs are the shares of its purchases that came in bursts, went to itself or were paid back,
-    and its likeness to another wallet. They combine like independent chances, so one strong sign is
-    enough, and a wallet with few purchases is given the benefit of the doubt.
+    The signs are the shares of its purchases that came in bursts, went to itself, were paid back or
+    stayed in a small circle, and its likeness to another wallet. They combine like independent
+    chances, so one strong sign is enough. Few purchases earn the benefit of the doubt.
     """
     columns = ("collector", *ROOT, "block_time")
     all_sales = archived_purchases(collects, *columns).unionByName(
@@ -192,14 +208,18 @@ def score_bots(collects: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     purchases = with_buyer(all_sales).drop("collector").distinct()
     purchases = materialize(purchases.drop("hash", "log_idx"))
-    counterparties, likeness = together(
-        ledger.sparkSession, lambda: _counterparties(ledger), lambda: _likeness(purchases)
+    counterparties, circling, likeness = together(
+        ledger.sparkSession,
+        lambda: _counterparties(ledger),
+        lambda: _circling(ledger),
+        lambda: _likeness(purchases),
     )
     evidence = F.col("purchases") / (F.col("purchases") + _HALF_EVIDENCE)
     chances = (weight * evidence * F.col(sign) for sign, weight in _SIGN_WEIGHTS.items())
     return (
         _timing(purchases)
         .join(counterparties, "buyer", "left")
+        .join(circling, "buyer", "left")
         .join(likeness, "buyer", "left")
         .fillna(0.0, list(_SIGN_WEIGHTS))
         .withColumn("score", 1 - math.prod(1 - chance for chance in chances))

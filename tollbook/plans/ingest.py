@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook import wire
-from tollbook.operators.dedup import KEY_LIFETIME, admit, first_arrivals, key_expiry
+from tollbook.operators.dedup import KEY_LIFETIME, admit, first_arrivals, join_copies, key_expiry
 from tollbook.operators.envelopes import parse_messages, wrap_snapshots
 from tollbook.operators.events import (
     rejected_events,
@@ -17,7 +17,6 @@ from tollbook.operators.events import (
     valid_collects,
     valid_events,
 )
-from tollbook.operators.relational import skew_join
 from tollbook.operators.terms import FeeModules, is_paid
 from tollbook.parallel import together
 from tollbook.schemas import ARRIVAL_COLUMNS
@@ -120,7 +119,7 @@ def explain_admissions(valid: DataFrame, lifetime: int = KEY_LIFETIME) -> DataFr
         "event_key", F.col("seq").alias("admitted_seq"), key_expiry(lifetime)
     )
     return (
-        skew_join(arrivals, periods, ["event_key"])
+        join_copies(arrivals, periods)
         .where("admitted_seq <= seq AND arrived_us < expires_us")
         .selectExpr("seq", "event_key", "seq = admitted_seq AS admitted", "admitted_seq")
     )

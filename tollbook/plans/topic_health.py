@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollbook import wire
 from tollbook.functions.dates import MICROS, floor_div, utc_day
 from tollbook.functions.values import differs, names_where, whole
-from tollbook.operators.dedup import first_arrivals
+from tollbook.operators.dedup import first_arrivals, join_copies
 from tollbook.operators.envelopes import parse_messages
 from tollbook.operators.events import (
     FREE,
@@ -163,7 +163,7 @@ def find_conflicts(events: DataFrame) -> DataFrame:
     )
     changed = {name: differs(F.col("content")[name], F.col("original")[name]) for name in fields}
     return (
-        skew_join(copies, originals, ["event_key"])
+        join_copies(copies, originals)
         .where(F.col("content") != F.col("original"))
         .select("seq", "event_key", "first_seq", names_where(changed).alias("differing"))
     )
