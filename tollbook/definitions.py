@@ -21,7 +21,7 @@ def _with_prerequisites(name: str) -> dict[str, str]:
     for listed in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in listed.split(", "):
             statements |= _with_prerequisites(used)
-    return statements | {name: text}
+    return statements | {name: re.sub(r"^--.*\n", "", text, flags=re.MULTILINE)}
 
 
 def definition(name: str) -> str:

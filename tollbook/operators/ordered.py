@@ -4,7 +4,7 @@ A plain window sorts each group in a single task. Here the order is cut into *sl
 runs inside each slice, and a second one over the slices' totals supplies what came before.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ _COMBINE = {F.sum: _plus, F.max: F.greatest, F.min: F.least}
 def with_running(
     rows: DataFrame,
     name: str,
-    aggregate,
+    aggregate: Callable[[Column | str], Column],
     value: Column | str,
     *,
     keys: Sequence[str],

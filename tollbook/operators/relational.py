@@ -1,6 +1,6 @@
 """Joins and per-key picks that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,7 +107,13 @@ def prefilter(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], choose, order, extras) -> DataFrame:
+def _pick(
+    rows: DataFrame,
+    keys: Sequence[str],
+    choose: Callable[[Column, Column | str], Column],
+    order: Column | str,
+    extras: Mapping[str, Column],
+) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
     totals = [total.alias(name) for name, total in extras.items()]
     # This aggregate sorts by its keys, and a leading hash sorts far faster than similar texts.

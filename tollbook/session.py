@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,4 +26,9 @@ SETTINGS = {
 
 def build_session(name: str = "tollbook", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Create the session, with `conf` taking precedence over the tuned settings."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(conf or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=SETTINGS | dict(conf or {})).getOrCreate()
+    context = spark.sparkContext
+    # Spark's default of 200 would give one machine 200 state stores to commit per micro-batch.
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark

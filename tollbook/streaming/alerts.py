@@ -8,94 +8,62 @@ from pyspark.sql import functions as F
 from tollbook import wire
 from tollbook.functions.dates import HOUR, MICROS
 from tollbook.operators.envelopes import parse_messages, wrap_snapshots
-from tollbook.operators.events import (
-    check_events,
-    is_valid_log_event,
-    root_id_texts,
-    root_key,
-    valid_events,
-)
+from tollbook.operators.events import is_valid_log_event, root_id_texts, root_key
 from tollbook.operators.ordered import quantile_slices, values_at_ranks
-from tollbook.operators.relational import prefilter, restrict, skew_join, with_column_once
-from tollbook.operators.terms import FeeModules, term_columns
+from tollbook.operators.relational import prefilter, skew_join, with_column_once
+from tollbook.operators.terms import FeeModules
 from tollbook.parallel import together
 from tollbook.scratch import materialize, new_folder
 from tollbook.sinks.log import BATCH, BatchLog, UpdateLog
 from tollbook.sources.tables import Tables
 from tollbook.streaming.job import SEED, MicroBatchJob
+from tollbook.streaming.matching import MatchingJob
 from tollbook.streaming.replay import replay
-from tollbook.streaming.state import new_events, sightings
+from tollbook.streaming.state import sightings
 
 
-class SelloutAlerts(MicroBatchJob):
-    """Appends to `alerts` the moment a limited edition from the topic is known to be sold out.
-
-    Collects that come before their publication count too, so they are kept until it arrives.
-    """
+class SelloutAlerts(MatchingJob):
+    """Appends to `alerts` the moment a limited edition from the topic is known to be sold out."""
 
     def __init__(self, spark: SparkSession, folder: str, fee_modules: FeeModules):
-        super().__init__(spark, folder)
-        edition = "profile_id string, pub_id string, collect_limit bigint"
+        super().__init__(spark, folder, fee_modules)
         self.alerts = BatchLog(
-            spark, f"{folder}/alerts", f"{edition}, closing_hash string, alert_seq bigint"
-        )
-        self._editions = UpdateLog(
             spark,
-            f"{folder}/editions",
-            f"root_key string, seq bigint, {edition}, sold bigint",
-            keys=["root_key"],
+            f"{folder}/alerts",
+            "profile_id string, pub_id string, collect_limit bigint, closing_hash string, "
+            "alert_seq bigint",
         )
-        self._early = BatchLog(spark, f"{folder}/early", "root_key string, seq bigint, hash string")
-        self._fee_modules = fee_modules
+        columns = "root_key string, sold bigint"
+        self._sold = UpdateLog(spark, f"{folder}/sold", columns, keys=["root_key"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        valid = valid_events(check_events(parse_messages(stream), self._fee_modules))
-        is_collect = F.col("event_type") == wire.COLLECT
-        return new_events(
-            valid.where(is_collect | (F.col("event_type") == wire.PUBLICATION))
-            .select("*", *term_columns())
-            .select(
-                "event_key",
-                "seq",
-                is_collect.alias("is_collect"),
-                F.when(is_collect, root_key()).otherwise(F.col("event_key")).alias("root_key"),
-                F.col("data.transactionHash").alias("hash"),
-                F.col("data.profileId").alias("profile_id"),
-                F.col("data.pubId").alias("pub_id"),
-                "collect_limit",
-            )
-        ).drop("event_key")
-
-    def process(self, rows: DataFrame, number: int) -> None:
+    def record(self, sales: DataFrame, number: int) -> None:
         root = ["root_key"]
-        collects = rows.where("is_collect").select(*self._early.schema.names)
-        announced = rows.where("NOT is_collect").withColumn("sold", F.lit(0))
-        known = self._editions.current(number, lambda stored: prefilter(stored, collects, root))
-        editions = materialize(known.unionByName(announced.select(*known.columns)))
-        woken = restrict(self._early.read(before=number), announced, root)
-        on_sale = editions.where("sold < collect_limit")
-        sales = materialize(restrict(collects.unionByName(woken), on_sale, root))
-        counted = editions.join(sales.groupBy(*root).count(), root, "left").fillna(0, "count")
-        updated = counted.withColumn("sold", F.col("sold") + F.col("count"))
-        together(
-            self.spark,
-            lambda: self.alerts.write(number, self._closing(on_sale, sales)),
-            lambda: self._editions.write(number, updated),
-            lambda: self._early.write(number, skew_join(collects, editions, root, "left_anti")),
+        copies = materialize(
+            sales.where(F.col("collect_limit") > 0).selectExpr(
+                *root, "collect_limit", "struct(seq, hash, released_seq) AS value", "1 AS count"
+            )
         )
-
-    @staticmethod
-    def _closing(on_sale: DataFrame, sales: DataFrame) -> DataFrame:
-        """The editions whose last copy is among `sales`, with that sale."""
-        found = values_at_ranks(
-            sales.selectExpr("root_key", "struct(seq, hash) AS value", "1 AS count"),
-            on_sale,
-            ["root_key"],
-            {"closing": F.col("collect_limit") - F.col("sold")},
-            slices=quantile_slices(sales.selectExpr("struct(seq) AS value"), F.col("value.seq")),
+        sold_before = self._sold.current(number, lambda stored: prefilter(stored, copies, root))
+        editions = (
+            copies.groupBy(*root, "collect_limit")
+            .agg(F.count("*").alias("added"))
+            .join(sold_before, root, "left")
+            .fillna(0, "sold")
         )
-        return found.where("closing IS NOT NULL").selectExpr(
-            "*", "closing.hash AS closing_hash", "greatest(seq, closing.seq) AS alert_seq"
+        # This rank lies among the micro-batch's sales only if one of them took the last copy.
+        last_copy = {"closing": F.col("collect_limit") - F.col("sold")}
+        slices = quantile_slices(copies, F.col("value.seq"))
+        sold_out = values_at_ranks(copies, editions, root, last_copy, slices).dropna()
+        alerts = sold_out.select(
+            *root_id_texts("profile_id", "pub_id"),
+            "collect_limit",
+            F.col("closing.hash").alias("closing_hash"),
+            F.col("closing.released_seq").alias("alert_seq"),
+        )
+        together(
+            self.spark,
+            lambda: self.alerts.write(number, alerts),
+            lambda: self._sold.write(number, editions.withColumn("sold", F.expr("sold + added"))),
         )
 
 

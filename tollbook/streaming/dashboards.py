@@ -18,9 +18,10 @@ from tollbook.streaming.replay import replay
 from tollbook.streaming.state import new_events
 
 
-def _least(rows: DataFrame, column: str) -> Column:
-    """A column's least value as a constant, with which a scan can skip older files."""
-    return F.lit(rows.agg(F.min(column)).first()[0]).cast("bigint")
+def _not_before(rows: DataFrame, column: str, margin: int = 0) -> Column:
+    """A filter for times from `margin` before the rows' earliest on, which skips older files."""
+    earliest = rows.agg(F.min(column)).first()[0]
+    return F.lit(False) if earliest is None else F.col(column) >= max(earliest - margin, -(2**63))
 
 
 class HourlyCollects(MicroBatchJob):
@@ -40,7 +41,7 @@ class HourlyCollects(MicroBatchJob):
 
     def process(self, rows: DataFrame, number: int) -> None:
         hour, visit = ["hour_start"], self._visits.schema.names
-        recent = F.col("hour_start") >= _least(rows, "hour_start")
+        recent = _not_before(rows, "hour_start")
         visits = with_buyer(rows).select(*visit).distinct()
         repeated = prefilter(self._visits.read(before=number).where(recent), visits, visit)
         first_visits = self._visits.write(number, visits.join(repeated, visit, "left_anti"))
@@ -102,7 +103,7 @@ class TrendingPublications(MicroBatchJob):
     def process(self, rows: DataFrame, number: int) -> None:
         per_slot = rows.groupBy("slot", *ROOT).agg(F.count("*").alias("collects"))
         added = self._counts.write(number, per_slot)
-        nearby = self._counts.read().where(F.col("slot") > _least(added, "slot") - self._length)
+        nearby = self._counts.read().where(_not_before(added, "slot", margin=self._length))
         totals = (
             restrict(self._per_window(nearby), self._per_window(added), ["window_start"])
             .groupBy("window_start", *ROOT)
