@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -123,10 +123,11 @@ def test_values_at_ranks_count_repeats_and_give_null_out_of_range(spark):
     )
 
 
-def test_tiles_match_each_pair_once(spark):
-    entries = frame(spark, [(n, n // 20) for n in range(23)], "set int, place int")
-    expected = [*combinations(range(20), 2), *combinations(range(20, 23), 2)]
-    assert_same_rows(meetings(entries, "place", tile_size=3).drop("place").collect(), expected)
+def test_tiles_match_each_host_with_each_guest_once(spark):
+    guests = frame(spark, [(n, n // 20) for n in range(23)], "set int, place int")
+    matched = meetings(guests.where("set >= 13"), guests, "place", tile_size=3)
+    expected = [*product(range(13, 20), range(20)), *product(range(20, 23), repeat=2)]
+    assert_same_rows(matched.drop("place").collect(), expected)
 
 
 def test_members_that_every_set_holds_bring_no_sets_together(spark):
@@ -136,6 +137,8 @@ def test_members_that_every_set_holds_bring_no_sets_together(spark):
     )
     assert Overlaps(memberships, 3).pairs().collect() == [(0, 1, 3)]
     assert similar_sets(memberships, 5, Fraction(3, 7)).collect() == [(0, 1, 3, 3 / 7)]
+    mostly_common = memberships.withColumn("member", F.least("member", F.lit(2_000_000)))
+    assert similar_sets(mostly_common, 5, Fraction(3, 5)).collect() == [(0, 1, 4, 4 / 6)]
 
 
 def test_similar_sets_match_a_comparison_of_all_pairs(spark):

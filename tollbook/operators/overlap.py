@@ -24,23 +24,35 @@ def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in ("set", *columns)})
 
 
-def meetings(entries: DataFrame, place: str, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Match the entries that share a `place`, the lesser `set` first, as `_a` and `_b` columns.
+def meetings(
+    hosts: DataFrame, guests: DataFrame, place: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Match each host with the guests at its `place`, as columns that end in `_a` and in `_b`.
 
-    A crowded place is cut into square tiles that are matched by separate tasks.
+    A crowded place is cut into tiles that are matched by separate tasks.
     """
-    carried = [name for name in entries.columns if name not in ("set", place)]
-    strips = F.ceil(F.count("*") / tile_size).alias("strips")
-    crowded = entries.groupBy(place).agg(strips).where(F.col("strips") > 1)
-    sized = skew_join(entries, crowded, [place], "left").fillna(1, "strips")
+    carried = [name for name in guests.columns if name not in ("set", place)]
+    strips = F.ceil(F.count("*") / tile_size)
+    crowded = (
+        hosts.groupBy(place)
+        .agg(strips.alias("rows"))
+        .join(guests.groupBy(place).agg(strips.alias("columns")), place)
+        .where(F.greatest("rows", "columns") > 1)
+    )
+
+    def side(entries: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        sized = skew_join(entries, crowded, [place], "left").fillna(1, [own, other])
+        tiled = sized.withColumn(own, F.pmod(F.xxhash64("set"), own))
+        tiled = tiled.withColumn(other, F.explode(F.expr(f"sequence(0L, {other} - 1)")))
+        return _as_side(tiled, name, *carried)
+
+    tile = ["rows", "columns"]
+    matched = side(hosts, "a", *tile).join(side(guests, "b", *reversed(tile)), [place, *tile])
+    return matched.drop(*tile)
 
-    def side(name: str, own: str, other: str) -> DataFrame:
-        tiled = sized.withColumn(own, F.pmod(F.xxhash64("set"), "strips"))
-        tiled = tiled.withColumn(other, F.explode(F.expr("sequence(0L, strips - 1)")))
-        return _as_side(tiled.drop("strips"), name, *carried)
 
-    matched = side("a", "row", "column").join(side("b", "column", "row"), [place, "row", "column"])
-    return matched.where(F.col("set_a") < F.col("set_b")).drop("row", "column")
+def _meetings_among(entries: DataFrame, place: str) -> DataFrame:
+    return meetings(entries, entries, place).where("set_a < set_b")
 
 
 def _with_frequency(memberships: DataFrame) -> DataFrame:
@@ -68,7 +80,7 @@ class Overlaps:
             .agg(F.collect_list("member").alias("tail"), F.min(rank).alias("start"))
         )
         heads = skew_join(self._entries, self._tails, ["set"]).where(rank < F.col("start"))
-        self._in_heads = meetings(heads.select("set", "member"), "member")
+        self._in_heads = _meetings_among(heads.select("set", "member"), "member")
 
     def _in_tails(self, pairs: DataFrame) -> DataFrame:
         """The members that the pairs share outside their heads."""
@@ -115,9 +127,10 @@ def group_equal_sets(memberships: DataFrame, min_size: int) -> DataFrame:
     return skew_join(prints, models, alike).drop("fingerprint")
 
 
-def _reaches(shared: Column, threshold: Fraction) -> Column:
-    union = F.col("size_a") + F.col("size_b") - shared
-    return shared * threshold.denominator >= union * threshold.numerator
+def _reaches(threshold: Fraction, shared: str, sizes: str = "size_a + size_b") -> Column:
+    """Whether sets with that many members in common, and together, are similar enough."""
+    union = F.expr(sizes) - F.expr(shared)
+    return F.expr(shared) * threshold.denominator >= union * threshold.numerator
 
 
 def similar_models(memberships: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -136,22 +149,25 @@ def similar_models(memberships: DataFrame, groups: DataFrame, threshold: Fractio
         slices=rarity + F.pmod(F.xxhash64("member"), F.lit(_SLICES_PER_RARITY)),
         descending=True,
     )
-    in_prefix = F.col("remaining") * threshold.denominator >= F.col("size") * threshold.numerator
-    prefixes = materialize(placed.where(in_prefix).select("set", "member", "size", "remaining"))
+    # The larger set of a pair must allow for a partner that is only what remains of it. The smaller
+    # one needs enough left for a partner of its own size, which gives it a shorter prefix.
+    larger = placed.where(_reaches(threshold, "remaining", "size + remaining"))
+    larger = materialize(larger.select("set", "member", "size", "remaining"))
+    smaller = larger.where(_reaches(threshold, "remaining", "2 * size"))
     candidates = (
-        meetings(prefixes, "member")
-        .where(_reaches(F.least("remaining_a", "remaining_b"), threshold))
+        meetings(smaller, larger, "member")
+        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(_reaches(threshold, "least(remaining_a, remaining_b)"))
         .select(*PAIR, "size_a", "size_b")
         .distinct()
     )
     members = entries.select("set", "member")
-    smaller, larger = (F.expr(f"if(size_a {test} size_b, set_a, set_b)") for test in ("<=", ">"))
-    probes = skew_join(candidates.withColumn("set", smaller), members, ["set"])
-    found = skew_join(probes.withColumn("set", larger), members, ["set", "member"], "left_semi")
+    probes = skew_join(candidates, _as_side(members, "a"), ["set_a"])
+    found = skew_join(probes, _as_side(members, "b"), ["set_b", "member"], "left_semi")
     return (
         found.groupBy(*PAIR, "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
-        .where(_reaches(F.col("shared"), threshold))
+        .where(_reaches(threshold, "shared"))
         .selectExpr(*PAIR, "shared", "shared / (size_a + size_b - shared) AS similarity")
     )
 
@@ -173,5 +189,5 @@ def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) ->
         "similarity",
     )
     repeated = groups.where(F.col("copies") > 1).select("set", "model", "size")
-    equal = meetings(repeated, "model").selectExpr(*PAIR, "size_a AS shared", "1D AS similarity")
-    return unequal.unionByName(equal)
+    equal = _meetings_among(repeated, "model")
+    return unequal.unionByName(equal.selectExpr(*PAIR, "size_a AS shared", "1D AS similarity"))
