@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tollbook.operators.relational import restrict, skew_join, union_all
 from tollbook.scratch import materialize, materialize_measured
 
+# Marks spread for this many passes before the graph is shrunk with what they show so far.
 _PATIENCE = 16
 # Dead ends are trimmed again and again while that leaves at most this share of the edges.
 _WORTH_TRIMMING = 0.85
