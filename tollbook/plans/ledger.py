@@ -6,21 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.operators.dedup import first_arrivals, settle_repeats
+from tollbook.operators.dedup import settle_repeats
 from tollbook.operators.envelopes import history_and_live
-from tollbook.operators.events import (
-    check_events,
-    rejected_events,
-    route_collects,
-    route_publications,
-    route_settings,
-    valid_events,
-    without_raw_text,
-)
+from tollbook.operators.events import check_events, rejected_events, without_raw_text
 from tollbook.operators.pricing import ledger_rows, price, unpriced_rejects
 from tollbook.operators.relational import first_per_key
-from tollbook.operators.sales import attach_terms, popular_roots
-from tollbook.operators.settings import Settings
+from tollbook.operators.routed import RoutedEvents
 from tollbook.operators.terms import FeeModules
 from tollbook.parallel import together
 from tollbook.plans.archive import archive_ledger
@@ -35,27 +26,6 @@ from tollbook.sources.topic import from_start
 DEFAULT_REWIND_START = 1_696_204_800_000
 
 
-class RoutedEvents:
-    """Checked events, parsed once and split into what pricing needs."""
-
-    def __init__(self, events: DataFrame):
-        self.events = materialize(events)
-        valid = valid_events(self.events)
-        self.collect_copies = route_collects(valid)
-        self.publications = first_arrivals(route_publications(valid))
-        self.setting_changes = first_arrivals(route_settings(valid))
-        self.settings, self.popular = together(
-            events.sparkSession,
-            lambda: Settings(self.setting_changes),
-            lambda: popular_roots(self.collect_copies),
-        )
-
-    def sales(self, how: str = "inner") -> DataFrame:
-        """The first arrival of each collect, joined with its root's terms."""
-        collects = first_arrivals(self.collect_copies)
-        return attach_terms(collects, self.publications, self.popular, how)
-
-
 def keyed_ledger(sales: DataFrame) -> DataFrame:
     """One row per key, from stored ledger rows with their `seq`.
 

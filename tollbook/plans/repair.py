@@ -8,10 +8,11 @@ from tollbook.functions.values import differs, names_where
 from tollbook.operators.dedup import admit
 from tollbook.operators.pricing import ledger_rows, price, unpriceable_reason
 from tollbook.operators.relational import first_per_key, skew_join, with_column_once
+from tollbook.operators.routed import RoutedEvents
 from tollbook.operators.sales import ROOT, attach_terms, has_sound_position
 from tollbook.operators.settings import Settings
 from tollbook.parallel import together
-from tollbook.plans.ledger import RoutedEvents, keyed_ledger
+from tollbook.plans.ledger import keyed_ledger
 from tollbook.schemas import LEDGER_COLUMNS, LEDGER_KEY, LEDGER_MONEY
 from tollbook.scratch import materialize, new_folder
 from tollbook.sinks.editions import publish

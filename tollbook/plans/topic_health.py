@@ -24,8 +24,8 @@ from tollbook.operators.ordered import (
 )
 from tollbook.operators.pricing import unpriceable_reason
 from tollbook.operators.relational import skew_join, union_all
+from tollbook.operators.routed import RoutedEvents
 from tollbook.operators.terms import term_columns
-from tollbook.plans.ledger import RoutedEvents
 from tollbook.schemas import ARRIVAL_COLUMNS
 from tollbook.scratch import materialize, materialize_measured
 from tollbook.sources.tables import Tables
