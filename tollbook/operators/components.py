@@ -6,7 +6,7 @@ may share a component; any other node is a component of its own.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,21 +47,26 @@ def _follow_leaders(steps: Sequence[DataFrame], edges: DataFrame) -> DataFrame:
     return labels
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """Label the nodes that chains of edges join, whatever their direction.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the first of
     itself and its neighbours, which removes a constant share of the nodes in each step.
+    Once at most `finish_at` edges are left, `finish` gives their (node, leader) rows in one go.
     """
     edges, remaining = materialize_measured(edges.select("src", "dst").where("src != dst"))
     steps: list[DataFrame] = []
-    while remaining:
+    while remaining > finish_at:
         # An order serves twice: a hub first takes an early place, and then draws in its neighbours.
         first = F.least(*(_lot(end, draw=len(steps) // 2) for end in ("src", "dst")))
         ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), first.alias("first"))
         leaders = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("leader")))
         steps.append(leaders)
         edges, remaining = materialize_measured(_between_leaders(_at_both_ends(edges, leaders)))
+    if remaining:
+        steps.append(materialize(finish(edges)))
     return _follow_leaders(steps, edges)
 
 
