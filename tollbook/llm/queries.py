@@ -5,11 +5,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.llm.chat import format_conversations
+from tollbook.llm.embedding_dedup import near_duplicate_vectors
+from tollbook.llm.html_extraction import extract_main_text, fit_block_labeller, self_labelled_pages
 from tollbook.llm.labelled import in_fold
 from tollbook.llm.language import fit_profiles, identify_languages
 from tollbook.llm.packing import pack_documents
+from tollbook.llm.piece_model import load_piece_model
 from tollbook.llm.quality_classifier import fit_quality_trees, score_quality
 from tollbook.llm.quality_rules import apply_quality_rules, fit_ngram_model
+from tollbook.llm.repeats import remove_repeats
+from tollbook.llm.sentence_pieces import encode_documents
+from tollbook.llm.weighted_minhash import near_duplicate_classes
 from tollbook.operators.relational import on_all_cores
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
@@ -35,6 +42,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_labeller(self_labelled_pages(pages)))
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render as ChatML every logged conversation that is not the beginning of a longer one."""
+    return format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with boosted trees that never saw the held-out labels."""
     docs = read_table(spark, data_dir, "documents")
@@ -57,6 +75,36 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.9 or more, and keep the first of each component."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of texts that a weighted similarity of 0.8 links it to."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 400-byte string that occurs twice, and sum up what is left of each document."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def sentencepiece(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    model = load_piece_model(tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), model)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+
+
 def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
     docs = read_table(spark, data_dir, "documents")
