@@ -19,12 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollbook.functions.values import bisect
 from tollbook.llm.arrays import run_offsets
 from tollbook.llm.segments import cut_segments
 from tollbook.llm.staging import staged
 from tollbook.llm.suffix_array import maximal_repeats
 from tollbook.llm.texts import Texts, bounded, fields_of, map_batches
-from tollbook.operators.relational import skew_join, with_column_once
+from tollbook.operators.relational import skew_join, union_all, with_column_once
 from tollbook.scratch import materialize, materialize_measured
 
 MIN_BYTES = 400
@@ -173,31 +174,72 @@ def _with_runs(rows: DataFrame, *keys: str) -> DataFrame:
     return marked.withColumn("run", F.count_if("apart").over(in_order))
 
 
+def _chained(found: DataFrame) -> DataFrame:
+    """Join the groups that continue each other at all their occurrences."""
+    firsts = found.groupBy("group").agg(F.min(F.struct("source", "start", "length")).alias("first"))
+    # They do so if they overlap, and their occurrences lie alike relative to the first one.
+    layout = F.bit_xor(F.xxhash64("source", F.col("start") - F.col("first.start")))
+    groups = skew_join(found, firsts, ["group"]).groupBy("group", "first").agg(layout.alias("layout"))
+    chains = _with_runs(groups.select("*", "first.*"), "layout", "source")
+    heads = chains.groupBy("layout", "source", "run").agg(
+        F.min(F.struct("start", "group"))["group"].alias("group"),
+        F.expr("max(start + length) - min(start) AS length"),
+    )
+    return skew_join(found.drop("length"), heads.select("group", "length"), ["group"])
+
+
+def _bytes_in_common(digits: str, limit: int) -> Column:
+    """How many leading bytes all of a group's values share. They are given as hex `digits`."""
+    least, greatest = F.min(F.expr(digits)), F.max(F.expr(digits))
+
+    def agree(count: Column) -> Column:
+        same = F.left(least, 2 * count) == F.left(greatest, 2 * count)
+        return same & (F.length(least) >= 2 * count)
+
+    return bisect(F.sequence(F.lit(1), F.lit(limit)), limit, agree)
+
+
+def _widened(docs: DataFrame, found: DataFrame, step: int) -> DataFrame:
+    """Extend each group both ways, past the ends of its segments, until its occurrences differ."""
+    texts, finished = docs.select(_source(), _content().alias("text")), []
+    while True:
+        before = f"reverse(hex(substr(text, greatest(start - {step}, 0) + 1, least(start, {step}))))"
+        after = f"hex(substr(text, start + length + 1, {step}))"
+        gains = texts.join(found, "source").groupBy("group").agg(
+            _bytes_in_common(before, step).alias("left"), _bytes_in_common(after, step).alias("right")
+        )
+        wider = skew_join(found, gains, ["group"]).selectExpr(
+            "group",
+            "source",
+            "start - left AS start",
+            "length + left + right AS length",
+            f"{step} IN (left, right) AS open",
+        )
+        wider, still_open = materialize_measured(wider, F.count_if("open"))
+        finished.append(wider.where("NOT open"))
+        if not still_open:
+            return union_all(finished)
+        found, step = wider.where("open").drop("open"), 2 * step
+
+
 @staged
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, max_crowd: int = _MAX_ANCHOR_SEGMENTS
 ) -> DataFrame:
-    """All occurrences of each repeat: `group_id`, `length`, `occurrences`, `doc_id` and `start`.
+    """Maximal repeats with all occurrences: `group_id`, `length`, `occurrences`, `doc_id`, `start`.
 
-    Lengths and starts are in UTF-8 bytes. Repeats are maximal within their segments, and groups that
-    continue each other at all their occurrences are joined. So a repeat that runs right through a
-    long and more frequent passage is given as its parts on either side, and that passage.
+    Lengths and starts are in UTF-8 bytes. Together the groups cover all that `remove_repeats`
+    removes. A maximal repeat is not listed if each of its segments occurs more often than it does.
     """
     found = materialize(_search(docs, min_bytes, max_crowd, _every_occurrence).distinct())
-    firsts = found.groupBy("group").agg(F.min(F.struct("source", "start", "length")).alias("first"))
-    # Groups continue each other only if their occurrences lie alike, relative to the first one.
-    layout = F.bit_xor(F.xxhash64("source", F.col("start") - F.col("first.start")))
-    groups = skew_join(found, firsts, ["group"]).groupBy("group", "first")
-    groups = groups.agg(layout.alias("layout"), F.count("*").alias("occurrences"))
-    chains = _with_runs(groups.select("*", "first.*"), "layout", "source")
-    joined = chains.groupBy("layout", "source", "run", "occurrences").agg(
-        F.min(F.struct("start", "group"))["group"].alias("group"),
-        F.expr("max(start + length) - min(start) AS length"),
-    )
-    heads = joined.select("group", "length", "occurrences")
-    return skew_join(found.drop("length"), heads, ["group"]).selectExpr(
-        "group AS group_id", "length", "occurrences", "source.doc_id", "start"
+    found = _widened(docs, materialize(_chained(found)), min_bytes)
+    # Groups from both sides of a more frequent passage have now grown into the same repeat.
+    groups = found.groupBy("group").agg(
+        F.xxhash64(F.min(F.struct("source", "start", "length"))).alias("group_id"),
+        F.count("*").alias("occurrences"),
     )
+    named = skew_join(found, groups, ["group"]).drop("group").distinct()
+    return named.select("group_id", "length", "occurrences", "source.doc_id", "start")
 
 
 @staged
