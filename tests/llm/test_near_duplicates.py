@@ -40,7 +40,7 @@ def plain_classes(texts: list[str | None]) -> list[int]:
     frequency = Counter(shingle for own in counts.values() for shingle in own)
 
     def weight(own: Counter) -> float:
-        rarity = (1 + math.log((1 + len(counts)) / (1 + frequency[shingle])) for shingle in own)
+        rarity = (1 - math.log(frequency[shingle], 1 + len(counts)) / 2 for shingle in own)
         return math.sumprod(own.values(), rarity)
 
     totals = {text: weight(own) for text, own in counts.items()}
@@ -81,6 +81,14 @@ def test_classes_are_those_of_all_pairs_also_where_links_form_chains(spark, chun
     assert sorted(found.collect()) == [(n, own, n == own) for n, own in enumerate(expected)]
 
 
+def test_a_huge_group_holds_together_but_a_common_passage_links_nothing(spark):
+    copies = [f"{prose(1, 100)} {prose(100 + n, 5)}" for n in range(100)]
+    # Unweighted, two of these have a similarity of 0.83.
+    quotes = [f"{prose(2, 100)} {prose(300 + n, 10)}" for n in range(200)]
+    found = sorted(near_duplicate_classes(documents(spark, copies + quotes)).collect())
+    assert [row.class_id for row in found] == [0] * 100 + [*range(100, 300)]
+
+
 def test_odd_texts_get_their_class_and_one_row_of_each_stays(spark):
     texts = [*ODD_TEXTS, "X", "12  345 ?!", LONG_TEXT, f"{LONG_TEXT} more", LONG_TEXT[:900_000]]
     docs, expected = awkward(spark, texts, "node", "class_id", "key", "row"), plain_classes(texts)

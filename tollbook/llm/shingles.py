@@ -93,14 +93,15 @@ def _shared_shingles(blocks: DataFrame, range_count: int, width: int) -> DataFra
 
 
 def tfidf_vectors(
-    texts: DataFrame, text_count: int, text_bytes: int, width: int, min_shared: float
+    texts: DataFrame, text_count: int, text_bytes: int, width: int, floor: float, min_shared: float
 ) -> DataFrame:
     """The vectors of the (`node`, `text`) rows that share `min_shared` of their weight or more.
 
     Those rows hold `text_count` distinct texts of `text_bytes` in all. A shingle is `width`
-    lower-case words, or all words of a shorter text. It weighs its count in the text times
-    1 + ln((1 + texts) / (1 + texts that have it)). A vector has the `shingles` that other texts
-    have too, their `weights`, the sum of those as `shared`, and the `total` of all its weights.
+    lower-case words, or all words of a shorter text. It weighs its count in the text times its
+    inverse document frequency, ln((1 + texts) / texts that have it), which is scaled to run from
+    `floor` to 1. A vector has the `shingles` that other texts have too, their `weights`, the sum of
+    those as `shared`, and the `total` of all its weights.
     """
     block_count = math.ceil((text_bytes + 256 * text_count + 1) / _BLOCK_BYTES)
     block_count = max(block_count, texts.sparkSession.sparkContext.defaultParallelism)
@@ -111,7 +112,7 @@ def tfidf_vectors(
         known = pd.Index(_unpacked(answers["shingles"], np.uint64)[0])
         # The last entry serves the shingles that no other text has, which are found at -1.
         frequencies = np.append(_unpacked(answers["frequencies"], np.float64)[0], 1)
-        rarity = 1 + np.log((1 + text_count) / (1 + frequencies))
+        rarity = 1 - (1 - floor) * np.log(frequencies) / np.log(1 + text_count)
         nodes, totals, shingles, weights = [], [], [np.zeros(0, np.uint64)], [np.zeros(0)]
         for node, own, counts in _term_counts(block, width):
             found = known.get_indexer(own)

@@ -27,6 +27,9 @@ from tollbook.scratch import materialize, materialize_measured
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
+# Near copies make their own shingles common. Were those to weigh next to nothing, a group would
+# fall apart the more surely the larger it is.
+IDF_FLOOR = 0.5
 # A pair of similarity 0.8 shares none of these bands once in 14,000 times.
 BANDS, BAND_ROWS = 24, 5
 
@@ -145,6 +148,7 @@ def _text_classes(
     docs: DataFrame,
     threshold: float = THRESHOLD,
     width: int = SHINGLE_WORDS,
+    idf_floor: float = IDF_FLOOR,
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
     chunk_shingles: int = _CHUNK_SHINGLES,
@@ -157,17 +161,17 @@ def _text_classes(
     nodes, (count, size) = materialize_measured(distinct, F.array(F.count("*"), F.sum("bytes")))
     # A text that shares less than the threshold with all others together is like none of them.
     least = threshold * _ROUNDING
-    vectors = materialize(tfidf_vectors(texts.drop("doc_id"), count, size or 0, width, least))
-    signed = materialize(_with_bands(vectors.hint("rebalance"), bands, band_rows))
+    vectors = tfidf_vectors(texts.drop("doc_id"), count, size or 0, width, idf_floor, least)
+    signed = materialize(_with_bands(materialize(vectors).hint("rebalance"), bands, band_rows))
     return with_class_ids(nodes.drop("bytes"), _links(signed, least, chunk_shingles))
 
 
 def near_duplicate_classes(docs: DataFrame, **settings) -> DataFrame:
-    """Per row of `docs`: `doc_id`, the least id of its class as `class_id`, and whether it is `kept`.
+    """Per row of `docs`: `doc_id`, its class's least id as `class_id`, and whether it is `kept`.
 
     A class is a set of texts that chains of links join. The `settings` are the `threshold` of a
-    link, the `width` of a shingle, and the numbers of `bands` and `band_rows`. Document frequencies
-    count a text once, however many copies it has, so copies do not change the result.
+    link, the `width` of a shingle, the `idf_floor` (0 for plain IDF), `bands` and `band_rows`.
+    Document frequencies count a text once, so its exact copies do not change the result.
 
     Equal texts always share a class, and null is equal to the empty text. A text of fewer than
     `width` words is one shingle. Repeated rows each get the same result. A row without an id is
