@@ -192,6 +192,13 @@ def test_communities_recover_planted_groups_although_everyone_pays_one_star(spar
     assert all(row.community_size == [*community.values()].count(row.community) for row in found)
 
 
+def test_communities_converge_on_a_long_ring(spark):
+    ring = [(wallet, (wallet + 1) % 3_000, 0) for wallet in range(3_000)]
+    found = network.find_communities(frame(spark, as_ledger(ring), LEDGER)).collect()
+    by_chance = sum(row.community_size for row in found) / 3_000**2
+    assert sum(row.inside_payments for row in found) / 6_000 - by_chance > 0.955
+
+
 @runs("wallet_communities", on=["sample_data"])
 def test_communities_of_the_sample_have_high_modularity(result):
     volumes = Counter()

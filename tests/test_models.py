@@ -56,6 +56,20 @@ def test_recommendations_are_new_to_the_buyer_and_beat_popularity(result, sales)
     assert len(known) < 500 or hits > 1.2 * popular_hits
 
 
+def test_a_list_is_the_head_of_the_ranking_of_all_creators(spark):
+    rows = [
+        sale(f"0x{buyer}:{step}", collector=address(buyer), root_pro_id=buyer * step % 37)
+        for buyer in range(1, 30)
+        for step in range(buyer % 7 + 1)
+    ]
+    rows += [sale(f"0x{creator}", collector=address(99), root_pro_id=creator) for creator in range(5, 1_100)]
+    ledger = frame(spark, rows, LEDGER).withColumn("block_time", F.lit(0))
+    everything = recommend.recommend_creators(ledger, places=1_100).collect()
+    assert len(everything) == 30 * 1_100 - len({(row["collector"], row["root_pro_id"]) for row in rows})
+    short = recommend.recommend_creators(ledger, places=3).collect()
+    assert_same_rows(short, [row for row in everything if row.place <= 3])
+
+
 @runs("collector_segments", on=["large_data", "sample_data"])
 def test_segments_are_tight(result):
     found = as_pandas(result)
@@ -134,6 +148,18 @@ def test_the_forecast_beats_the_recent_mean(result, sales):
     assert found.actual.sum() < 5_000 or error < naive_error
 
 
+@pytest.mark.parametrize("history_days", [5, 200])
+def test_the_first_training_day_affects_the_forecast(spark, history_days):
+    def forecasts(first_day_sales: int) -> list[float]:
+        ages = [*range(1, history_days), *[history_days] * first_day_sales]
+        end = epoch_seconds(forecast.FORECAST_START)
+        rows = [sale(f"0x{number}", block_time=end - age * DAY) for number, age in enumerate(ages)]
+        found = forecast.forecast_sales(frame(spark, rows, LEDGER))
+        return [row.forecast for row in found.orderBy("day").collect()]
+
+    assert forecasts(1) == pytest.approx([1] * 28) != forecasts(9)
+
+
 @pytest.mark.parametrize(
     "model, cutoff, hindsight",
     [
@@ -200,3 +226,16 @@ def test_planted_bots_score_above_every_ordinary_buyer(spark):
     scores = fraud.score_bots(frame(spark, [], COLLECTS), ledger).collect()
     assert {row.wallet for row in scores if row.score > 0.5} == set(map(address, range(10, 19)))
     assert [row.score for row in scores if row.score <= 0.5] == [0] * 10
+
+
+def test_a_ring_scores_by_how_closed_it_is_and_not_by_its_size(spark):
+    def pays(buyer: int, author: int) -> list[dict]:
+        parties = {"collector": address(buyer), "origin_addr": address(author)}
+        return [sale(f"0x{buyer}:{week}", block_time=week * WEEK, **parties) for week in range(9)]
+
+    sizes = {100: 20, 200: 21, 300: 20}
+    links = [(at + n, at + (n + 1) % size) for at, size in sizes.items() for n in range(size)]
+    links += [(400 + n, 300 + n % 20) for n in range(60)]
+    ledger = frame(spark, [row for link in links for row in pays(*link)], LEDGER)
+    scores = dict(row[:2] for row in fraud.score_bots(frame(spark, [], COLLECTS), ledger).collect())
+    assert scores[address(100)] == scores[address(200)] > 0.5 > 0.1 > scores[address(300)]

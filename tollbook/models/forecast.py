@@ -13,6 +13,8 @@ from tollbook.sources.tables import Tables
 FORECAST_START = date(2023, 9, 3)
 # Growth is carried forward at this share of the fitted rate, since it seldom lasts.
 _TREND_DAMPING = 0.5
+# Weekday effects and growth per four weeks are pulled to zero as if by this many recent days.
+_RIDGE = 1.0
 
 
 def _market_pattern(history: DataFrame) -> Column:
@@ -21,24 +23,23 @@ def _market_pattern(history: DataFrame) -> Column:
         F.avg("sales").alias("weight"), F.avg(F.log1p("sales")).alias("level")
     )
     excess = F.try_divide(F.sum(F.expr("weight * (log1p(sales) - level)")), F.sum("weight"))
-    # One row per day of the history.
-    days = history.join(levels, "currency").groupBy("offset").agg(excess).dropna().collect()
-    if len(days) < 14:
-        return F.lit(1.0)
-    offsets, excesses = np.array(sorted(days)).T
-    weekdays = np.eye(7)[offsets.astype(int) % 7]
-    *effects, trend = np.linalg.lstsq(np.column_stack([weekdays, offsets]), excesses)[0].tolist()
+    per_day = history.join(levels, "currency").groupBy("offset", "recency").agg(excess).dropna()
+    offsets, recency, excesses = np.array(sorted(per_day.collect())).reshape(-1, 3).T
+    terms = np.column_stack([np.ones(len(offsets)), np.eye(7)[offsets.astype(int) % 7], offsets])
+    penalty = _RIDGE * np.diag([1e-6, *[1] * 7, 28**2])
+    weighted = terms.T * recency
+    _, *effects, trend = np.linalg.solve(weighted @ terms + penalty, weighted @ excesses).tolist()
     offset = F.col("offset")
     return F.exp(F.lit(effects)[F.pmod(offset, F.lit(7))] + _TREND_DAMPING * trend * offset)
 
 
 def forecast_sales(
-    ledger: DataFrame, start: date = FORECAST_START, days: int = 28, history_days: int = 84
+    ledger: DataFrame, start: date = FORECAST_START, days: int = 28, half_life: float = 42
 ) -> DataFrame:
     """Each currency's `forecast` for the `days` from `start`, beside the `actual` number of sales.
 
-    A currency's level is the median of its recent days with the market's pattern taken out, so that
-    a few viral days do not lift it.
+    All earlier days count, with a weight that halves every `half_life` days. A currency's level is
+    their weighted median with the market's pattern taken out, so a few viral days do not lift it.
     """
     offset, first_day = F.col("offset"), F.to_date(F.lit(start.isoformat()))
     daily, earliest = materialize_measured(
@@ -47,7 +48,7 @@ def forecast_sales(
         ),
         F.min("offset"),
     )
-    offsets = F.sequence(F.lit(max(earliest or 0, -history_days)), F.lit(days - 1))
+    offsets = F.sequence(F.lit(earliest or 0), F.lit(days - 1))
     calendar = materialize(
         daily.where(offset < 0)
         .select("currency")
@@ -56,9 +57,10 @@ def forecast_sales(
         .join(daily, ["currency", "offset"], "left")
         .fillna(0, "sales")
     )
-    history = calendar.where(offset < 0)
+    history = calendar.where(offset < 0).withColumn("recency", F.pow(2, offset / half_life))
     pattern = _market_pattern(history)
-    levels = history.groupBy("currency").agg(F.median(F.col("sales") / pattern).alias("level"))
+    level = F.percentile(F.col("sales") / pattern, 0.5, F.ceil(1e6 * F.col("recency")))
+    levels = history.groupBy("currency").agg(level.alias("level"))
     return (
         calendar.where(offset >= 0)
         .join(levels, "currency")

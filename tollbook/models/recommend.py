@@ -1,12 +1,15 @@
-"""Recommend creators to buyers with an item-based nearest-neighbour model.
+"""Recommend creators to buyers by what the other fans of their favourite creator buy.
 
-Two creators are close if buyers often go from one to the other. A creator's score for a buyer is
-its mean closeness to the creators that the buyer knows, plus a little for its popularity.
+A buyer's *favourite* is the creator that says most about them: one they buy often, and that neither
+everyone nor hardly anyone buys. Each other creator of the buyer is a vote that it and the favourite
+are close. A creator's score for a buyer is its closeness to their favourite, plus a little for its
+popularity. So every purchase counts, and the model grows no faster than the purchases do.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.dates import epoch_seconds
@@ -20,103 +23,78 @@ from tollbook.sources.tables import Tables
 TRAINING_END = date(2023, 9, 1)
 
 # Chosen on the hit rate in July and August 2023, each with a model of the time before.
-_CONTEXT = 3
-_NEIGHBOURS = 30
 _SHRINKAGE = 10
 _POPULARITY_WEIGHT = 0.1
 
-# A buyer with more creators than this is dealt into several lanes, which run in separate tasks.
-_LANE_SIZE = 1_000
 
+def _favourites(histories: DataFrame, creators: DataFrame) -> DataFrame:
+    """Each buyer's `favourite`, and the `breadth` of creators that they know."""
+    rarity = F.log(histories.select("buyer").distinct().count() / F.col("buyers"))
+    telling = F.col("count") * rarity * F.col("buyers") / (F.col("buyers") + _SHRINKAGE)
+    favourite = F.max(F.struct(telling, "candidate"))["candidate"].alias("favourite")
+    per_buyer = skew_join(histories, creators, ["candidate"]).groupBy("buyer")
+    return per_buyer.agg(favourite, F.count("*").alias("breadth"))
 
-def _histories(ledger: DataFrame, end: date) -> DataFrame:
-    """Each buyer's creators, with the time of the last purchase and the buyer's `breadth`."""
-    bought = (
-        with_buyer(ledger.where(F.col("block_time") < epoch_seconds(end)))
-        .groupBy("buyer", F.col("root_pro_id").alias("creator"))
-        .agg(F.max("block_time").alias("time"))
-    )
-    breadths = bought.groupBy("buyer").agg(F.count("time").alias("breadth"))
-    lanes = F.ceil(F.col("breadth") / _LANE_SIZE)
-    return skew_join(bought, breadths, ["buyer"]).withColumn("lanes", lanes)
-
-
-def _neighbours(histories: DataFrame) -> DataFrame:
-    """Each creator's closest others, as `candidate` with their `closeness`."""
-    lane = F.pmod(F.xxhash64("creator"), "lanes")
-    in_order = Window.partitionBy("buyer", lane).orderBy("time", "creator")
-    following = F.collect_list("creator").over(in_order.rowsBetween(1, _CONTEXT))
-    steps = (
-        histories.withColumn("next", following)
-        .select("creator", F.explode("next").alias("other"))
-        .selectExpr("stack(2, creator, other, other, creator) AS (creator, candidate)")
-        .groupBy("creator", "candidate")
+
+def _closeness(histories: DataFrame, favourites: DataFrame) -> DataFrame:
+    """For each `favourite` and `candidate`, the candidate's share of the favourite's votes."""
+    votes = (
+        skew_join(histories, favourites, ["buyer"])
+        .where("candidate != favourite")
+        .selectExpr("stack(2, favourite, candidate, candidate, favourite) AS (favourite, candidate)")
+        .groupBy("favourite", "candidate")
         .count()
     )
-    totals = steps.groupBy("creator").agg(F.sum("count").alias("total"))
-    closest = top_per_key(steps, ["creator"], [F.desc("count"), "candidate"], _NEIGHBOURS)
-    closeness = F.col("count") / (F.col("total") + _SHRINKAGE)
-    return closest.join(totals, "creator").select(
-        "creator", "candidate", closeness.alias("closeness")
-    )
+    totals = votes.groupBy("favourite").agg(F.sum("count").alias("total"))
+    share = F.col("count") / (F.col("total") + _SHRINKAGE)
+    return skew_join(votes, totals, ["favourite"]).withColumn("closeness", share)
 
 
-def _chart(histories: DataFrame) -> DataFrame:
-    """Each creator as a `candidate`, with its number of `buyers` and its `rank` by that."""
-    # The fraction breaks ties, which lets the many creators with one buyer be ranked in parallel.
-    standing = F.count("*") + F.pmod(F.xxhash64("creator"), F.lit(2**20)) / 2**20
-    creators = materialize(
-        histories.groupBy("creator").agg(F.count("*").alias("buyers"), standing.alias("standing"))
-    )
-    ranked = with_running(
-        creators,
-        "rank",
-        F.sum,
-        F.lit(1),
-        keys=[],
-        order=["standing", "creator"],
-        slices=quantile_slices(creators, F.col("standing")),
-        descending=True,
-    )
-    return ranked.selectExpr("creator AS candidate", "buyers", "rank")
+def _ranked(candidates: DataFrame, keys: Sequence[str], score: Column) -> DataFrame:
+    """The candidates of each key with their `score`, and their `rank` by it."""
+    # The tiny factor breaks ties, which lets the many equal scores be ranked in parallel.
+    jitter = 1 + F.pmod(F.xxhash64("candidate"), F.lit(2**20)) / 2**45
+    scored = materialize(candidates.select(*keys, "candidate", (score * jitter).alias("score")))
+    order = {"order": ["score", "candidate"], "slices": quantile_slices(scored, F.col("score"))}
+    return with_running(scored, "rank", F.sum, F.lit(1), keys=keys, descending=True, **order)
 
 
 def recommend_creators(ledger: DataFrame, end: date = TRAINING_END, places: int = 10) -> DataFrame:
-    """For each buyer before `end`, the best-scoring creators that are new to them.
+    """For each buyer before `end`, the best-scoring of all creators that are new to them.
 
-    A creator that neighbours none of the buyer's scores on popularity alone. So the neighbours and
-    the top of the chart are sure to hold the best, and no buyer is scored against all creators.
+    Those lie among the first `breadth + places` of the favourite's neighbours or of the most popular
+    creators, so the lists are exact although no buyer is scored against all creators.
     """
-    histories, purchases = materialize_measured(_histories(ledger, end))
+    training = with_buyer(ledger.where(F.col("block_time") < epoch_seconds(end)))
+    histories, pairs = materialize_measured(
+        training.groupBy("buyer", F.col("root_pro_id").alias("candidate")).count()
+    )
+    creators = materialize(histories.groupBy("candidate").agg(F.count("*").alias("buyers")))
+    favourites = materialize(_favourites(histories, creators))
+    popularity = _POPULARITY_WEIGHT * F.col("buyers") / max(pairs, 1)
+    close = skew_join(_closeness(histories, favourites), creators, ["candidate"])
     neighbours, chart = together(
         ledger.sparkSession,
-        lambda: materialize(_neighbours(histories)),
-        lambda: materialize(_chart(histories)),
-    )
-    chart_places = (
-        histories.select("buyer", "breadth", "lanes")
-        .distinct()
-        .withColumn("lane", F.expr("explode(sequence(1, lanes))"))
-        .selectExpr("buyer", f"explode(sequence(lane, breadth + {places}, lanes)) AS rank")
+        lambda: _ranked(close, ["favourite"], F.col("closeness") + popularity),
+        lambda: _ranked(creators, [], popularity),
     )
+    # Ranks are listed a thousand at a time, so that no row grows with its buyer's breadth.
+    depth = F.col("breadth") + places
+    blocks = favourites.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(1_000))))
+    ranks = F.explode(F.sequence("first", F.least(F.col("first") + 999, depth)))
+    wanted = blocks.repartition("buyer", "first").select("buyer", "favourite", ranks.alias("rank"))
     evidence = [
-        skew_join(histories, neighbours, ["creator"]).selectExpr(
-            "buyer", "candidate", "closeness / breadth AS affinity"
-        ),
-        skew_join(chart_places, chart, ["rank"]).selectExpr("buyer", "candidate", "0D AS affinity"),
-        histories.selectExpr("buyer", "creator AS candidate", "true AS known"),
+        skew_join(wanted, neighbours, ["favourite", "rank"]),
+        skew_join(wanted, chart, ["rank"]),
+        histories.withColumnRenamed("count", "known"),
     ]
     candidates = (
         union_all(evidence)
         .groupBy("buyer", "candidate")
-        .agg(F.sum("affinity").alias("affinity"), F.count("known").alias("known"))
+        .agg(F.max("score").alias("score"), F.count("known").alias("known"))
         .where(F.col("known") == 0)
     )
-    popularity = _POPULARITY_WEIGHT * F.col("buyers") / max(purchases, 1)
-    # Single precision hides the order of addition, so that reruns break ties alike.
-    score = (F.col("affinity") + popularity).cast("float").cast("double")
-    scored = skew_join(candidates, chart, ["candidate"]).withColumn("score", score)
-    return top_per_key(scored, ["buyer"], [F.desc("score"), "candidate"], places).selectExpr(
+    return top_per_key(candidates, ["buyer"], [F.desc("score"), "candidate"], places).selectExpr(
         "buyer AS collector", "place", "candidate AS root_pro_id", "score"
     )
 

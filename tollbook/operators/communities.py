@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tollbook.operators.relational import skew_join
 from tollbook.scratch import materialize, materialize_measured
 
+# A smaller rise in modularity is rounding.
+_LEAST_GAIN = 1e-9
+
 
 def _sweep(links: DataFrame, nodes: DataFrame, total: float, upward: bool) -> DataFrame:
     """Move nodes to the neighbouring community that raises modularity most.
@@ -26,8 +29,10 @@ def _sweep(links: DataFrame, nodes: DataFrame, total: float, upward: bool) -> Da
         .agg(F.sum("weight").alias("tie"), F.max("is_home").alias("is_home"))
     )
     gain = F.col("tie") - F.expr("degree * (volume - if(is_home, degree, 0))") / total
-    place = F.struct("volume", "community")
-    best = F.max_by(place, F.struct(gain, "is_home", "community"))
+    # Ties go by lot. By name, all nodes of a chain would move the same way and none would meet.
+    lot = F.xxhash64("community")
+    place = F.struct("volume", lot, "community")
+    best = F.max_by(place, F.struct(gain, "is_home", lot, "community"))
     home = F.max_by(place, "is_home")
     chosen = (F.greatest if upward else F.least)(best, home)
     return (
@@ -55,11 +60,11 @@ def _merged_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def louvain(edges: DataFrame, levels: int = 4) -> DataFrame:
+def louvain(edges: DataFrame) -> DataFrame:
     """A `community` label for each `node` of the undirected (`src`, `dst`, `weight`) edges.
 
-    Each level treats the communities of the one before as nodes. At the end, single nodes may once
-    more leave the community that they were merged into.
+    Each level treats the communities of the one before as nodes, until modularity stops rising. At
+    the end, single nodes may once more leave the community that they were merged into.
     """
     links = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "double(weight)")
     degrees, total = materialize_measured(
@@ -68,17 +73,24 @@ def louvain(edges: DataFrame, levels: int = 4) -> DataFrame:
     members = degrees.selectExpr("src AS node", "degree", "src AS community")
     if not total:
         return members.drop("degree")
-    graphs = []
-    for _ in range(levels):
-        graphs.append(materialize(skew_join(links, degrees, ["src"])))
+    share = F.col("weight") / total * (F.expr("double(src = dst)") - F.col("degree") / total)
+
+    def with_modularity(links: DataFrame, degrees: DataFrame) -> tuple[DataFrame, float]:
+        return materialize_measured(skew_join(links, degrees, ["src"]), F.sum(share))
+
+    finest, modularity = with_modularity(links, degrees)
+    graph = finest
+    while True:
         alone = degrees.selectExpr("src AS node", "degree", "src AS community")
-        nodes, moves = _improve(graphs[-1], alone, total)
+        nodes, moves = _improve(graph, alone, total)
         if not moves:
             break
+        before, degrees = modularity, nodes.groupBy("community").sum("degree").toDF("src", "degree")
+        graph, modularity = with_modularity(_merged_links(graph, nodes), degrees)
+        if modularity < before + _LEAST_GAIN:
+            break
         merged = nodes.selectExpr("node AS part", "community")
         members = skew_join(members.withColumnRenamed("community", "part"), merged, ["part"])
         members = members.drop("part")
-        links = _merged_links(graphs[-1], nodes)
-        degrees = nodes.groupBy("community").sum("degree").toDF("src", "degree")
-    refined, _ = _improve(graphs[0], materialize(members), total)
+    refined, _ = _improve(finest, materialize(members), total)
     return refined.select("node", "community")

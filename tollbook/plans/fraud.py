@@ -23,8 +23,6 @@ LOOKALIKE_SIMILARITY = Fraction(3, 5)
 
 # Buying this often within one slot of this many seconds is faster than a person browses.
 _BURST_PURCHASES, _BURST_SECONDS = 5, 60
-# A ring of payments with more wallets than this is a market, not a closed circle.
-_CIRCLE_WALLETS = 20
 # How likely a wallet is automated if it shows one sign in full and no other.
 _SIGN_WEIGHTS = {
     "burst_share": 0.9,
@@ -174,9 +172,16 @@ def _counterparties(ledger: DataFrame) -> DataFrame:
 
 
 def _circling(ledger: DataFrame) -> DataFrame:
-    circles = find_rings(ledger).where(F.col("ring_size") <= _CIRCLE_WALLETS)
-    return circles.selectExpr(
-        "wallet AS buyer", "inside_payments / (inside_payments + outside_payments) AS circle_share"
+    """The share of each buyer's payments that stay in its ring, weighted by how closed the ring is.
+
+    A market is a ring too, but most payments that its members make or get cross its border.
+    """
+    received = payments(ledger).groupBy(F.col("payee").alias("wallet")).count()
+    members = materialize(find_rings(ledger).join(received, "wallet"))
+    closedness = F.expr("sum(inside_payments) / sum(count + outside_payments) AS closedness")
+    return skew_join(members, members.groupBy("ring").agg(closedness), ["ring"]).selectExpr(
+        "wallet AS buyer",
+        "pow(closedness, 2) * inside_payments / (inside_payments + outside_payments) AS circle_share",
     )
 
 
@@ -199,7 +204,7 @@ def score_bots(collects: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each buyer's `score` from 0 to 1, with the five signs behind it.
 
     The signs are the shares of its purchases that came in bursts, went to itself, were paid back or
-    stayed in a small circle, and its likeness to another wallet. They combine like independent
+    stayed in a closed ring, and its likeness to another wallet. They combine like independent
     chances, so one strong sign is enough. Few purchases earn the benefit of the doubt.
     """
     columns = ("collector", *ROOT, "block_time")
