@@ -1,6 +1,7 @@
 """Parsing, validation, decoding and deduplication of events."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
@@ -20,6 +21,8 @@ from tests.builders import (
 from tests.checks import connect, table
 from tollbook import wire
 from tollbook.definitions import definition
+from tollbook.functions.dates import MICROS
+from tollbook.operators import dedup
 from tollbook.operators.dedup import admit, first_arrivals
 from tollbook.operators.envelopes import history_and_live, parse_messages
 from tollbook.operators.events import check_events, route_publications, valid_collects, valid_events
@@ -136,6 +139,38 @@ def test_a_key_with_many_copies_takes_more_passes_to_the_same_result(checked, co
     assert sorted(row.seq for row in admitted.collect()) == [1, 4, 7, 8, 9]
 
 
+def test_a_key_resent_hourly_for_a_year_takes_few_passes(spark, monkeypatch):
+    arrivals = [("key", seq, seq * 3_601 * MICROS) for seq in range(24 * 365)]
+    expected, expires = [], 0
+    for _, seq, time in arrivals:
+        if time >= expires:
+            expected, expires = [*expected, seq], time + dedup.KEY_LIFETIME * MICROS
+    passes = Mock(wraps=dedup.materialize_measured)
+    monkeypatch.setattr(dedup, "materialize_measured", passes)
+    admitted = admit(frame(spark, arrivals, "event_key string, seq bigint, arrived_us bigint"))
+    assert sorted(row.seq for row in admitted.collect()) == expected
+    assert passes.call_count <= 8
+
+
+def test_a_payload_must_be_exactly_one_json_value(checked):
+    sound = collect("0x1", extra=1.5)
+    # Deliberately corrupted.
+    tails = ['],"x":[1', "]}", f",{sound}", ',{"type":"x"}]}', f'],"messages":[{sound}', ",[", " 1"]
+    broken = [sound + tail for tail in tails]
+    broken += [sound.replace("1.5", bad) for bad in ("01.5", "1.", "1.5, 2: 3", "1.5 6")]
+    statuses = [row.status for row in checked(f" {sound}\n", *broken).orderBy("seq").collect()]
+    assert statuses == ["valid"] + ["bad_envelope"] * len(broken)
+
+
+def test_bare_numbers_keep_their_spelling(spark):
+    numbers = ["1e400", "1.10", "-0", "0.12345678901234567890123", "-2E+3", "7"]
+    objects = [f'{{"transactionHash":"\\":1.0","logIndex":{n},"list":[{n}]}}' for n in numbers]
+    messages = topic(*(f'{{"type":"x","data":{data}}}' for data in objects))
+    opened = open_envelopes(frame(spark, messages, MESSAGES)).orderBy("seq").collect()
+    assert [row.data for row in opened] == objects
+    assert [row.event_key for row in opened] == [f'x\x01":1.0\x01{n}' for n in numbers]
+
+
 def test_an_envelope_time_beyond_64_bits_of_milliseconds_is_null(spark):
     messages = topic(*(event("x", {}, timestamp=time) for time in ("-5", 2**62, None)))
     opened = open_envelopes(frame(spark, messages, MESSAGES)).orderBy("seq").collect()

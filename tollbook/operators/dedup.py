@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.dates import MICROS, WEEK
+from tollbook.functions.dates import HOUR, MICROS, WEEK, floor_div
 from tollbook.operators.envelopes import arrival_order
+from tollbook.operators.ordered import with_running
 from tollbook.operators.relational import (
     broadcast_if_few,
     first_per_key,
@@ -27,10 +28,10 @@ def first_arrivals(events: DataFrame, **extras: Column) -> DataFrame:
     return first_per_key(events, ["event_key"], arrival_order(), **extras)
 
 
-def join_copies(copies: DataFrame, per_event: DataFrame) -> DataFrame:
+def join_copies(copies: DataFrame, per_event: DataFrame, *more_keys: str) -> DataFrame:
     """Join stored copies of live events with rows about their event, however many copies it has."""
-    hot = hot_keys(copies, ["event_key"])
-    return salted_join(copies, per_event, ["event_key"], hot=hot, identity=["seq"])
+    keys = ["event_key", *more_keys]
+    return salted_join(copies, per_event, keys, hot=hot_keys(copies, keys), identity=["seq"])
 
 
 def settle_repeats(
@@ -76,27 +77,59 @@ def _admit_earliest(events: DataFrame, lifetime: int, copies: int) -> DataFrame:
     )
 
 
+def _successors(arrivals: DataFrame, lifetime: int) -> DataFrame:
+    """For each arrival's `seq`, the `next` copy of its key that would pass if it did."""
+    offers = arrivals.selectExpr("event_key", "arrived_us AS time", "seq AS offer")
+    expiries = arrivals.select("event_key", key_expiry(lifetime).alias("time"), "seq")
+    found = with_running(
+        union_all([offers, expiries]),
+        "next",
+        F.min,
+        "offer",
+        keys=["event_key"],
+        order=["time", "offer"],
+        slices=floor_div(F.col("time"), HOUR * MICROS),
+        descending=True,
+    )
+    return found.select("seq", "next").dropna()
+
+
+def _follow_expiries(copies: DataFrame, lifetime: int) -> DataFrame:
+    """The `seq` of each key's first copy, of the first after that one has expired, and so on.
+
+    Every pass doubles how many lifetimes a step spans, so a year takes six of them.
+    """
+    first = F.min("seq").alias("seq")
+    arrivals = materialize(copies.groupBy("event_key", "arrived_us").agg(first))
+    steps = materialize(_successors(arrivals, lifetime))
+    reached = [arrivals.groupBy("event_key").agg(first).select("seq")]
+    while True:
+        further = union_all(reached).join(steps, "seq").selectExpr("next AS seq")
+        further, count = materialize_measured(further)
+        if not count:
+            return union_all(reached)
+        reached.append(further)
+        halves = steps.withColumnRenamed("next", "via"), steps.withColumnRenamed("seq", "via")
+        steps = materialize(skew_join(*halves, ["via"]).drop("via"))
+
+
 def admit(
     events: DataFrame, lifetime: int = KEY_LIFETIME, copies_per_pass: int = _COPIES_PER_PASS
 ) -> DataFrame:
     """The events that are new, or come at least `lifetime` seconds after the last admitted copy.
 
-    Suppressed copies do not extend the period, so each admission depends on the one before it. A
-    pass works through each key's earliest copies, which for nearly every key is all of them. A key
-    with more goes on to another pass, with only the copies beyond its expiry. So no task ever gets
-    all the copies of a hot key, and none is left out.
+    Suppressed copies do not extend the period, so each admission depends on the one before it. One
+    pass works through each key's earliest copies, which for nearly every key is all of them. The
+    later copies of the other keys are linked to their successors, and that chain is followed by
+    doubling. So no task ever gets all the copies of a hot key, and none is left out.
     """
     has_more = F.col("place") == copies_per_pass
-    admitted, candidates = [], events
-    while True:
-        decided = _admit_earliest(candidates, lifetime, copies_per_pass)
-        decided, unfinished = materialize_measured(decided, F.count_if(has_more))
-        admitted.append(decided.where("admitted.seq = seq").select(*events.columns))
-        if not unfinished:
-            return union_all(admitted)
-        expiries = decided.where(has_more).select("event_key", "admitted.expires_us")
-        dated = skew_join(events, broadcast_if_few(expiries, unfinished), ["event_key"])
-        candidates = dated.where("arrived_us >= expires_us").select(*events.columns)
-        if len(admitted) == 1:
-            # Later passes search only what the first one left.
-            events = candidates = materialize(candidates)
+    decided = _admit_earliest(events, lifetime, copies_per_pass)
+    decided, unfinished = materialize_measured(decided, F.count_if(has_more))
+    admitted = decided.where("admitted.seq = seq").select(*events.columns)
+    if not unfinished:
+        return admitted
+    expiries = decided.where(has_more).select("event_key", "admitted.expires_us")
+    dated = skew_join(events, broadcast_if_few(expiries, unfinished), ["event_key"])
+    later = materialize(dated.where("arrived_us >= expires_us").select(*events.columns))
+    return admitted.unionByName(later.join(_follow_expiries(later, lifetime), "seq", "left_semi"))

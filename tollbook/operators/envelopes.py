@@ -9,6 +9,7 @@ An *envelope* has these columns:
 - `data`: a struct of texts, since numbers arrive both quoted and bare
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,16 @@ TOPIC = "topic_messages"
 
 _DATA = f"struct<{', '.join(f'{name}: string' for name in wire.DATA_FIELDS)}>"
 _MESSAGE = f"struct<type: string, timestamp: string, data: {_DATA}>"
-_FRAME = f"messages array<{_MESSAGE}>, read_to_end boolean, broken string"
+# No producer can know this word, so no payload can imitate the text that is put around it.
+_SEAL = f"s{secrets.token_hex(12)}"
+_FRAME = f"{_SEAL} array<{_MESSAGE}>, broken string"
+# The parser respells bare numbers with a fraction or an exponent, and minus zero.
+_MAY_BE_RESPELLED = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# All text up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}\]])"
+)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,17 +59,30 @@ def _type_is_string(type_text: Column) -> Column:
     return ~type_text.rlike(r"\A(?:[-0-9\[{]|true\z|false\z)") | (kind == "STRING")
 
 
+def _numbers_as_strings(mark: str = "") -> Column:
+    return F.regexp_replace("payload", _NEXT_NUMBER, f'$1"{mark}$2"')
+
+
+def data_text() -> Column:
+    """The data object of a well-formed `payload` as JSON, with every number as it was sent."""
+    marked = F.get_json_object(_numbers_as_strings(_SEAL), "$.data")
+    exact = F.regexp_replace(marked, f'"{_SEAL}([^"]*)"', "$1")
+    at_risk = F.col("payload").rlike(_MAY_BE_RESPELLED)
+    return F.when(at_risk, exact).otherwise(F.get_json_object("payload", "$.data"))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One envelope for every message, well-formed or not. Works on streams too."""
-    # Inside a frame, text after the end of the message is an error. On its own it is ignored.
-    framed = F.concat(F.lit('{"messages":['), "payload", F.lit('],"read_to_end":true}'))
+    payload = F.col("payload")
+    exact = F.when(payload.rlike(_MAY_BE_RESPELLED), _numbers_as_strings()).otherwise(payload)
+    # The parser ignores text after a value. A payload is exactly one value if the seal comes second.
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), exact, F.lit(f',{{"type":"{_SEAL}"}}]}}'))
     parsed = with_column_once(messages, "frame", F.from_json(framed, _FRAME, _STRICT_JSON))
-    message = F.get("frame.messages", 0)
+    message, following = (F.get(f"frame.{_SEAL}", place) for place in (0, 1))
     envelope_time = whole(message["timestamp"])
     well_formed = (
         F.col("frame.broken").isNull()
-        & F.col("frame.read_to_end")
-        & (F.size("frame.messages") == 1)
+        & (following["type"] == _SEAL)
         & message["data"].isNotNull()
         & (message["timestamp"].isNull() | envelope_time.isNotNull())
         & _type_is_string(message["type"])

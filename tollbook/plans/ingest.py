@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook import wire
+from tollbook.functions.dates import MICROS, floor_div
 from tollbook.operators.dedup import KEY_LIFETIME, admit, first_arrivals, join_copies, key_expiry
-from tollbook.operators.envelopes import parse_messages, wrap_snapshots
+from tollbook.operators.envelopes import data_text, parse_messages, wrap_snapshots
 from tollbook.operators.events import (
     rejected_events,
     route_collects,
@@ -63,7 +64,7 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
             "event_type",
             F.try_multiply("envelope_time", F.lit(1000)).alias("envelope_ms"),
             "event_key",
-            F.get_json_object("payload", "$.data").alias("data"),
+            data_text().alias("data"),
         )
     )
 
@@ -94,7 +95,8 @@ def typed_tables(valid: DataFrame) -> dict[str, DataFrame]:
 
 def publish_routes(events: DataFrame, output: str) -> DataFrame:
     """Write the first arrivals to `<output>/<event type>`, and say where each one came from."""
-    firsts = materialize(first_arrivals(valid_events(events), copies=F.count("*")))
+    firsts = first_arrivals(valid_events(events), copies=F.count("*"))
+    firsts = materialize(firsts, partition_by="event_type")
     tables = typed_tables(firsts)
     together(
         events.sparkSession,
@@ -115,11 +117,16 @@ def route_events(spark: SparkSession, data_dir: str, output: str | None = None)
 def explain_admissions(valid: DataFrame, lifetime: int = KEY_LIFETIME) -> DataFrame:
     """For each valid live event, whether it is admitted and which admitted copy covers it."""
     arrivals = materialize(valid.select("event_key", "seq", "arrived_us"))
+    # An admission covers part of two spans of the lifetime's length, so a copy meets two at most.
+    span = floor_div(F.col("arrived_us"), lifetime * MICROS)
     periods = admit(arrivals, lifetime).select(
-        "event_key", F.col("seq").alias("admitted_seq"), key_expiry(lifetime)
+        "event_key",
+        F.col("seq").alias("admitted_seq"),
+        key_expiry(lifetime),
+        F.explode(F.array(span, span + 1)).alias("span"),
     )
     return (
-        join_copies(arrivals, periods)
+        join_copies(arrivals.withColumn("span", span), periods, "span")
         .where("admitted_seq <= seq AND arrived_us < expires_us")
         .selectExpr("seq", "event_key", "seq = admitted_seq AS admitted", "admitted_seq")
     )

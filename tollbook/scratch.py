@@ -52,11 +52,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.remove_own_folder(spark, folder)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and read them back, in the session `reader` if one is given."""
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Compute `rows` once and read them back, in the session `reader` if one is given.
+
+    A filter on the column `partition_by`, which must have few values, then reads only their files.
+    """
     spark = reader or rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
