@@ -33,14 +33,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

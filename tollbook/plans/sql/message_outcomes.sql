@@ -1,4 +1,4 @@
--- Messages per arrival day, type and outcome. The treasury snapshot decides no price and is unread.
+-- Messages per arrival day, type and outcome.
 -- uses: live_sales
 SELECT
     arrival_day,
@@ -7,7 +7,7 @@ SELECT
         WHEN status = 'free' THEN 'free'
         WHEN status != 'valid' THEN 'invalid'
         WHEN arrival NOT IN (
-            SELECT min(arrival) FROM valid_events WHERE source != 'treasuries' GROUP BY event_key
+            SELECT min(arrival) FROM valid_events GROUP BY event_key
         ) THEN 'duplicate'
         WHEN event_type != 'collect' THEN 'stored'
         WHEN sale.seq IS NULL THEN 'waiting'

@@ -97,8 +97,7 @@ def count_outcomes(routed: RoutedEvents) -> DataFrame:
 
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message: free, invalid, duplicate, stored, waiting, unpriceable, priced."""
-    events = Tables(spark, data_dir).events("publications", "currencies", "treasury_fees")
-    return count_outcomes(RoutedEvents(events))
+    return count_outcomes(RoutedEvents(Tables(spark, data_dir).events()))
 
 
 def find_backlog(events: DataFrame) -> DataFrame:
