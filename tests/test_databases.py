@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tests.builders import FEE_MODULES, frame, sale
 from tests.checks import assert_same_rows, connect
 from tollbook import wire
+from tollbook.cli import main
 from tollbook.database import Database
 from tollbook.definitions import definition
 from tollbook.operators.terms import is_paid
 from tollbook.schemas import LEDGER
+from tollbook.sinks.editions import read_published
 from tollbook.sinks.jdbc import JdbcTarget, merge_statement, staging_statement
 from tollbook.sources.jdbc import read_snapshots
 from tollbook.sources.tables import Tables
@@ -69,6 +71,34 @@ def test_the_live_job_runs_from_a_database_into_one(spark, derby, stored, odd_da
         assert_same_rows(written.collect(), connect(odd_data).execute(definition(name)).fetchall())
 
 
+@pytest.mark.parametrize(
+    "job, target", [("ledger_insert_ignore", "insert_only"), ("ledger_restatement", "upsert")]
+)
+def test_a_batch_job_takes_databases_from_the_command_line(
+    spark, derby, stored, odd_data, tmp_path, job, target
+):
+    create(derby, "ledger", Tables(spark, odd_data).ledger, PRIMARY_KEY)
+    modules = ", ".join(f'"{address}" = {fee_type}' for address, fee_type in FEE_MODULES.items())
+    (settings := tmp_path / "ledger.toml").write_text(
+        f"""
+        fee_modules = {{ {modules} }}
+        snapshots = {{ url = "{derby.url}", table_prefix = "x_" }}
+        {target} = {{ url = "{derby.url}", table = "ledger" }}
+        """
+    )
+    main(["run", job, "--data", odd_data, "--output", str(tmp_path), "--config", str(settings)])
+    result = read_published(spark, f"{tmp_path}/result").collect()
+    assert_same_rows(result, connect(odd_data).execute(definition(job)).fetchall())
+    assert not (tmp_path / "tables").exists()
+
+
+def test_snapshots_need_no_numbered_rows(spark, derby, stored):
+    rates = read_snapshots(spark, derby, FEE_MODULES, table_prefix="x_", row_id="")["treasury_fees"]
+    fields = rates.drop("row_id")
+    assert_same_rows(fields.collect(), stored["treasury_fees"].select(*fields.columns).collect())
+    assert rates.select("row_id").distinct().count() == rates.count()
+
+
 def test_snapshots_are_read_in_ranges_with_the_paid_filter_pushed_down(spark, derby, stored):
     stored["publications"] = stored["publications"].where(
         is_paid(F.col("collect_module"), FEE_MODULES)
@@ -89,7 +119,7 @@ def test_a_database_target_keeps_the_first_or_the_last_write(spark, derby, updat
     names = {"block_time": "timestamp", "referral_fee": "referralFee"}
     empty = frame(spark, [], LEDGER).withColumnsRenamed(names)
     create(derby, "ledger", empty, PRIMARY_KEY)
-    target = JdbcTarget(derby, "ledger", update, names)
+    target = JdbcTarget(spark, derby, "ledger", update, names)
     target.write(batch(("0xa", 2), ("0xa", 1)))
     for _ in range(2):
         target.write(batch(("0xa", 3), ("0xb", 4)))
@@ -119,7 +149,7 @@ def test_the_mysql_statement_updates_only_the_values(update, action):
     )
 
 
-def test_a_database_does_not_show_its_credentials():
+def test_a_database_does_not_show_its_credentials(spark):
     # The password is made up for the test.
     database = Database("jdbc:mysql://example.org/?password=made-up", {"password": "made-up"})
-    assert "made-up" not in repr(JdbcTarget(database, "ledger", update=True))
+    assert "made-up" not in repr(JdbcTarget(spark, database, "ledger", update=True))

@@ -24,14 +24,17 @@ from tests.builders import (
     write_tables,
 )
 from tests.checks import assert_same_rows, connect, table
+from tollbook.cli import main
 from tollbook.definitions import definition
+from tollbook.functions.dates import epoch_seconds
 from tollbook.plans.archive import exact_settlement
 from tollbook.plans.catalog import paid_publication_catalog
 from tollbook.plans.ledger import DEFAULT_REWIND_START, fee_ledger_backfill, fee_ledger_rewind
-from tollbook.plans.repair import ledger_restatement
+from tollbook.plans.repair import ledger_late_settings_repair, ledger_restatement
 from tollbook.plans.revenue import write_statements
 from tollbook.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY
 from tollbook.sinks.editions import read_published
+from tollbook.sinks.targets import UpsertTarget
 
 
 def test_a_mirror_sale_is_split_three_ways(spark, tmp_path):
@@ -113,6 +116,30 @@ def test_rerunning_a_month_replaces_only_its_statements(spark, tmp_path):
     )
 
 
+def test_a_month_that_lost_its_sales_has_no_statements_after_a_rerun(spark, tmp_path):
+    def months_after(months_with_sales: list[int], *options: str) -> set[int]:
+        times = (epoch_seconds(date(2023, month, 1)) for month in months_with_sales)
+        ledger = [sale(f"0x{time}", block_time=time) for time in times]
+        data_dir = write_tables(tmp_path / f"data_{len(ledger)}", stored_ledger=ledger)
+        main(["run", "payee_statements", "--data", data_dir, "--output", str(tmp_path), *options])
+        return {row.month.month for row in read_published(spark, f"{tmp_path}/tables").collect()}
+
+    assert months_after([7, 8, 9]) == {7, 8, 9}
+    assert months_after([], "--month", "2023-08") == {7, 9}
+    assert months_after([9]) == {9}
+
+
+def test_corrections_of_two_spellings_of_a_key_merge_to_the_later_one(spark, tmp_path):
+    copies = (collect("0xa", logIndex=index, collector=index) for index in ("7", "07"))
+    messages = topic(decimals("0x1", 2), publication(), *copies, rate("0x2", 100))
+    data_dir, target = write_tables(tmp_path, topic_messages=messages), f"{tmp_path}/target"
+    upsert = UpsertTarget(spark, target)
+    corrections = ledger_late_settings_repair(spark, data_dir, f"{tmp_path}/out", upsert=upsert)
+    assert corrections.count() == 2
+    for stored in read_published(spark, f"{tmp_path}/out"), upsert.read():
+        assert stored.select("collector", "log_idx", "pform_rate").collect() == [("07", 7, 100)]
+
+
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
 def test_the_settlement_matches_integer_arithmetic_sale_by_sale(request, spark, data):
     data_dir = request.getfixturevalue(data)

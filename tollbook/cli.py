@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tollbook.config import Config, configured_policy, configured_snapshots, configured_target
 from tollbook.jobs import all_jobs
 from tollbook.scratch import scratch_scope
 from tollbook.session import build_session
@@ -24,23 +26,45 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _read_config(path: str) -> Config:
+    return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _configured(spark: SparkSession, config: Config, parameters: Container[str]) -> dict:
+    """The snapshots and targets that the settings name and the job takes."""
+    options = {
+        name: configured_target(spark, config, name)
+        for name in ("insert_only", "upsert")
+        if name in config and name in parameters
+    }
+    if "snapshots" in config and "snapshots" in parameters:
+        options["snapshots"] = configured_snapshots(spark, config)
+    if "policy" in parameters:
+        options["policy"] = configured_policy(config)
+    if not options:
+        raise SystemExit("The job takes none of the sections of the settings.")
+    return options
+
+
 def _run(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     parameters = inspect.signature(job).parameters
     options = {"output": f"{args.output}/tables"} if "output" in parameters else {}
-    if args.start is not None:
-        if "start" not in parameters:
-            raise SystemExit(f"{args.job} takes no start position.")
-        options["start"] = args.start
+    for name, meaning in ("start", "start position"), ("months", "month"):
+        if getattr(args, name) is not None:
+            if name not in parameters:
+                raise SystemExit(f"{args.job} takes no {meaning}.")
+            options[name] = getattr(args, name)
     spark = _session()
+    if args.config:
+        options |= _configured(spark, args.config, parameters)
     with scratch_scope(spark):
         result = publish(job(spark, args.data, **options), f"{args.output}/result")
     print(f"{args.job}: {result.count()} rows in {args.output}/result")
 
 
 def _stream(args: argparse.Namespace) -> None:
-    config = tomllib.loads(args.config.read_text(encoding="utf-8"))
-    start_ledger(_session(), config, args.once).awaitTermination()
+    start_ledger(_session(), args.config, args.once).awaitTermination()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -54,10 +78,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", required=True, help="folder for the result and the job's tables")
     run.add_argument("--start", type=int, help="-1 for earliest, 0 for latest, or epoch ms")
+    run.add_argument(
+        "--month",
+        dest="months",
+        action="append",
+        type=lambda month: date.fromisoformat(f"{month}-01"),
+        help="a month to work out again, such as 2023-06; may be repeated",
+    )
+    run.add_argument("--config", type=_read_config, help="settings with snapshots and targets")
     run.set_defaults(command=_run)
 
     stream = commands.add_parser("stream", help="run the live ledger job")
-    stream.add_argument("config", type=Path, help="settings, like conf/ledger.example.toml")
+    stream.add_argument("config", type=_read_config, help="settings, like conf/ledger.example.toml")
     stream.add_argument("--once", action="store_true", help="stop after catching up")
     stream.set_defaults(command=_stream)
 

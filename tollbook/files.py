@@ -13,10 +13,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def escaped(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, relative to it and sorted."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    store, location = _locate(spark, f"{literal_folder}/{pattern}")
+    store, location = _locate(spark, f"{escaped(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     paths = (status.getPath().toString() for status in store.globStatus(location) or [])
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
@@ -27,6 +31,23 @@ def committed(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [path.split("/")[0] for path in matching(spark, folder, f"{pattern}/_SUCCESS")]
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name is its message."""
+    store, location = _locate(spark, path)
+    store.createNewFile(location)
+
+
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Date the data files of a finished write so that a stream takes them in their written order."""
+    store, marker = _locate(spark, f"{folder}/_SUCCESS")
+    finished = store.getFileStatus(marker).getModificationTime()
+    for time, name in enumerate(matching(spark, folder, "part-*"), finished):
+        _, location = _locate(spark, f"{folder}/{name}")
+        store.setTimes(location, time, -1)
+        if store.getFileStatus(location).getModificationTime() != time:
+            raise OSError(f"The store of {folder} cannot date files, so it cannot order batches.")
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself named and wrote in this run."""
     store, location = _locate(spark, folder)

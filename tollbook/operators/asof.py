@@ -11,6 +11,7 @@ is given, a row sees only the changes with a lower `seq` than that.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from pyspark.sql.types import ArrayType, StructType
 from tollbook.functions.values import bisect, let
 from tollbook.operators.ordered import quantile_slices, with_running
 from tollbook.operators.relational import skew_join, union_all, with_column_once
+from tollbook.schemas import SEQ
 from tollbook.scratch import materialize
 
+_SEQ_BITS = 126
+
 
 def _comes_late(change: Column, known_before: Column) -> Column:
     return F.coalesce(change["seq"] >= known_before, F.lit(False))
@@ -78,14 +82,10 @@ def _seq_ranges(seq: Column, above: bool) -> Column:
     Of two numbers, the greater is in the upper half of the smallest aligned range that holds both.
     So probes join the ranges in whose upper half they lie, and changes those in whose lower half.
     """
-    unsigned = seq.bitwiseXOR(F.lit(-(2**63)))
-    bits = F.filter(F.expr("sequence(0, 63)"), lambda bit: F.getbit(unsigned, bit) == int(above))
-
-    def midpoint(bit: Column) -> Column:
-        leading_bits = F.call_function("shiftright", unsigned, bit).bitwiseOR(1)
-        return F.call_function("shiftleft", leading_bits, bit)
-
-    return F.transform(bits, midpoint)
+    unsigned = seq.cast(SEQ) + F.lit(Decimal(2**63))
+    halves = F.expr(f"array({', '.join(f'{2**bit}BD' for bit in range(_SEQ_BITS))})")
+    own_halves = F.filter(halves, lambda half: (unsigned % (2 * half) >= half) == above)
+    return F.transform(own_halves, lambda half: unsigned - unsigned % (2 * half) + half)
 
 
 def join_history(

@@ -100,7 +100,7 @@ def _transaction_hash() -> Column:
     return F.substring("event_key", before + 1, F.length("event_key") - before - after)
 
 
-def route_collects(valid: DataFrame) -> DataFrame:
+def route_collects(valid: DataFrame, *carried: str) -> DataFrame:
     """The collects among valid events, with their `root_key` and the ledger's column names."""
     collects = valid.where(F.col("event_type") == wire.COLLECT)
     typed = collects.withColumns({"root_key": root_key(), "hash": _transaction_hash()}).selectExpr(
@@ -117,20 +117,26 @@ def route_collects(valid: DataFrame) -> DataFrame:
         "try_cast(data.transactionIndex AS int) AS idx",
         "data.referral AS referral",
         "try_cast(data.timestamp AS bigint) AS block_time",
+        *carried,
     )
     return classify_recipient(typed)
 
 
-def route_publications(valid: DataFrame) -> DataFrame:
-    """The publications among valid events, with decoded terms in place of their return data."""
-    return valid.where(F.col("event_type") == wire.PUBLICATION).select(
+def publication_columns() -> list[Column | str]:
+    """The columns of a valid publication, with decoded terms in place of its return data."""
+    return [
         *ARRIVAL_COLUMNS,
         F.col("data.profileId").alias("profile_id"),
         F.col("data.pubId").alias("pub_id"),
         F.lower("data.type").alias("pub_type"),
         "fee_type",
         *term_columns(),
-    )
+    ]
+
+
+def route_publications(valid: DataFrame) -> DataFrame:
+    """The publications among valid events, with their `publication_columns`."""
+    return valid.where(F.col("event_type") == wire.PUBLICATION).select(*publication_columns())
 
 
 def route_settings(valid: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tollbook.scratch import materialize
 MAX_INLINE_CHANGES = 5_000
 
 # The earliest arrival has the greatest precedence.
-_PRECEDENCE = "struct(seq IS NULL AS in_snapshot, ~record_id AS earliness)"
+_PRECEDENCE = "struct(seq IS NULL AS in_snapshot, -1 - record_id AS earliness)"
 _CHAIN_POSITION = "struct(blk_num, idx)"
 # All tokens share one history, ordered by token and then by time.
 _TOKEN_POSITION = "struct(xxhash64(currency) AS token, currency, {time} AS block_time)"
@@ -72,15 +72,17 @@ class Settings:
     """Lookups in a table of changes, as `route_settings` makes them, with no event twice.
 
     Each lookup takes `known_before`, a `seq`: if it is given, a row sees only the changes that
-    arrived earlier, as a live job would have.
+    arrived earlier, as a live job would have. A long history is copied unless it `is_stored`.
     """
 
-    def __init__(self, changes: DataFrame, max_inline: int = MAX_INLINE_CHANGES):
+    def __init__(
+        self, changes: DataFrame, max_inline: int = MAX_INLINE_CHANGES, is_stored: bool = False
+    ):
         branches = " ".join(f"WHEN '{name}' THEN to_json({sql})" for name, sql in _CHANGES.items())
         texts = changes.selectExpr("setting", f"CASE setting {branches} END AS change")
         sample = texts.take(max_inline + 1)
         self._inline = sample if len(sample) <= max_inline else None
-        self._changes = materialize(changes) if self._inline is None else changes
+        self._changes = changes if is_stored or self._inline is not None else materialize(changes)
 
     @classmethod
     def of_snapshots(cls, snapshots: Mapping[str, DataFrame]) -> "Settings":

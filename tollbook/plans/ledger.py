@@ -1,10 +1,9 @@
 """Rebuild the fee ledger from the topic in batch, and load ledger rows into its targets."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tollbook.operators.dedup import settle_repeats
 from tollbook.operators.envelopes import history_and_live
@@ -18,8 +17,8 @@ from tollbook.plans.archive import archive_ledger
 from tollbook.schemas import LEDGER_COLUMNS, LEDGER_KEY
 from tollbook.scratch import cached, materialize, new_folder
 from tollbook.sinks.editions import publish
-from tollbook.sinks.targets import InsertOnlyTarget, ParquetTarget, UpsertTarget
-from tollbook.sources.tables import Tables
+from tollbook.sinks.targets import InsertOnlyTarget, ParquetTarget, Target, UpsertTarget
+from tollbook.sources.tables import Snapshots, Tables
 from tollbook.sources.topic import from_start
 
 # 2023-10-02 00:00 UTC in epoch milliseconds.
@@ -36,7 +35,7 @@ def keyed_ledger(sales: DataFrame) -> DataFrame:
 
 
 def backfill(
-    messages: DataFrame, snapshots: Mapping[str, DataFrame], fee_modules: FeeModules, output: str
+    messages: DataFrame, snapshots: Snapshots, fee_modules: FeeModules, output: str
 ) -> DataFrame:
     """Price every collect once, with all settings known, and return the ledger.
 
@@ -54,27 +53,23 @@ def backfill(
     return ledger
 
 
-def fee_ledger_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fee_ledger_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    snapshots: Snapshots | None = None,
+) -> DataFrame:
     """Rebuild the fee ledger in one batch from all messages and the snapshots."""
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "backfill")
+    tables, output = Tables(spark, data_dir, snapshots), output or new_folder(spark, "backfill")
     return backfill(tables.messages, tables.snapshots(), tables.fee_modules, output)
 
 
-def load(target: ParquetTarget, rows: DataFrame) -> DataFrame:
-    """Merge ledger rows into a target, and return all of it with the `action` taken on each row."""
-    known = target.stored_keys(rows).withColumn("action", F.lit(target.action_on_known_key))
-    incoming = rows.select(*LEDGER_KEY).join(known, list(LEDGER_KEY), "left")
-    actions, _ = together(
-        rows.sparkSession,
-        lambda: materialize(incoming.fillna("inserted", "action")),
-        lambda: target.merge(rows),
-    )
-    return (
-        target.read()
-        .join(actions, list(LEDGER_KEY), "left")
-        .fillna("kept", "action")
-        .select(*LEDGER_COLUMNS, "action")
-    )
+def _load(
+    tables: Tables, compute: Callable[[], DataFrame], target: Target | None, copy: ParquetTarget
+) -> DataFrame:
+    """Load rows into the `target` or, without one, into a `copy` of the stored ledger."""
+    rows, chosen = together(tables.spark, compute, lambda: target or copy.seed(tables.ledger))
+    return chosen.load(rows)
 
 
 def fee_ledger_rewind(
@@ -82,40 +77,45 @@ def fee_ledger_rewind(
     data_dir: str,
     output: str | None = None,
     start: int | None = DEFAULT_REWIND_START,
+    snapshots: Snapshots | None = None,
+    upsert: Target | None = None,
 ) -> DataFrame:
     """Read the topic again from a start position, and merge the recomputed rows into the ledger.
 
-    `start` is -1 or None for the earliest message, 0 for the latest, or epoch milliseconds. The
-    target, `<output>/target`, begins as a copy of the stored ledger.
+    `start` is -1 or None for the earliest message, 0 for the latest, or epoch milliseconds. Without
+    an `upsert` target, `<output>/target` is used, which begins as a copy of the stored ledger.
     """
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "rewind")
-    target, messages = UpsertTarget(spark, f"{output}/target"), from_start(tables.messages, start)
-    recomputed, _ = together(
-        spark,
-        lambda: backfill(messages, tables.snapshots(), tables.fee_modules, output),
-        lambda: target.seed(tables.ledger),
-    )
-    return load(target, recomputed)
+    tables, output = Tables(spark, data_dir, snapshots), output or new_folder(spark, "rewind")
+    messages = from_start(tables.messages, start)
+    recompute = partial(backfill, messages, tables.snapshots(), tables.fee_modules, output)
+    return _load(tables, recompute, upsert, UpsertTarget(spark, f"{output}/target"))
 
 
-def _load_archive(tables: Tables, target: ParquetTarget) -> DataFrame:
-    priced, _ = together(
-        tables.spark,
-        lambda: materialize(archive_ledger(tables.collects, tables.offers, tables.settings())),
-        lambda: target.seed(tables.ledger),
-    )
-    return load(target, priced)
+def _priced_archive(tables: Tables) -> DataFrame:
+    return materialize(archive_ledger(tables.collects, tables.offers, tables.settings()))
 
 
 def ledger_insert_ignore(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    snapshots: Snapshots | None = None,
+    insert_only: Target | None = None,
 ) -> DataFrame:
-    """Load the priced archive into a copy of the ledger in which the first write of a key stays."""
-    target = InsertOnlyTarget(spark, output or new_folder(spark, "insert_only"))
-    return _load_archive(Tables(spark, data_dir), target)
+    """Load the priced archive into a ledger in which the first write of a key stays."""
+    tables = Tables(spark, data_dir, snapshots)
+    copy = InsertOnlyTarget(spark, output or new_folder(spark, "insert_only"))
+    return _load(tables, partial(_priced_archive, tables), insert_only, copy)
 
 
-def ledger_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the priced archive into a copy of the ledger in which the last write of a key wins."""
-    target = UpsertTarget(spark, output or new_folder(spark, "upsert"))
-    return _load_archive(Tables(spark, data_dir), target)
+def ledger_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    snapshots: Snapshots | None = None,
+    upsert: Target | None = None,
+) -> DataFrame:
+    """Merge the priced archive into a ledger in which the last write of a key wins."""
+    tables = Tables(spark, data_dir, snapshots)
+    copy = UpsertTarget(spark, output or new_folder(spark, "upsert"))
+    return _load(tables, partial(_priced_archive, tables), upsert, copy)

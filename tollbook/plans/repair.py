@@ -7,7 +7,7 @@ from tollbook.functions.money import MONEY_TOLERANCE, fee_split, token_amount
 from tollbook.functions.values import differs, names_where
 from tollbook.operators.dedup import admit
 from tollbook.operators.pricing import ledger_rows, price, unpriceable_reason
-from tollbook.operators.relational import first_per_key, skew_join, with_column_once
+from tollbook.operators.relational import first_per_key, prefilter, skew_join, with_column_once
 from tollbook.operators.routed import RoutedEvents
 from tollbook.operators.sales import ROOT, attach_terms, has_sound_position
 from tollbook.operators.settings import Settings
@@ -16,8 +16,8 @@ from tollbook.plans.ledger import keyed_ledger
 from tollbook.schemas import LEDGER_COLUMNS, LEDGER_KEY, LEDGER_MONEY
 from tollbook.scratch import materialize, new_folder
 from tollbook.sinks.editions import publish
-from tollbook.sinks.targets import UpsertTarget
-from tollbook.sources.tables import Tables
+from tollbook.sinks.targets import Target, UpsertTarget
+from tollbook.sources.tables import Snapshots, Tables
 
 _LOOKED_UP = ("decimals", "pform_addr", "pform_rate")
 _OLD = {name: f"old_{name}" for name in _LOOKED_UP}
@@ -32,7 +32,8 @@ def late_corrections(routed: RoutedEvents) -> DataFrame:
     """The right ledger rows of collects that a live job priced or rejected too early.
 
     `action` is 'insert' for a rejected collect and 'update' for a mispriced one. The `old_` columns
-    hold the settings that were known then.
+    hold the settings that were known then. Two collects can spell one ledger key differently, and
+    `is_last` tells whether a row is the one that the upsert target has to end up with.
     """
     action = F.when(unpriceable_reason().isNotNull(), "insert").otherwise("update")
     early = (
@@ -40,16 +41,34 @@ def late_corrections(routed: RoutedEvents) -> DataFrame:
         .withColumn("action", action)
         .withColumnsRenamed(_OLD)
     )
-    final = price(early, routed.settings).where(_settings_changed())
-    return ledger_rows(final, "seq", "action", *_OLD.values())
+    final = ledger_rows(price(early, routed.settings), "seq", "action", *_OLD.values())
+    # Of the collects that were priced right, only the key and the order are kept.
+    values = [name for name in final.columns if name not in (*LEDGER_KEY, "seq")]
+    correction = F.when(_settings_changed(), F.struct(*values)).alias("correction")
+    sales = materialize(final.select(*LEDGER_KEY, "seq", correction))
+    wrong = sales.where("correction IS NOT NULL").select(*LEDGER_KEY, "seq", "correction.*")
+    lasts = prefilter(sales, wrong, LEDGER_KEY).groupBy(*LEDGER_KEY).agg(F.max("seq").alias("last"))
+    return wrong.join(lasts, list(LEDGER_KEY)).selectExpr(*final.columns, "seq = last AS is_last")
 
 
 def ledger_late_settings_repair(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    snapshots: Snapshots | None = None,
+    upsert: Target | None = None,
 ) -> DataFrame:
-    """Write the corrections that late settings call for, ready to merge into the upsert target."""
-    corrections = late_corrections(RoutedEvents(Tables(spark, data_dir).events()))
-    return publish(corrections, output or new_folder(spark, "corrections"))
+    """List the corrections that late settings call for, and write them ready to merge.
+
+    The written table has one row per ledger key. It is merged into `upsert` if that is given.
+    """
+    routed = RoutedEvents(Tables(spark, data_dir, snapshots).events())
+    corrections = materialize(late_corrections(routed))
+    mergeable = corrections.where("is_last").drop("is_last")
+    written = publish(mergeable, output or new_folder(spark, "corrections"))
+    if upsert:
+        upsert.merge(written)
+    return corrections.drop("is_last")
 
 
 def diverging_keys(routed: RoutedEvents) -> DataFrame:
@@ -156,11 +175,17 @@ def restate(ledger: DataFrame, offers: DataFrame, settings: Settings) -> DataFra
     )
 
 
-def ledger_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Reprice outdated sales, merge them into a copy of the ledger, and list what changed."""
-    tables = Tables(spark, data_dir)
-    target = UpsertTarget(spark, output or new_folder(spark, "restated"))
-    settings, _ = together(spark, tables.settings, lambda: target.seed(tables.ledger))
+def ledger_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    snapshots: Snapshots | None = None,
+    upsert: Target | None = None,
+) -> DataFrame:
+    """Reprice the outdated sales of `upsert` or of a copy of the ledger, and list what changed."""
+    tables = Tables(spark, data_dir, snapshots)
+    copy = UpsertTarget(spark, output or new_folder(spark, "restated"))
+    settings, target = together(spark, tables.settings, lambda: upsert or copy.seed(tables.ledger))
     corrections = materialize(restate(target.read(), tables.offers, settings))
     target.merge(corrections)
     return corrections.select(*LEDGER_KEY, *_LOOKED_UP, *LEDGER_MONEY, "old_plt_amount")

@@ -33,13 +33,15 @@ def write_statements(ledger: DataFrame, path: str, months: Sequence[date] = ())
             F.count_distinct(*ROOT).alias("publications"),
         )
     )
-    return publish(statements, path, partition_by="month")
+    return publish(statements, path, partition_by="month", only=months)
 
 
-def payee_statements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def payee_statements(
+    spark: SparkSession, data_dir: str, output: str | None = None, months: Sequence[date] = ()
+) -> DataFrame:
     """Write monthly statements of what each address earned as author, referrer or platform."""
     ledger = Tables(spark, data_dir).ledger
-    return write_statements(ledger, output or new_folder(spark, "statements"))
+    return write_statements(ledger, output or new_folder(spark, "statements"), months)
 
 
 def roll_up_revenue(ledger: DataFrame) -> DataFrame:

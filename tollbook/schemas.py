@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -99,27 +100,14 @@ LEDGER_COLUMNS = tuple(LEDGER.fieldNames())
 LEDGER_KEY = ("pro_id", "hash", "log_idx")
 LEDGER_MONEY = ("amount", "plt_amount", "mirr_amount", "origin_amount")
 
+# The order of messages as jobs store it. That of a live topic needs more than 64 bits.
+SEQ = DecimalType(38, 0)
+SEQ_DDL = SEQ.simpleString()
+
 # Valid events after routing, as jobs store them.
-_ARRIVAL = {"event_key": TEXT, "record_id": LONG, "seq": LONG, "arrived_us": LONG}
+_ARRIVAL = {"event_key": TEXT, "record_id": SEQ, "seq": SEQ, "arrived_us": LONG}
 ARRIVAL_COLUMNS = tuple(_ARRIVAL)
 
-ROUTED_COLLECTS = schema(
-    **_ARRIVAL,
-    root_key=TEXT,
-    collector=TEXT,
-    pro_id=LONG,
-    pub_id=LONG,
-    root_pro_id=LONG,
-    root_pub_id=LONG,
-    blk_num=LONG,
-    hash=TEXT,
-    log_idx=LONG,
-    idx=INT,
-    block_time=LONG,
-    recipient_type=INT,
-    mirr_addr=TEXT,
-)
-
 ROUTED_PUBLICATIONS = schema(
     **_ARRIVAL,
     profile_id=TEXT,
@@ -146,7 +134,7 @@ ROUTED_SETTINGS = schema(
     rate=LONG,
 )
 
-REJECTS = schema(source=TEXT, record_id=LONG, event_type=TEXT, reason=TEXT, payload=TEXT)
+REJECTS = schema(source=TEXT, record_id=SEQ, event_type=TEXT, reason=TEXT, payload=TEXT)
 
 TABLES = {
     "topic_messages": MESSAGES,

@@ -6,17 +6,21 @@ from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Streams remember event keys, which are more than fit on the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Joins on a popular publication or wallet rely on adaptive execution to split the hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams remember every event key, which is more than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE,
     # One micro-batch generates more classes than the default cache holds, and the next needs them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Priced rows are cached only for a moment, and their hashes and addresses hardly compress.

@@ -5,47 +5,74 @@ complete. So a rerun replaces the output in one step, and a failed run leaves it
 editions are left to the store's retention rules.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tollbook import files
 
 _EDITIONS = "edition=*"
+# An edition that replaces only some partitions names them in this folder.
+_REPLACED = "_replaces"
 
 
 def _number(edition: str) -> int:
     return int(edition.partition("=")[2])
 
 
+def _editions(spark: SparkSession, path: str) -> list[str]:
+    names = sorted(files.committed(spark, path, _EDITIONS), key=_number)
+    return [f"{path}/{name}" for name in names]
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether the table has a complete edition."""
-    return bool(files.committed(spark, path, _EDITIONS))
+    return bool(_editions(spark, path))
 
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def newest_edition(spark: SparkSession, path: str) -> str:
+    """The folder of the table's last complete edition."""
+    editions = _editions(spark, path)
+    if not editions:
+        raise FileNotFoundError(f"Nothing has been published at {path}.")
+    return editions[-1]
+
+
+def publish(
+    rows: DataFrame, path: str, partition_by: str | None = None, only: Sequence[object] = ()
+) -> DataFrame:
     """Make `rows` the table's content, and read the table back.
 
-    With `partition_by` there is a folder per value, and only the values in `rows` are replaced.
+    With `partition_by` there is a folder per value. If `only` some values are given, just those are
+    replaced, also where `rows` has nothing for them.
     """
     spark = rows.sparkSession
     number = max(map(_number, files.matching(spark, path, _EDITIONS)), default=0) + 1
-    rows.write.options(**files.MARK_COMMITTED).parquet(
-        f"{path}/edition={number}", partitionBy=partition_by
-    )
+    edition = f"{path}/edition={number}"
+    for value in only:
+        files.create_marker(spark, f"{edition}/{_REPLACED}/{partition_by}={value}")
+    writer = rows.write.options(**files.MARK_COMMITTED).mode("append" if only else "error")
+    writer.parquet(edition, partitionBy=partition_by)
     return read_published(spark, path, rows.schema).select(*rows.columns)
 
 
+def _current_partitions(spark: SparkSession, path: str) -> list[str]:
+    """The partition folders that count, from the newest edition back to the last whole one."""
+    folders, decided = [], set()
+    for edition in reversed(_editions(spark, path)):
+        names = files.matching(spark, edition, "*=*")
+        folders += [f"{edition}/{name}" for name in names if name not in decided]
+        replaced = files.matching(spark, f"{edition}/{_REPLACED}", "*")
+        if not replaced:
+            break
+        decided.update(replaced)
+    return folders
+
+
 def read_published(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The table's current content."""
-    editions = sorted(files.committed(spark, path, _EDITIONS), key=_number)
-    if not editions:
-        raise FileNotFoundError(f"Nothing has been published at {path}.")
-    partitions = {
-        partition: f"{path}/{edition}/{partition}"
-        for edition in editions
-        for partition in files.matching(spark, f"{path}/{edition}", "*=*")
-    }
     reader = spark.read if schema is None else spark.read.schema(schema)
-    if not partitions:
-        return reader.parquet(f"{path}/{editions[-1]}")
-    return reader.option("basePath", path).parquet(*partitions.values()).drop("edition")
+    if partitions := _current_partitions(spark, path):
+        return reader.option("basePath", path).parquet(*partitions).drop("edition")
+    return reader.parquet(newest_edition(spark, path))

@@ -8,12 +8,16 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollbook.database import Database
 from tollbook.operators.relational import first_per_key, last_per_key
-from tollbook.schemas import LEDGER_COLUMNS, LEDGER_KEY
+from tollbook.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY
+from tollbook.scratch import materialize
 from tollbook.sinks.policy import WritePolicy
+from tollbook.sinks.targets import Target
+from tollbook.sources.jdbc import read_in_ranges
 
 
 def staging_statement(database: Database, target: str, staging: str) -> str:
@@ -56,13 +60,14 @@ def merge_statement(
 
 
 @dataclass(frozen=True)
-class JdbcTarget:
+class JdbcTarget(Target):
     """An existing table with a unique index on the ledger's key.
 
     If `update`, the last write of a key wins, and otherwise the first. `column_names` maps ledger
     columns to the table's, where they differ.
     """
 
+    spark: SparkSession
     database: Database
     table: str
     update: bool
@@ -79,14 +84,28 @@ class JdbcTarget:
         renamed = rows.select(*LEDGER_COLUMNS).withColumnsRenamed(dict(self.column_names))
         self.policy.retrying(lambda: self._stage_and_merge(renamed))
 
+    def load(self, rows: DataFrame) -> DataFrame:
+        keys, on_known_key = list(LEDGER_KEY), "updated" if self.update else "ignored"
+        known = self.read().select(*keys, F.lit(on_known_key).alias("action"))
+        actions = materialize(rows.select(*keys).join(known, keys, "left").fillna("inserted", "action"))
+        self.merge(rows)
+        loaded = self.read().join(actions, keys, "left").fillna("kept", "action")
+        return loaded.select(*LEDGER_COLUMNS, "action")
+
+    def read(self) -> DataFrame:
+        stored = dict(zip(LEDGER_COLUMNS, LEDGER_COLUMNS)) | dict(self.column_names)
+        rows = read_in_ranges(self.spark, self.database, self.table, stored["pro_id"])
+        typed = (rows[stored[field.name]].cast(field.dataType) for field in LEDGER)
+        return rows.select(*typed).toDF(*LEDGER_COLUMNS)
+
     def _stage_and_merge(self, rows: DataFrame) -> None:
         database, staging = self.database, f"{self.table}_{uuid.uuid4().hex[:12]}"
         keys = [self.column_names.get(name, name) for name in LEDGER_KEY]
         merge = merge_statement(database, self.table, staging, rows.columns, keys, self.update)
         # This fails early on a missing column, and makes Spark load the database's JDBC classes.
-        target = rows.sparkSession.read.load(format="jdbc", dbtable=self.table, **database.options)
+        target = self.spark.read.load(format="jdbc", dbtable=self.table, **database.options)
         target.select(*rows.columns)
-        with database.statement(rows.sparkSession) as statement:
+        with database.statement(self.spark) as statement:
             statement.execute(staging_statement(database, self.table, staging))
             try:
                 rows.write.save(

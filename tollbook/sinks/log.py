@@ -30,7 +30,7 @@ class _Part(NamedTuple):
 
 
 class BatchLog:
-    """The state or the output of a streaming job, for one writer at a time.
+    """An output table of a job, for one writer at a time.
 
     A batch counts once its folder is complete, and writing its number again does nothing. A job
     that reads only the batches before its own therefore gets the same result when it is repeated.
@@ -82,10 +82,11 @@ class BatchLog:
         if parts and number < parts[-1].last:
             raise ValueError(f"{self.path} is past batch {number}. Was the job's checkpoint lost?")
         self._merge(parts)
-        numbered = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias(BATCH))
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        numbered = rows.select(*typed, F.lit(number).cast("bigint").alias(BATCH))
         return self._scan([self._store(numbered, number, number, level=0)]).drop(BATCH)
 
-    def remove_own_parts(self, keep: Set[str] = frozenset()) -> None:
+    def _remove_own_parts(self, keep: Set[str]) -> None:
         """Remove the folders that this object wrote. Those of earlier runs are never touched."""
         for name in self._written_here - keep:
             files.remove_own_folder(self.spark, f"{self.path}/{name}")
@@ -120,7 +121,7 @@ class BatchLog:
 
         if is_due():
             # What the previous merge replaced has been kept until now for readers that were busy.
-            self.remove_own_parts(keep={part.name for part in parts})
+            self._remove_own_parts(keep={part.name for part in parts})
         while is_due():
             oldest, newest = parts[-width], parts[-1]
             rows = self._compact(self._scan(parts[-width:])).select(*self.schema.names, BATCH)
@@ -137,13 +138,9 @@ class UpdateLog(BatchLog):
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, BATCH)
 
-    def current(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """Each key's newest row. `narrow` drops unwanted keys before versions are compared."""
-        return self._newest(narrow(self.read_numbered(before))).select(*self.schema.names)
+    def current(self, before: int | None = None) -> DataFrame:
+        """Each key's newest row."""
+        return self._newest(self.read_numbered(before)).select(*self.schema.names)
 
 
 class EventLog(BatchLog):

@@ -1,6 +1,6 @@
 """Read the four snapshots from the indexer's database.
 
-Its tables name their columns like the fields of the events, and number their rows.
+Its tables name their columns like the fields of the events.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from tollbook.operators.terms import FeeModules, is_paid
 FETCH_ROWS = 10_000
 
 
-def _read_in_ranges(spark: SparkSession, database: Database, table: str, row_id: str) -> DataFrame:
-    """Read a table over several connections, each taking one range of row ids."""
+def read_in_ranges(spark: SparkSession, database: Database, table: str, row_id: str) -> DataFrame:
+    """Read a table over several connections, each taking one range of an integer column."""
     column = database.quote(row_id)
     bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
     lowest, highest = spark.read.load(format="jdbc", query=bounds, **database.options).first()
@@ -39,15 +39,21 @@ def read_snapshots(
 ) -> dict[str, DataFrame]:
     """The snapshots, from the tables named `table_prefix` plus their event type.
 
-    The database sends only the columns that events have, and only the paid publications.
+    The database sends only the columns that events have, and only the paid publications. With an
+    empty `row_id`, each table is read over one connection, and a row's id is a hash of its fields.
     """
     snapshots = {}
     for name, snapshot in wire.SNAPSHOTS.items():
-        rows = _read_in_ranges(spark, database, table_prefix + snapshot.event_type, row_id)
+        table = table_prefix + snapshot.event_type
+        if row_id:
+            rows, number = read_in_ranges(spark, database, table, row_id), F.col(row_id)
+        else:
+            reader = spark.read.options(dbtable=table, fetchsize=FETCH_ROWS, **database.options)
+            rows, number = reader.load(format="jdbc"), F.xxhash64(*snapshot.columns)
         if snapshot.event_type == wire.PUBLICATION:
             rows = rows.where(is_paid(F.col("collectModule"), fee_modules))
         snapshots[name] = rows.select(
-            F.col(row_id).cast("bigint").alias("row_id"),
+            number.cast("bigint").alias("row_id"),
             *(
                 F.col(field).try_cast(schemas.TABLES[name][column].dataType).alias(column)
                 for field, column in snapshot.columns.items()

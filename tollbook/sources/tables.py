@@ -1,5 +1,6 @@
 """A folder that holds each input table as `<name>.parquet`."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,30 @@ from tollbook.operators.relational import on_all_cores
 from tollbook.operators.settings import Settings
 from tollbook.operators.terms import LAYOUTS, FeeModules, valid_offers
 
+Snapshots = Mapping[str, DataFrame]
+
+
+def with_table_seqs(rows: DataFrame) -> DataFrame:
+    """Give the message numbers that a job has stored the type that they have in the tables."""
+    wide = [field.name for field in rows.schema if field.dataType == schemas.SEQ]
+    return rows.withColumns({name: rows[name].cast(schemas.LONG) for name in wide})
+
 
 class Tables:
-    """Reads the tables of one folder with their declared schemas."""
+    """Reads the tables of one folder with their declared schemas.
+
+    Those that are `given` by name, such as the snapshots of a database, take the place of its own.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, given: Snapshots | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._given = given or {}
 
     def read(self, name: str) -> DataFrame:
         """One table, by its name in `schemas.TABLES`."""
+        if name in self._given:
+            return self._given[name]
         reader = self.spark.read.schema(schemas.TABLES[name])
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 

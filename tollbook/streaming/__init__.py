@@ -3,3 +3,10 @@
 Each job is a `StreamJob`, followed by an entry point `(spark, data_dir)` that replays a stored
 table through it and returns what the job's output table holds at the end.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the stateful processors with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,61 +9,42 @@ from tollbook import wire
 from tollbook.functions.dates import HOUR, MICROS
 from tollbook.operators.envelopes import parse_messages, wrap_snapshots
 from tollbook.operators.events import is_valid_log_event, root_id_texts, root_key
-from tollbook.operators.ordered import quantile_slices, values_at_ranks
-from tollbook.operators.relational import prefilter, skew_join, with_column_once
+from tollbook.operators.relational import union_all, with_column_once
 from tollbook.operators.terms import FeeModules
-from tollbook.parallel import together
-from tollbook.scratch import materialize, new_folder
-from tollbook.sinks.log import BATCH, BatchLog, UpdateLog
-from tollbook.sources.tables import Tables
-from tollbook.streaming.job import SEED, MicroBatchJob
-from tollbook.streaming.matching import MatchingJob
+from tollbook.schemas import SEQ_DDL
+from tollbook.scratch import new_folder
+from tollbook.sinks.log import BatchLog
+from tollbook.sources.tables import Tables, with_table_seqs
+from tollbook.streaming.job import LoggingJob
+from tollbook.streaming.matching import first_sales
+from tollbook.streaming.processors import LastCopySold, ReportOverdue
 from tollbook.streaming.replay import replay
-from tollbook.streaming.state import sightings
+from tollbook.streaming.state import new_events, process_shards
 
+_BEFORE_ALL_MESSAGES = -(2**63)
 
-class SelloutAlerts(MatchingJob):
+
+class SelloutAlerts(LoggingJob):
     """Appends to `alerts` the moment a limited edition from the topic is known to be sold out."""
 
     def __init__(self, spark: SparkSession, folder: str, fee_modules: FeeModules):
-        super().__init__(spark, folder, fee_modules)
         self.alerts = BatchLog(
             spark,
             f"{folder}/alerts",
             "profile_id string, pub_id string, collect_limit bigint, closing_hash string, "
-            "alert_seq bigint",
-        )
-        columns = "root_key string, sold bigint"
-        self._sold = UpdateLog(spark, f"{folder}/sold", columns, keys=["root_key"])
-
-    def record(self, sales: DataFrame, number: int) -> None:
-        root = ["root_key"]
-        copies = materialize(
-            sales.where(F.col("collect_limit") > 0).selectExpr(
-                *root, "collect_limit", "struct(seq, hash, released_seq) AS value", "1 AS count"
-            )
+            f"alert_seq {SEQ_DDL}",
         )
-        sold_before = self._sold.current(number, lambda stored: prefilter(stored, copies, root))
-        editions = (
-            copies.groupBy(*root, "collect_limit")
-            .agg(F.count("*").alias("added"))
-            .join(sold_before, root, "left")
-            .fillna(0, "sold")
-        )
-        # This rank lies among the micro-batch's sales only if one of them took the last copy.
-        last_copy = {"closing": F.col("collect_limit") - F.col("sold")}
-        slices = quantile_slices(copies, F.col("value.seq"))
-        sold_out = values_at_ranks(copies, editions, root, last_copy, slices).dropna()
-        alerts = sold_out.select(
+        self._fee_modules = fee_modules
+        super().__init__(spark, folder, self.alerts)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        limited = first_sales(stream, self._fee_modules, self.layout).where("collect_limit > 0")
+        copies = limited.select("root_key", "collect_limit", "seq", "hash", "released_seq")
+        return process_shards(self.layout.by_key(copies, "root_key"), LastCopySold()).select(
             *root_id_texts("profile_id", "pub_id"),
             "collect_limit",
-            F.col("closing.hash").alias("closing_hash"),
-            F.col("closing.released_seq").alias("alert_seq"),
-        )
-        together(
-            self.spark,
-            lambda: self.alerts.write(number, alerts),
-            lambda: self._sold.write(number, editions.withColumn("sold", F.expr("sold + added"))),
+            F.col("hash").alias("closing_hash"),
+            F.col("released_seq").alias("alert_seq"),
         )
 
 
@@ -73,10 +54,10 @@ def sellout_alerts_stream(
     """Raise one alert for each newly published limited edition that sells out."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "sellouts")
     job = replay(partial(SelloutAlerts, spark, folder, tables.fee_modules), tables.messages)
-    return job.alerts.read()
+    return with_table_seqs(job.alerts.read())
 
 
-class OverdueCollects(MicroBatchJob):
+class OverdueCollects(LoggingJob):
     """Appends to `alerts` each collect whose root is unknown `patience` seconds after it came.
 
     Any well-formed publication makes a root known, even a free or invalid one. The clock is the
@@ -86,70 +67,38 @@ class OverdueCollects(MicroBatchJob):
     def __init__(
         self, spark: SparkSession, folder: str, publications: DataFrame, patience: int = HOUR
     ):
-        super().__init__(spark, folder)
-        collect = "seq bigint, transaction_hash string"
         self.alerts = BatchLog(
-            spark, f"{folder}/alerts", f"{collect}, root_profile_id string, root_pub_id string"
-        )
-        # Each batch of this log holds all that was pending after it, which is an hour's worth.
-        self._pending = BatchLog(
-            spark, f"{folder}/pending", f"{collect}, root_key string, due_us bigint", _last_batch
+            spark,
+            f"{folder}/alerts",
+            f"seq {SEQ_DDL}, transaction_hash string, root_profile_id string, root_pub_id string",
         )
-        self._roots = BatchLog(spark, f"{folder}/roots", "event_key string, arrived_us bigint")
-        self._snapshot = publications
-        self._patience = patience
-
-    def seed(self) -> None:
-        if not self._roots.next_number():
-            self._roots.write(SEED, wrap_snapshots({"publications": self._snapshot}))
+        self._snapshot, self._patience = {"publications": publications}, patience
+        super().__init__(spark, folder, self.alerts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         announces = (F.col("event_type") == wire.PUBLICATION) & F.col("event_key").isNotNull()
         kind = F.when(announces | is_valid_log_event(wire.COLLECT), F.col("event_type"))
-        # All other messages only move the clock, and share one key for that.
-        events = with_column_once(parse_messages(stream), "kind", kind).select(
-            F.nvl2("kind", "event_key", F.lit("")).alias("event_key"),
-            "kind",
-            "seq",
-            "arrived_us",
-            root_key().alias("root_key"),
-            F.col("data.transactionHash").alias("transaction_hash"),
-        )
-        return sightings(events, last_us=F.max("arrived_us"))
-
-    def process(self, rows: DataFrame, number: int) -> None:
-        new, kind = rows.where("is_new"), F.col("kind")
-        clock, _ = together(
-            self.spark,
-            lambda: rows.agg(F.max("last_us")).first()[0],
-            lambda: self._roots.write(number, new.where(kind == wire.PUBLICATION)),
-        )
-        due = F.col("arrived_us") + self._patience * MICROS
-        pending = self._pending.read_batch(number - 1)
-        collects = new.where(kind == wire.COLLECT).withColumn("due_us", due)
-        collects = pending.unionByName(collects.select(*pending.columns))
-        roots = self._roots.read().withColumnRenamed("event_key", "root_key")
-        # A snapshot row has no arrival time, and a struct with a null sorts first.
-        known = (
-            prefilter(roots, collects, ["root_key"])
-            .groupBy("root_key")
-            .agg(F.min(F.struct("arrived_us")).alias("known"))
-        )
-        unknown = materialize(
-            skew_join(collects, known, ["root_key"], "left")
-            .where("known IS NULL OR known.arrived_us > due_us")
-            .withColumn("overdue", F.coalesce(F.col("due_us") < clock, F.lit(False)))
+        is_collect = F.col("kind") == wire.COLLECT
+        alert = F.struct("seq", "data.transactionHash", "data.rootProfileId", "data.rootPubId")
+        events = (
+            with_column_once(parse_messages(stream), "kind", kind)
+            .where(F.col("kind").isNotNull())
+            .select(
+                "event_key",
+                "seq",
+                "arrived_us",
+                F.when(is_collect, root_key()).otherwise(F.col("event_key")).alias("root_key"),
+                F.when(is_collect, F.to_json(alert.cast(self.alerts.schema))).alias("alert"),
+            )
         )
-        overdue = unknown.where("overdue").select("*", *root_id_texts())
-        together(
-            self.spark,
-            lambda: self.alerts.write(number, overdue),
-            lambda: self._pending.write(number, unknown.where("NOT overdue")),
+        known = wrap_snapshots(self._snapshot).select(
+            F.col("event_key").alias("root_key"), F.lit(_BEFORE_ALL_MESSAGES).alias("arrived_us")
         )
-
-
-def _last_batch(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(BATCH) == rows.select(F.max(BATCH)).scalar())
+        firsts = union_all([new_events(events, self.layout), self.seed_stream(known)])
+        laned = self.layout.by_root(firsts, to_all_lanes=F.col("alert").isNull())
+        rows = union_all([laned.drop("event_key", "seq"), self.layout.ticks(stream, "max")])
+        overdue = process_shards(rows, ReportOverdue(self._patience * MICROS), "alert string")
+        return overdue.select(F.inline(F.array(F.from_json("alert", self.alerts.schema))))
 
 
 def overdue_collects_stream(
@@ -158,4 +107,4 @@ def overdue_collects_stream(
     """Alert on live collects whose publication is still unknown an hour after they arrived."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "overdue")
     job = replay(partial(OverdueCollects, spark, folder, tables.publications), tables.messages)
-    return job.alerts.read()
+    return with_table_seqs(job.alerts.read())

@@ -2,59 +2,54 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.dates import DAY, HOUR, floor_to
 from tollbook.functions.money import is_mirror_sale
 from tollbook.operators.events import valid_collects
-from tollbook.operators.relational import prefilter, restrict, top_per_key, union_all
-from tollbook.operators.sales import ROOT, shares, with_buyer
+from tollbook.operators.relational import last_per_key, top_per_key
+from tollbook.operators.sales import ROOT, shares
 from tollbook.scratch import new_folder
-from tollbook.sinks.log import BatchLog, UpdateLog
+from tollbook.sinks.log import BATCH, BatchLog, UpdateLog
 from tollbook.sources.tables import Tables
-from tollbook.streaming.job import MicroBatchJob
+from tollbook.streaming.job import LoggingJob
 from tollbook.streaming.replay import replay
 from tollbook.streaming.state import new_events
 
 
-def _not_before(rows: DataFrame, column: str, margin: int = 0) -> Column:
-    """A filter for times from `margin` before the rows' earliest on, which skips older files."""
-    earliest = rows.agg(F.min(column)).first()[0]
-    return F.lit(False) if earliest is None else F.col(column) >= max(earliest - margin, -(2**63))
-
-
-class HourlyCollects(MicroBatchJob):
+class HourlyCollects(LoggingJob):
     """Keeps `hours`: the purchases and the exact number of buyers in each hour of chain time."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         columns = "hour_start bigint, collects bigint, mirror_collects bigint, collectors bigint"
         self.hours = UpdateLog(spark, f"{folder}/hours", columns, keys=["hour_start"])
-        self._visits = BatchLog(spark, f"{folder}/visits", "hour_start bigint, buyer string")
+        super().__init__(spark, folder, self.hours)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = floor_to(F.col("block_time"), HOUR).alias("hour_start")
         collects = valid_collects(stream)
         narrow = collects.select("event_key", "seq", hour, "recipient_type", "collector")
-        return new_events(narrow).drop("event_key", "seq")
-
-    def process(self, rows: DataFrame, number: int) -> None:
-        hour, visit = ["hour_start"], self._visits.schema.names
-        recent = _not_before(rows, "hour_start")
-        visits = with_buyer(rows).select(*visit).distinct()
-        repeated = prefilter(self._visits.read(before=number).where(recent), visits, visit)
-        first_visits = self._visits.write(number, visits.join(repeated, visit, "left_anti"))
-        parts = [
-            self.hours.current(number, lambda stored: prefilter(stored.where(recent), rows, hour)),
-            rows.groupBy(*hour).agg(
-                F.count("*").alias("collects"),
-                F.count_if(is_mirror_sale()).alias("mirror_collects"),
-            ),
-            first_visits.select(*hour, F.lit(1).alias("collectors")),
-        ]
-        sums = (F.sum(name).alias(name) for name in self.hours.schema.names if name not in hour)
-        self.hours.write(number, union_all(parts).groupBy(*hour).agg(*sums).fillna(0, "collectors"))
+        # A stream cannot count distinct values, so each collect brings a second row for its buyer,
+        # of which only the hour's first gets through.
+        marks = new_events(narrow, self.layout).selectExpr(
+            "hour_start",
+            "recipient_type",
+            "stack(2, false, event_key, true, lower(collector)) AS (is_buyer, mark)",
+        )
+        is_buyer = F.col("is_buyer")
+        return (
+            marks.where(F.col("mark").isNotNull())
+            .dropDuplicates(["hour_start", "is_buyer", "mark"])
+            .groupBy("hour_start")
+            .agg(
+                F.count_if(~is_buyer).alias("collects"),
+                F.count_if(~is_buyer & is_mirror_sale()).alias("mirror_collects"),
+                F.count_if(is_buyer).alias("collectors"),
+            )
+        )
 
 
 def hourly_collects_stream(
@@ -65,12 +60,41 @@ def hourly_collects_stream(
     return replay(make_job, Tables(spark, data_dir).messages).hours.current()
 
 
-class TrendingPublications(MicroBatchJob):
+class Ranking(BatchLog):
+    """The leading roots of each window, from counts that only ever rise.
+
+    A root can be among a window's leaders only if it was among those of the last batch that counted
+    it. So a batch stores just its own leaders, and never reads the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, places: int):
+        columns = "window_start bigint, root_pro_id bigint, root_pub_id bigint, collects bigint"
+        super().__init__(spark, path, columns, compact=self._standings)
+        self._places = places
+
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        return top_per_key(counts, ["window_start"], [F.desc("collects"), *ROOT], self._places)
+
+    def _standings(self, versions: DataFrame) -> DataFrame:
+        return self._leaders(last_per_key(versions, ["window_start", *ROOT], BATCH))
+
+    def write(self, number: int, rows: DataFrame) -> DataFrame:
+        return super().write(number, self._leaders(rows))
+
+    def current(self) -> DataFrame:
+        """Each window's leaders as of now, numbered from 1 as `place`."""
+        standings = self._standings(self.read_numbered())
+        return standings.select("window_start", "place", *ROOT, "collects")
+
+
+class TrendingPublications(LoggingJob):
     """Keeps `ranking`: the most collected roots of each window of chain time.
 
     A window lasts `length` seconds, and one starts at every multiple of `slide`, which divides it.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -79,38 +103,21 @@ class TrendingPublications(MicroBatchJob):
         slide: int = 6 * HOUR,
         places: int = 5,
     ):
-        super().__init__(spark, folder)
-        count = "root_pro_id bigint, root_pub_id bigint, collects bigint"
-        self.ranking = UpdateLog(
-            spark,
-            f"{folder}/ranking",
-            f"window_start bigint, place int, {count}",
-            keys=["window_start", "place"],
-        )
-        self._counts = BatchLog(spark, f"{folder}/counts", f"slot bigint, {count}")
-        self._length, self._slide, self._places = length, slide, places
+        self.ranking = Ranking(spark, f"{folder}/ranking", places)
+        self._length, self._slide = length, slide
+        super().__init__(spark, folder, self.ranking)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = floor_to(F.col("block_time"), self._slide).alias("slot")
         collects = valid_collects(stream).select("event_key", "seq", slot, *ROOT)
-        return new_events(collects).drop("event_key", "seq")
-
-    def _per_window(self, counts: DataFrame) -> DataFrame:
-        ages = F.explode(F.lit(list(range(0, self._length, self._slide))))
-        start = F.try_subtract("slot", "age")
-        return counts.withColumn("age", ages).withColumn("window_start", start)
-
-    def process(self, rows: DataFrame, number: int) -> None:
-        per_slot = rows.groupBy("slot", *ROOT).agg(F.count("*").alias("collects"))
-        added = self._counts.write(number, per_slot)
-        nearby = self._counts.read().where(_not_before(added, "slot", margin=self._length))
-        totals = (
-            restrict(self._per_window(nearby), self._per_window(added), ["window_start"])
+        return (
+            new_events(collects, self.layout)
+            .withColumn("age", F.explode(F.lit(list(range(0, self._length, self._slide)))))
+            .withColumn("window_start", F.try_subtract("slot", "age"))
+            .where(F.col("window_start").isNotNull())
             .groupBy("window_start", *ROOT)
-            .agg(F.sum("collects").alias("collects"))
+            .agg(F.count("*").alias("collects"))
         )
-        order = [F.desc("collects"), *ROOT]
-        self.ranking.write(number, top_per_key(totals, ["window_start"], order, self._places))
 
 
 def trending_publications_stream(
@@ -121,14 +128,15 @@ def trending_publications_stream(
     return replay(make_job, Tables(spark, data_dir).messages).ranking.current()
 
 
-class PayeeBalances(MicroBatchJob):
+class PayeeBalances(LoggingJob):
     """Keeps `balances`: each payee's lifetime earnings per currency, from a stream of sales.
 
     The totals live in Spark's state store. Whole totals are written, so no batch is added twice.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         self.balances = UpdateLog(
             spark,
             f"{folder}/balances",
@@ -136,6 +144,7 @@ class PayeeBalances(MicroBatchJob):
             "as_platform double, last_block_time bigint",
             keys=["payee", "currency"],
         )
+        super().__init__(spark, folder, self.balances)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         earnings = (
@@ -146,9 +155,6 @@ class PayeeBalances(MicroBatchJob):
         per_payee = shares(stream).groupBy(*self.balances.keys)
         return per_payee.agg(F.count("*").alias("shares"), *earnings, last_sale)
 
-    def process(self, rows: DataFrame, number: int) -> None:
-        self.balances.write(number, rows)
-
 
 def payee_balances_stream(
     spark: SparkSession, data_dir: str, output: str | None = None

@@ -1,13 +1,23 @@
 """What all streaming jobs share: starting, seeding, and handling a micro-batch safely."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tollbook import files
 from tollbook.scratch import materialize, scratch_scope
+from tollbook.session import STATE_STORE
+from tollbook.sinks.editions import is_published, newest_edition, publish
+from tollbook.sinks.log import BatchLog
+from tollbook.streaming.state import Layout
 
 SEED = 0
+LANES_SETTING = "spark.tollbook.lanes"
+
+_SHARDS_PER_PARTITION = 8
 
 
 class StreamJob(ABC):
@@ -20,23 +30,79 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @cached_property
+    def layout(self) -> Layout:
+        """How the state is dealt out. It follows the settings of the job's first run for good."""
+        if not files.matching(self.spark, self.folder, "layout_*"):
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            lanes = int(self.spark.conf.get(LANES_SETTING, str(partitions.bit_length())))
+            shards = max(_SHARDS_PER_PARTITION * partitions, lanes)
+            files.create_marker(self.spark, f"{self.folder}/layout_{shards}_{lanes}")
+        [marker] = files.matching(self.spark, self.folder, "layout_*")
+        return Layout(*map(int, marker.split("_")[1:]))
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query, without its trigger and checkpoint."""
 
+    def seed_stream(self, rows: DataFrame) -> DataFrame:
+        """A table as a stream that delivers it in the job's first micro-batch, and never again."""
+        path = f"{self.folder}/seed"
+        if not is_published(self.spark, path):
+            publish(rows, path)
+        edition = files.escaped(newest_edition(self.spark, path))
+        return self.spark.readStream.schema(rows.schema).parquet(f"{edition}/part-*")
+
     def start(self, stream: DataFrame, every: int | None = None) -> StreamingQuery:
         """Look for input `every` so many seconds or, if that is None, stop once it is used up."""
+        for name, value in STATE_STORE.items():
+            if self.spark.conf.get(name, None) is None:
+                self.spark.conf.set(name, value)
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         if every is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{every} seconds").start()
 
+    def stored_state(self, name: str) -> DataFrame:
+        """The `key` and `value` of each entry that a processor's map holds after the last batch."""
+        checkpoint = f"{self.folder}/checkpoint"
+        operators = self.spark.read.format("state-metadata").load(checkpoint)
+        owner = operators.where(F.col("operatorProperties").contains(f'"{name}"')).first()
+        reader = self.spark.read.options(operatorId=owner.operatorId, stateVarName=name)
+        entries = reader.format("statestore").load(checkpoint)
+        return entries.selectExpr("user_map_key AS key", "user_map_value AS value")
+
+
+class LoggingJob(StreamJob):
+    """A job that writes what its streaming query yields to one table, a batch per micro-batch."""
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, folder: str, log: BatchLog):
+        super().__init__(spark, folder)
+        self._log = log
+
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming query. In `output_mode` 'update' it ends in an aggregation."""
+
+    def process(self, rows: DataFrame, number: int) -> None:
+        """Write one micro-batch, unless an earlier attempt did."""
+        if number < self._log.next_number():
+            # The state of a repeated micro-batch is saved only if its rows are computed again.
+            rows.write.format("noop").mode("append").save()
+        self._log.write(number, rows)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(lambda rows, batch_id: self.process(rows, SEED + 1 + batch_id))
+
 
 class MicroBatchJob(StreamJob):
-    """A job that finishes each micro-batch with batch operators, against tables of its own.
+    """A job that finishes each micro-batch with batch operators and several writes.
 
     Micro-batches are numbered from 1, after the `SEED`. Spark repeats one that did not finish, so
-    `process` must read only state from before its number, and make only repeatable writes.
+    `process` must make only repeatable writes.
     """
 
     def seed(self) -> None:
@@ -44,16 +110,16 @@ class MicroBatchJob(StreamJob):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. An aggregation in it yields the rows that it updated."""
+        """The streaming part of the job."""
 
     @abstractmethod
     def process(self, rows: DataFrame, number: int) -> None:
-        """Update state and output with the prepared rows of one micro-batch."""
+        """Update the outputs with the prepared rows of one micro-batch."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         with scratch_scope(self.spark):
             self.seed()
-        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._handle)
+        return self.prepare(stream).writeStream.foreachBatch(self._handle)
 
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
         # Reading the rows back in the job's own session restores adaptive execution, and with it

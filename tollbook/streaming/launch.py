@@ -1,33 +1,13 @@
 """Start the live ledger job from its settings, as `conf/ledger.example.toml` lays them out."""
 
-import os
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tollbook.database import Database
-from tollbook.sinks.jdbc import JdbcTarget
+from tollbook.config import Config, configured_policy, configured_snapshots, configured_target
 from tollbook.sinks.policy import WritePolicy
-from tollbook.sinks.targets import InsertOnlyTarget, Target, UpsertTarget
-from tollbook.sources.jdbc import read_snapshots
-from tollbook.sources.tables import Tables
 from tollbook.sources.topic import folder_topic, kafka_topic, without_type_prefix
 from tollbook.streaming.ledger import LedgerStream
 
-Config = Mapping[str, Any]
-
-
-def _given(section: Config, *names: str) -> dict[str, Any]:
-    return {name: section[name] for name in names if name in section}
-
-
-def _database(section: Config) -> Database:
-    properties = section.get("properties", {})
-    expanded = {name: os.path.expandvars(value) for name, value in properties.items()}
-    return Database(section["url"], expanded, **_given(section, "connections"))
-
 
 def _messages(spark: SparkSession, config: Config, policy: WritePolicy) -> DataFrame:
     topic = config["topic"]
@@ -41,29 +21,10 @@ def _messages(spark: SparkSession, config: Config, policy: WritePolicy) -> DataF
     return without_type_prefix(messages, prefix) if prefix else messages
 
 
-def _snapshots(spark: SparkSession, config: Config) -> dict[str, DataFrame]:
-    source = config["snapshots"]
-    if "folder" in source:
-        return Tables(spark, source["folder"]).snapshots()
-    naming = _given(source, "table_prefix", "row_id")
-    return read_snapshots(spark, _database(source), config["fee_modules"], **naming)
-
-
-def _target(spark: SparkSession, section: Config, update: bool, policy: WritePolicy) -> Target:
-    if "folder" in section:
-        return (UpsertTarget if update else InsertOnlyTarget)(spark, section["folder"], policy)
-    column_names = section.get("column_names", {})
-    return JdbcTarget(_database(section), section["table"], update, column_names, policy)
-
-
 def start_ledger(spark: SparkSession, config: Config, once: bool = False) -> StreamingQuery:
     """Start or resume the job. With `once` it stops when it has caught up with the topic."""
-    policy = WritePolicy(**config.get("writes", {}))
-    targets = [
-        _target(spark, config["insert_only"], update=False, policy=policy),
-        _target(spark, config["upsert"], update=True, policy=policy),
-    ]
-    snapshots = _snapshots(spark, config)
+    policy, snapshots = configured_policy(config), configured_snapshots(spark, config)
+    targets = [configured_target(spark, config, name) for name in ("insert_only", "upsert")]
     job = LedgerStream(spark, config["state"], snapshots, config["fee_modules"], targets)
     # The Kafka source itself holds a micro-batch back until its rows or its seconds are reached.
     every = policy.seconds if "folder" in config["topic"] else 1

@@ -1,91 +1,57 @@
 """Match the live collects with their publications, which can come at any time or never."""
 
-from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook import wire
 from tollbook.operators.envelopes import parse_messages, wrap_snapshots
-from tollbook.operators.events import (
-    check_events,
-    root_id_texts,
-    route_collects,
-    route_publications,
-    valid_events,
-    without_raw_text,
-)
-from tollbook.operators.sales import has_terms
+from tollbook.operators.events import check_events, root_id_texts, valid_events, without_raw_text
 from tollbook.operators.terms import FeeModules
-from tollbook.parallel import together
-from tollbook.scratch import cached, new_folder
+from tollbook.schemas import SEQ_DDL
+from tollbook.scratch import new_folder
 from tollbook.sinks.log import BatchLog
-from tollbook.sources.tables import Tables
-from tollbook.streaming.job import SEED, MicroBatchJob
+from tollbook.sources.tables import Tables, with_table_seqs
+from tollbook.streaming.job import LoggingJob
 from tollbook.streaming.replay import replay
-from tollbook.streaming.state import PublicationJoin, new_events
+from tollbook.streaming.state import Layout, PublicationJoin, new_events
 
 
-class MatchingJob(MicroBatchJob):
-    """A job that gets each collect once, as soon as its publication is known too.
+def _sale_events(envelopes: DataFrame, fee_modules: FeeModules) -> DataFrame:
+    valid = valid_events(without_raw_text(check_events(envelopes, fee_modules)))
+    return valid.where(F.col("event_type").isin(wire.COLLECT, wire.PUBLICATION))
 
-    Without a snapshot of `publications`, only those on the topic count.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        fee_modules: FeeModules,
-        publications: DataFrame | None = None,
-    ):
-        super().__init__(spark, folder)
-        self.join = PublicationJoin(spark, folder)
-        self._fee_modules = fee_modules
-        self._snapshot = publications
-
-    @abstractmethod
-    def record(self, sales: DataFrame, number: int) -> None:
-        """Write the output for the collects that a micro-batch completed, with their terms."""
-
-    def _valid(self, envelopes: DataFrame) -> DataFrame:
-        return valid_events(without_raw_text(check_events(envelopes, self._fee_modules)))
-
-    def seed(self) -> None:
-        if self._snapshot is not None and not self.join.publications.next_number():
-            valid = self._valid(wrap_snapshots({"publications": self._snapshot}))
-            self.join.publications.add(SEED, route_publications(valid))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_events(self._valid(parse_messages(stream)))
-
-    def process(self, rows: DataFrame, number: int) -> None:
-        released = self.join.release(route_publications(rows), number)
-        with cached(self.join.match(route_collects(rows), number)) as matched:
-            sales = matched.where(has_terms()).unionByName(released)
-            together(
-                self.spark,
-                lambda: self.record(sales, number),
-                lambda: self.join.hold(matched, number),
-            )
+def first_sales(
+    messages: DataFrame, fee_modules: FeeModules, layout: Layout, *known: DataFrame
+) -> DataFrame:
+    """Each collect once, with its terms, as soon as its publication has arrived too or is `known`."""
+    events = _sale_events(parse_messages(messages), fee_modules)
+    join = PublicationJoin(events, layout)
+    keyed = join.packed(events).withColumn("event_key", F.coalesce("event_key", "root_key"))
+    return join.sales(join.match(new_events(keyed, layout), *known))
 
 
-class CollectMatcher(MatchingJob):
+class CollectMatcher(LoggingJob):
     """Appends each collect to `matches` with its terms and with how long it waited for them."""
 
     def __init__(
         self, spark: SparkSession, folder: str, fee_modules: FeeModules, publications: DataFrame
     ):
-        super().__init__(spark, folder, fee_modules, publications)
         self.matches = BatchLog(
             spark,
             f"{folder}/matches",
-            "seq bigint, transaction_hash string, root_profile_id string, root_pub_id string, "
-            "fee_type int, currency string, raw_amount string, released_seq bigint, wait_ms bigint",
+            f"seq {SEQ_DDL}, transaction_hash string, root_profile_id string, root_pub_id string, "
+            f"fee_type int, currency string, raw_amount string, released_seq {SEQ_DDL}, wait_ms long",
         )
+        self._fee_modules, self._snapshot = fee_modules, {"publications": publications}
+        super().__init__(spark, folder, self.matches)
 
-    def record(self, sales: DataFrame, number: int) -> None:
-        matches = sales.select(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        offers = _sale_events(wrap_snapshots(self._snapshot), self._fee_modules)
+        known = self.seed_stream(PublicationJoin.packed(offers))
+        return first_sales(stream, self._fee_modules, self.layout, known).select(
             "seq",
             F.col("hash").alias("transaction_hash"),
             *root_id_texts(),
@@ -95,7 +61,6 @@ class CollectMatcher(MatchingJob):
             "released_seq",
             F.expr("(released_us - arrived_us) div 1000").alias("wait_ms"),
         )
-        self.matches.write(number, matches)
 
 
 def late_publication_join_stream(
@@ -104,4 +69,4 @@ def late_publication_join_stream(
     """Hold each live collect until its publication arrives, and emit it once with the terms."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "matches")
     make_job = partial(CollectMatcher, spark, folder, tables.fee_modules, tables.publications)
-    return replay(make_job, tables.messages).matches.read()
+    return with_table_seqs(replay(make_job, tables.messages).matches.read())

@@ -2,119 +2,57 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.dates import floor_div
-from tollbook.operators.relational import prefilter, skew_join
-from tollbook.parallel import together
-from tollbook.scratch import materialize, new_folder
-from tollbook.sinks.log import BatchLog, UpdateLog
+from tollbook.scratch import new_folder
+from tollbook.sinks.log import UpdateLog
 from tollbook.sources.tables import Tables
-from tollbook.streaming.job import MicroBatchJob
+from tollbook.streaming.job import LoggingJob
+from tollbook.streaming.processors import TrackSessions
 from tollbook.streaming.replay import replay
-from tollbook.streaming.state import new_events
+from tollbook.streaming.state import new_events, process_shards
 
 SESSION_GAP = 1_800
 # A burst has at least this many collects, and lasts at most this many seconds per collect.
 BURST_COLLECTS, BURST_PACE = 10, 10
 
+_SESSION = (
+    "collector string, session_start bigint, session_end bigint, collects bigint, "
+    "transactions bigint, publications bigint"
+)
 
-def sessionize(purchases: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """One row per run of a collector's purchases with at most `gap` seconds between them.
 
-    Purchases in one slot of the gap's length always share a session. So only slots are put in
-    order, and the window is bounded by the calendar however much a collector buys.
-    """
-    slotted = purchases.withColumn("slot", floor_div(F.col("block_time"), gap))
-    in_order = Window.partitionBy("collector").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_order) <= gap
-    starts = (
-        slotted.groupBy("collector", "slot")
-        .agg(F.min("block_time").alias("first"), F.max("block_time").alias("last"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
-        .select("collector", "slot", F.max("opening").over(in_order).alias("session_start"))
-    )
-    collects, duration = F.col("collects"), F.col("session_end") - F.col("session_start")
-    return (
-        skew_join(slotted, starts, ["collector", "slot"])
-        .groupBy("collector", "session_start")
-        .agg(
-            F.max("block_time").alias("session_end"),
-            F.count("*").alias("collects"),
-            F.count_distinct("transaction_hash").alias("transactions"),
-            F.count_distinct("root_profile_id", "root_pub_id").alias("publications"),
-        )
-        .withColumn("burst", (collects >= BURST_COLLECTS) & (duration <= BURST_PACE * collects))
-    )
-
-
-class CollectorSessions(MicroBatchJob):
+class CollectorSessions(LoggingJob):
     """Keeps a table of sessions current, from a stream of archived collects.
 
-    A micro-batch rebuilds the sessions within reach of its rows. A session that a late row has
-    moved or joined to another is left without counts, which marks it as gone.
+    A session is a run of a collector's purchases with at most `gap` seconds between them. One that
+    a late row has moved or joined to another is left without counts, which marks it as gone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
-        super().__init__(spark, folder)
-        self._sessions = UpdateLog(
-            spark,
-            f"{folder}/sessions",
-            "collector string, session_start bigint, session_end bigint, collects bigint, "
-            "transactions bigint, publications bigint, burst boolean",
-            keys=["collector", "session_start"],
-        )
-        self._purchases = BatchLog(
-            spark,
-            f"{folder}/purchases",
-            "collector string, block_time bigint, transaction_hash string, "
-            "root_profile_id bigint, root_pub_id bigint",
-        )
+        keys = ["collector", "session_start"]
+        self._sessions = UpdateLog(spark, f"{folder}/sessions", f"{_SESSION}, burst boolean", keys)
         self._gap = gap
+        super().__init__(spark, folder, self._sessions)
 
     def sessions(self) -> DataFrame:
         """The sessions as of now, each collector's last one included."""
         return self._sessions.current().where(F.col("collects").isNotNull())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        named = stream.where(F.col("collector").isNotNull()).withColumns(
-            {
-                "collector": F.lower("collector"),
-                "event_key": F.expr("transaction_hash || ':' || string(log_index)"),
-            }
-        )
-        columns = self._purchases.schema.names
-        return new_events(named.select("event_key", *columns), "block_time").select(*columns)
-
-    def _within_reach(self, rows: DataFrame, number: int) -> DataFrame:
-        """The stored sessions that the new rows could extend."""
-        reach = rows.groupBy("collector").agg(
-            (F.min("block_time") - self._gap).alias("low"),
-            (F.max("block_time") + self._gap).alias("high"),
-        )
-        stored = self._sessions.current(number, lambda table: prefilter(table, rows, ["collector"]))
-        return (
-            skew_join(stored, reach, ["collector"])
-            .where("session_end >= low AND session_start <= high")
-            .select("collector", "session_start", "session_end")
-        )
-
-    def process(self, rows: DataFrame, number: int) -> None:
-        outdated, _ = together(
-            self.spark,
-            lambda: materialize(self._within_reach(rows, number)),
-            lambda: self._purchases.write(number, rows),
-        )
-        spans = (
-            outdated.union(rows.select("collector", "block_time", "block_time"))
-            .groupBy("collector")
-            .agg(F.min("session_start").alias("low"), F.max("session_end").alias("high"))
-        )
-        purchases = skew_join(self._purchases.read(), spans, ["collector"])
-        rebuilt = sessionize(purchases.where("block_time BETWEEN low AND high"), self._gap)
-        keys = list(self._sessions.keys)
-        self._sessions.write(number, rebuilt.join(outdated.select(*keys), keys, "full"))
+        named = stream.where(F.col("collector").isNotNull()).selectExpr(
+            "transaction_hash || ':' || string(log_index) AS event_key",
+            "lower(collector) AS collector",
+            "block_time",
+            "transaction_hash",
+            "string(root_profile_id) || ':' || string(root_pub_id) AS root",
+        )
+        purchases = new_events(named, self.layout, "block_time").drop("event_key")
+        sharded = self.layout.by_key(purchases, "collector")
+        collects, duration = F.col("collects"), F.col("session_end") - F.col("session_start")
+        burst = (collects >= BURST_COLLECTS) & (duration <= BURST_PACE * collects)
+        return process_shards(sharded, TrackSessions(self._gap), _SESSION).withColumn("burst", burst)
 
 
 def collector_sessions_stream(
