@@ -4,22 +4,28 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tollbook import models, plans, streaming
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function whose parameters start with `(spark, data_dir)`, by name."""
-    modules = (
-        importlib.import_module(found.name)
-        for package in (plans, streaming, models)
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    )
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every function of the modules whose parameters start with `(spark, data_dir)`, by name."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs on the ledger's tables, by name."""
+    names = (
+        found.name
+        for package in (plans, streaming, models)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+    return jobs_of(*map(importlib.import_module, names))
