@@ -17,9 +17,9 @@ SYLLABLES = {
 
 def prose(seed: int, words: int, language: str = "north") -> str:
     random = Random(seed)
-    endings = [" "] * 12 + [", ", ". ", ".\n"]
+    syllables, endings = SYLLABLES[language], [" "] * 12 + [", ", ". ", ".\n"]
     return "".join(
-        "".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) + random.choice(endings)
+        "".join(random.choices(syllables, k=random.randint(1, 4))) + random.choice(endings)
         for _ in range(words)
     ).strip()
 

@@ -21,7 +21,7 @@ def rendered(turns) -> str:
 def test_only_conversations_that_begin_no_other_are_rendered(spark, part_turns):
     random, turns = Random(0), [("user", "hi"), ("assistant", "hi"), ("assistant", "héllo 😀")]
     talks = [tuple(random.choices(turns, k=random.randint(1, 5))) for _ in range(150)]
-    rows = [(n, n % 3 + 2 * at, *turn) for n, own in enumerate(talks) for at, turn in enumerate(own)]
+    rows = [(n, n % 3 + 2 * at, *one) for n, own in enumerate(talks) for at, one in enumerate(own)]
     expected = {
         (talks.index(talk), len(talk), talks.count(talk)): rendered(talk)
         for talk in talks

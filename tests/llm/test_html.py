@@ -67,7 +67,8 @@ def test_blocks_survive_sloppy_markup(html, blocks):
 
 def test_backpropagation_matches_finite_differences():
     random, offsets = np.random.default_rng(0), np.array([0, 2, 2, 7, 8])
-    weights = recurrent.Weights(*(4.0 * w.astype(float) for w in recurrent.initial_weights(5, random)))
+    small = recurrent.initial_weights(5, random)
+    weights = recurrent.Weights(*(4 * part.astype(float) for part in small))
     features, labels = random.standard_normal((8, 5)), random.integers(0, 2, 8)
 
     def loss(**changed) -> float:

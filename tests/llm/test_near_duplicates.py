@@ -115,7 +115,7 @@ def test_vector_links_are_those_of_all_pairs(spark, chunk_rows):
 
 
 def test_odd_vectors_link_with_nothing_and_a_cosine_at_the_threshold_links(spark):
-    useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf]] * 2
+    useless = [None, [], [0.0, -0.0], [1, None], [1, math.nan], [1, math.inf], [-math.inf]] * 2
     rows = [(20, [1, 0, 0, 0]), (21, [9, 3, 3, 1]), (22, [9, -3, -3, -1.001]), (23, [1, 0, 0])]
     rows += [(24, [3e38, 3e38]), (24, [3e38, 3e38]), (None, [1e-40, 1e-40]), *enumerate(useless)]
     embeddings = frame(spark, rows, VECTORS).withColumns({"node": F.lit(1), "kept": F.lit(2)})

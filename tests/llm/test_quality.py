@@ -65,7 +65,8 @@ def test_flat_trees_learn_an_interaction_and_agree_with_walking_them():
 
 def test_both_models_tell_unseen_prose_from_unseen_junk(spark, trees, ngrams):
     docs, _ = labelled(spark, 120, first_seed=1_000)
-    assert all(row.predicted == (row.doc_id % 4 > 0) for row in score_quality(docs, trees).collect())
+    scored = score_quality(docs, trees).collect()
+    assert all(row.predicted == (row.doc_id % 4 > 0) for row in scored)
     judged = apply_quality_rules(docs, ngrams).collect()
     assert all(row.kept == (row.doc_id % 4 > 0) for row in judged)
     assert np.mean([row.probability for row in judged]) == pytest.approx(0.75, abs=0.03)

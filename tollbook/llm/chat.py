@@ -85,8 +85,8 @@ def format_conversations(log: DataFrame, part_turns: int = PART_TURNS) -> DataFr
     `part_turns` goes on in further rows, whose texts follow each other by `part`.
 
     A repeated row counts once. Turns without a number come first, and different turns with one
-    number are ordered by their hash. A null role is `unknown` and a null text is empty. Rows without
-    a `conv_id` belong to no conversation and are left out. An empty log gives no rows.
+    number are ordered by their hash. A null role is `unknown` and a null text is empty. Rows
+    without a `conv_id` belong to no conversation and are left out. An empty log gives no rows.
     """
     turn = F.struct(
         "turn",

@@ -1,7 +1,8 @@
 """Extract the main text of web pages with a recurrent block labeller (Leonhardt et al., 2020).
 
 A page is a sequence of text blocks. Each block is a vector of its tag path and its hashed words,
-and a bidirectional LSTM decides for every block, in view of the whole page, whether it is main text.
+and a bidirectional LSTM decides for every block, in view of the whole page, whether it is main
+text.
 """
 
 from collections.abc import Iterable, Sequence

@@ -116,8 +116,8 @@ class _Page:
         for _ in range(self._random.choice([0, 1, 1, 2, 3, 5, 8, 12, 20, 40][not marked :])):
             body += self._main_part(paragraph)
             if self._chance(0.08):
-                cue = self._random.choice(["advert", "sharing", "sidebar", "form", "notice", "menu"])
-                body += self._furniture(cue, marked=True)
+                inserts = ["advert", "sharing", "sidebar", "form", "notice", "menu"]
+                body += self._furniture(self._random.choice(inserts), marked=True)
         for cue in ("footer", "comments"):
             body += self._furniture(cue, marked=True) if self._chance(0.12) else ""
         if self._markup == "semantic":

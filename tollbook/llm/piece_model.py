@@ -36,7 +36,7 @@ class _Merges:
         self._known: dict[int, bool] = {}
 
     def _history(self, piece: int) -> list[tuple[float, str, str]]:
-        """The score of each merge in a piece, with its outer symbols until then, and an end mark."""
+        """Each merge's score with the piece's outer symbols until then, and an end mark."""
         if piece not in self._histories:
             symbols, history, best = list(self._spellings[piece]), [], 0.0
             while best > -math.inf:
@@ -56,7 +56,7 @@ class _Merges:
             return False
         if left not in self._spellings:
             return True
-        # Replay both pieces' merges by falling score, and watch the two symbols that face each other.
+        # Replay both pieces' merges by falling score, and watch the symbols that face each other.
         lefts, rights = self._history(left), self._history(right)
         done_left = done_right = 0
         while True:
@@ -172,7 +172,8 @@ class PieceModel:
         ids = np.where((ids >= 0) & (ids < len(self._scores)), ids, self._unknown).astype(np.int32)
         data, piece_offsets = Texts.of(self._surfaces.take(ids))
         texts = Texts(data, piece_offsets[offsets]).to_arrow().to_pylist()
-        return pa.array([text.removeprefix(b" " * self._leading_space) for text in texts], pa.binary())
+        added = b" " if self._leading_space else b""
+        return pa.array([text.removeprefix(added) for text in texts], pa.binary())
 
 
 def load_piece_model(path: str) -> PieceModel:

@@ -94,7 +94,8 @@ def gradients(
         squashed = np.tanh(cells[:, now])
         d_cell = d_cells[:, now] + d_hidden[:, now] * read * (1 - squashed**2)
         d_keep = d_cell * (cells[:, before] if step else 0)
-        parts = d_cell * (2 * candidate - 1), d_keep, d_hidden[:, now] * squashed, 2 * d_cell * write
+        d_write, d_read = d_cell * (2 * candidate - 1), d_hidden[:, now] * squashed
+        parts = d_write, d_keep, d_read, 2 * d_cell * write
         d_gates[:, now] = np.concatenate(parts, axis=2) * gates[:, now] * (1 - gates[:, now])
         if step:
             earlier[:, now] = hidden[:, before]

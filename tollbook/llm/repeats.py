@@ -125,7 +125,7 @@ def _fetch(texts: DataFrame, segments: DataFrame) -> DataFrame:
 def _occurrences(
     texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_crowd: int, report: _Report
 ) -> DataFrame:
-    """The (`source`, `start`, `length`, `group`) of repeats in (`source`, `copied`, `text`) rows."""
+    """Repeats in (`source`, `copied`, `text`) rows, as (`source`, `start`, `length`, `group`)."""
     segments = materialize(_segments(texts, window, anchor_sizes[0]))
     anchors = segments.groupBy("anchor").agg(
         F.expr("count(*) > 1 OR bool_or(copied OR looped) AS repeated"),
@@ -178,9 +178,9 @@ def _chained(found: DataFrame) -> DataFrame:
     """Join the groups that continue each other at all their occurrences."""
     firsts = found.groupBy("group").agg(F.min(F.struct("source", "start", "length")).alias("first"))
     # They do so if they overlap, and their occurrences lie alike relative to the first one.
-    layout = F.bit_xor(F.xxhash64("source", F.col("start") - F.col("first.start")))
-    groups = skew_join(found, firsts, ["group"]).groupBy("group", "first").agg(layout.alias("layout"))
-    chains = _with_runs(groups.select("*", "first.*"), "layout", "source")
+    layout = F.bit_xor(F.xxhash64("source", F.col("start") - F.col("first.start"))).alias("layout")
+    groups = skew_join(found, firsts, ["group"]).groupBy("group", "first")
+    chains = _with_runs(groups.agg(layout).select("*", "first.*"), "layout", "source")
     heads = chains.groupBy("layout", "source", "run").agg(
         F.min(F.struct("start", "group"))["group"].alias("group"),
         F.expr("max(start + length) - min(start) AS length"),
@@ -203,10 +203,12 @@ def _widened(docs: DataFrame, found: DataFrame, step: int) -> DataFrame:
     """Extend each group both ways, past the ends of its segments, until its occurrences differ."""
     texts, finished = docs.select(_source(), _content().alias("text")), []
     while True:
-        before = f"reverse(hex(substr(text, greatest(start - {step}, 0) + 1, least(start, {step}))))"
+        reach = f"least(start, {step})"
+        before = f"reverse(hex(substr(text, start - {reach} + 1, {reach})))"
         after = f"hex(substr(text, start + length + 1, {step}))"
         gains = texts.join(found, "source").groupBy("group").agg(
-            _bytes_in_common(before, step).alias("left"), _bytes_in_common(after, step).alias("right")
+            _bytes_in_common(before, step).alias("left"),
+            _bytes_in_common(after, step).alias("right"),
         )
         wider = skew_join(found, gains, ["group"]).selectExpr(
             "group",

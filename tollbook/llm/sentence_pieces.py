@@ -1,8 +1,8 @@
 """Encode documents as SentencePiece ids, and decode ids to text.
 
 A task concatenates the words of a batch that it has not met yet and builds their suffix array. Two
-binary searches give all occurrences of a piece (see `lattice`), and the edges are sorted by position
-and relaxed (see `piece_model`). Nothing is shuffled.
+binary searches give all occurrences of a piece (see `lattice`), and the edges are sorted by
+position and relaxed (see `piece_model`). Nothing is shuffled.
 """
 
 from collections.abc import Iterable, Iterator
