@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate and pack.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works
-on all that the stage before it kept. All but the last return the columns of `docs`, further ones
-included. A null text counts as empty, other nulls are carried along, and no rows give no rows.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the stage before it kept. All but the last return the columns of `docs`, further
+ones included. A null text counts as empty, other nulls are carried along, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or resemble none of the languages that `lang` names."""
+    """Drop the documents that have no letter or resemble no language that `lang` names."""
     docs = on_all_cores(docs, "doc_id")
     return keep_known_languages(docs, fit_profiles(docs))
 
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages. Each result is written to the shared folder and reread."""
+    """Take `documents` through all stages. Each result is written as Parquet and reread."""
     docs = _documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
