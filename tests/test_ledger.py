@@ -30,7 +30,11 @@ from tollbook.functions.dates import epoch_seconds
 from tollbook.plans.archive import exact_settlement
 from tollbook.plans.catalog import paid_publication_catalog
 from tollbook.plans.ledger import DEFAULT_REWIND_START, fee_ledger_backfill, fee_ledger_rewind
-from tollbook.plans.repair import ledger_late_settings_repair, ledger_restatement
+from tollbook.plans.repair import (
+    ledger_block_repair,
+    ledger_late_settings_repair,
+    ledger_restatement,
+)
 from tollbook.plans.revenue import write_statements
 from tollbook.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY
 from tollbook.sinks.editions import read_published
@@ -129,6 +133,15 @@ def test_a_month_that_lost_its_sales_has_no_statements_after_a_rerun(spark, tmp_
     assert months_after([9]) == {9}
 
 
+def test_recovered_blocks_are_merged_into_a_copy_and_a_rerun_changes_nothing(spark, tmp_path):
+    sound = [sale("anchor"), sale("damaged"), sale("too early", blk_num=0, block_time=0)]
+    data_dir = write_tables(tmp_path, stored_ledger=[sound[0], sound[1] | {"blk_num": 0}, sound[2]])
+    for _ in range(2):
+        assert ledger_block_repair(spark, data_dir, f"{tmp_path}/out").count() == 2
+        repaired = UpsertTarget(spark, f"{tmp_path}/out/target").read()
+        assert_same_rows(repaired.collect(), frame(spark, sound, LEDGER).collect())
+
+
 def test_corrections_of_two_spellings_of_a_key_merge_to_the_later_one(spark, tmp_path):
     copies = (collect("0xa", logIndex=index, collector=index) for index in ("7", "07"))
     messages = topic(decimals("0x1", 2), publication(), *copies, rate("0x2", 100))

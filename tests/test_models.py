@@ -57,15 +57,12 @@ def test_recommendations_are_new_to_the_buyer_and_beat_popularity(result, sales)
 
 
 def test_a_list_is_the_head_of_the_ranking_of_all_creators(spark):
-    rows = [
-        sale(f"0x{buyer}:{step}", collector=address(buyer), root_pro_id=buyer * step % 37)
-        for buyer in range(1, 30)
-        for step in range(buyer % 7 + 1)
-    ]
-    rows += [sale(f"0x{creator}", collector=address(99), root_pro_id=creator) for creator in range(5, 1_100)]
+    bought = {(buyer, buyer * step % 37) for buyer in range(1, 30) for step in range(buyer % 7 + 1)}
+    bought |= {(99, creator) for creator in range(5, 1_100)}
+    rows = [sale(str(pair), collector=address(pair[0]), root_pro_id=pair[1]) for pair in bought]
     ledger = frame(spark, rows, LEDGER).withColumn("block_time", F.lit(0))
     everything = recommend.recommend_creators(ledger, places=1_100).collect()
-    assert len(everything) == 30 * 1_100 - len({(row["collector"], row["root_pro_id"]) for row in rows})
+    assert len(everything) == 30 * 1_100 - len(bought)
     short = recommend.recommend_creators(ledger, places=3).collect()
     assert_same_rows(short, [row for row in everything if row.place <= 3])
 

@@ -38,7 +38,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def date_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Date the data files of a finished write so that a stream takes them in their written order."""
+    """Date the data files of a finished write so that a stream takes them in order."""
     store, marker = _locate(spark, f"{folder}/_SUCCESS")
     finished = store.getFileStatus(marker).getModificationTime()
     for time, name in enumerate(matching(spark, folder, "part-*"), finished):

@@ -38,10 +38,11 @@ def _favourites(histories: DataFrame, creators: DataFrame) -> DataFrame:
 
 def _closeness(histories: DataFrame, favourites: DataFrame) -> DataFrame:
     """For each `favourite` and `candidate`, the candidate's share of the favourite's votes."""
+    both_ways = "stack(2, favourite, candidate, candidate, favourite) AS (favourite, candidate)"
     votes = (
         skew_join(histories, favourites, ["buyer"])
         .where("candidate != favourite")
-        .selectExpr("stack(2, favourite, candidate, candidate, favourite) AS (favourite, candidate)")
+        .selectExpr(both_ways)
         .groupBy("favourite", "candidate")
         .count()
     )
@@ -62,8 +63,8 @@ def _ranked(candidates: DataFrame, keys: Sequence[str], score: Column) -> DataFr
 def recommend_creators(ledger: DataFrame, end: date = TRAINING_END, places: int = 10) -> DataFrame:
     """For each buyer before `end`, the best-scoring of all creators that are new to them.
 
-    Those lie among the first `breadth + places` of the favourite's neighbours or of the most popular
-    creators, so the lists are exact although no buyer is scored against all creators.
+    Those lie among the first `breadth + places` of the favourite's neighbours or of the most
+    popular creators, so the lists are exact although no buyer is scored against all creators.
     """
     training = with_buyer(ledger.where(F.col("block_time") < epoch_seconds(end)))
     histories, pairs = materialize_measured(

@@ -75,7 +75,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """One envelope for every message, well-formed or not. Works on streams too."""
     payload = F.col("payload")
     exact = F.when(payload.rlike(_MAY_BE_RESPELLED), _numbers_as_strings()).otherwise(payload)
-    # The parser ignores text after a value. A payload is exactly one value if the seal comes second.
+    # The parser ignores text after a value. A payload is just one value if the seal comes second.
     framed = F.concat(F.lit(f'{{"{_SEAL}":['), exact, F.lit(f',{{"type":"{_SEAL}"}}]}}'))
     parsed = with_column_once(messages, "frame", F.from_json(framed, _FRAME, _STRICT_JSON))
     message, following = (F.get(f"frame.{_SEAL}", place) for place in (0, 1))

@@ -127,3 +127,13 @@ class Settings:
         for add in (self.with_decimals, self.with_treasury, self.with_rate):
             rows = add(rows, known_before)
         return rows
+
+    def with_origins(self, rows: DataFrame) -> DataFrame:
+        """Add to priced sales as `origins` the `seq` of the messages that set their settings."""
+        positions = dict.fromkeys(wire.SETTING_TYPES, _CHAIN_POSITION)
+        positions[wire.CURRENCY] = _TOKEN_POSITION.format(time=_END_OF_TIME)
+        rows = rows.withColumn("origins", F.array())
+        for setting, position in positions.items():
+            found = self._look_up(rows, setting, position, None)
+            rows = found.withColumn("origins", F.concat("origins", F.array("_change.seq")))
+        return rows.withColumn("origins", F.array_compact("origins")).drop("_change")

@@ -179,9 +179,9 @@ def _circling(ledger: DataFrame) -> DataFrame:
     received = payments(ledger).groupBy(F.col("payee").alias("wallet")).count()
     members = materialize(find_rings(ledger).join(received, "wallet"))
     closedness = F.expr("sum(inside_payments) / sum(count + outside_payments) AS closedness")
+    inside = "inside_payments / (inside_payments + outside_payments)"
     return skew_join(members, members.groupBy("ring").agg(closedness), ["ring"]).selectExpr(
-        "wallet AS buyer",
-        "pow(closedness, 2) * inside_payments / (inside_payments + outside_payments) AS circle_share",
+        "wallet AS buyer", f"pow(closedness, 2) * {inside} AS circle_share"
     )
 
 

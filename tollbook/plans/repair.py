@@ -1,4 +1,4 @@
-"""Find and correct ledger rows that were priced on outdated settings."""
+"""Find and correct ledger rows that were priced on outdated settings or damaged later."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from tollbook.functions.money import MONEY_TOLERANCE, fee_split, token_amount
 from tollbook.functions.values import differs, names_where
 from tollbook.operators.dedup import admit
+from tollbook.operators.ordered import range_slices, with_running
 from tollbook.operators.pricing import ledger_rows, price, unpriceable_reason
-from tollbook.operators.relational import first_per_key, prefilter, skew_join, with_column_once
+from tollbook.operators.relational import (
+    first_per_key,
+    prefilter,
+    skew_join,
+    union_all,
+    with_column_once,
+)
 from tollbook.operators.routed import RoutedEvents
 from tollbook.operators.sales import ROOT, attach_terms, has_sound_position
 from tollbook.operators.settings import Settings
@@ -189,3 +196,58 @@ def ledger_restatement(
     corrections = materialize(restate(target.read(), tables.offers, settings))
     target.merge(corrections)
     return corrections.select(*LEDGER_KEY, *_LOOKED_UP, *LEDGER_MONEY, "old_plt_amount")
+
+
+def _with_nearest_anchors(times: DataFrame) -> DataFrame:
+    """Add the nearest times that have a `block`, at or `before` and at or `after`."""
+    anchor = F.when(F.col("block").isNotNull(), F.struct("block_time", "block"))
+    order = {"keys": [], "order": ["block_time"], "slices": range_slices("block_time")}
+    looked_back = with_running(times, "before", F.max, anchor, **order)
+    return with_running(looked_back, "after", F.min, anchor, descending=True, **order)
+
+
+def recover_blocks(ledger: DataFrame, *records: DataFrame) -> DataFrame:
+    """A block number for each sale that has its log index in place of one, and its `basis`.
+
+    Anchors are the undamaged sales and the (`block_time`, `block_number`) of other `records`. The
+    number is that of an anchor of the 'same_time', or is 'interpolated' between the nearest two. If
+    one side has none it is 'unknown', and stays.
+    """
+    is_damaged = F.col("blk_num") == F.col("log_idx")
+    sales = ledger.select("block_time", F.when(~is_damaged, F.col("blk_num")).alias("block_number"))
+    dated = union_all([sales, *(rows.select(*sales.columns) for rows in records)])
+    times = materialize(dated.groupBy("block_time").agg(F.min("block_number").alias("block")))
+
+    def beyond_before(value: str, field: str) -> Column:
+        return F.col(value).cast("decimal(20, 0)") - F.col("before")[field]
+
+    rise = beyond_before("after.block", "block") * beyond_before("block_time", "block_time")
+    span = beyond_before("after.block_time", "block_time")
+    on_line = F.col("before.block") + F.call_function("div", rise - F.pmod(rise, span), span)
+    block = F.when(span == 0, F.col("block")).when(span > 0, on_line).otherwise(F.col("blk_num"))
+    basis = F.when(span == 0, "same_time").when(span > 0, "interpolated").otherwise("unknown")
+    return skew_join(ledger.where(is_damaged), _with_nearest_anchors(times), ["block_time"]).select(
+        *LEDGER_KEY,
+        block.alias("blk_num"),
+        basis.alias("basis"),
+        F.col("before.block").alias("block_before"),
+        F.col("after.block").alias("block_after"),
+    )
+
+
+def ledger_block_repair(
+    spark: SparkSession, data_dir: str, output: str | None = None, upsert: Target | None = None
+) -> DataFrame:
+    """Recover the block numbers that were overwritten with the log index, and list them.
+
+    They are written to `<output>/corrections`, and merged into `upsert` or else into a copy of the
+    stored ledger in `<output>/target`.
+    """
+    tables, output = Tables(spark, data_dir), output or new_folder(spark, "block_repair")
+    ledger = upsert.read() if upsert else tables.ledger
+    recovered = recover_blocks(ledger, tables.collects, tables.publications)
+    corrections = publish(recovered, f"{output}/corrections")
+    known = corrections.where("basis != 'unknown'").select(*LEDGER_KEY, "blk_num")
+    target = upsert or UpsertTarget(spark, f"{output}/target").seed(ledger)
+    target.merge(ledger.where("blk_num = log_idx").drop("blk_num").join(known, list(LEDGER_KEY)))
+    return corrections

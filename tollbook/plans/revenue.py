@@ -11,7 +11,7 @@ from tollbook.functions.money import is_mirror_sale, significant
 from tollbook.operators.ordered import percentile_rank, quantile_slices, with_running
 from tollbook.operators.relational import prefilter, skew_join, top_per_key
 from tollbook.operators.sales import ROOT, shares
-from tollbook.scratch import materialize, new_folder
+from tollbook.scratch import materialize, materialize_measured, new_folder
 from tollbook.sinks.editions import publish
 from tollbook.sources.tables import Tables
 
@@ -262,3 +262,47 @@ def estimate_price_quantiles(ledger: DataFrame, accuracy: int = 2_000) -> DataFr
 def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of prices paid."""
     return estimate_price_quantiles(Tables(spark, data_dir).ledger)
+
+
+def bridge_revenue(ledger: DataFrame) -> DataFrame:
+    """Each currency's `gross` of a month and of the one before, split by the buyers' `movement`.
+
+    A buyer is 'new' in their first month, 'retained' if they also bought the month before, and else
+    'returning'. They have 'lapsed' in the first month without a purchase. Sales without a collector
+    are 'unknown'. So the movements' `change` adds up to the currency's.
+    """
+    buyer_months = ["currency", F.lower("collector").alias("buyer"), utc_month().alias("month")]
+    monthly, last_month = materialize_measured(
+        ledger.groupBy(*buyer_months).agg(F.sum("amount").alias("gross")), F.max("month")
+    )
+    # A buyer has one row per month, so this window is bounded by the calendar.
+    in_order, month = Window.partitionBy("currency", "buyer").orderBy("month"), F.col("month")
+    before, following = F.lag(month).over(in_order), F.add_months(month, 1)
+    retained = before == F.add_months(month, -1)
+    movement = F.when(before.isNull(), "new").when(retained, "retained").otherwise("returning")
+    described = monthly.withColumns(
+        {
+            "movement": movement,
+            "previous_gross": F.when(retained, F.lag("gross").over(in_order)).otherwise(0.0),
+            "lapses": F.nullif(following, F.lead(month).over(in_order)),
+        }
+    )
+    moves = described.selectExpr(
+        "currency",
+        "buyer",
+        "stack(2, month, movement, gross, previous_gross, lapses, 'lapsed', 0D, gross)"
+        " AS (month, movement, gross, previous_gross)",
+    )
+    sums = (F.sum(name).alias(name) for name in ("gross", "previous_gross"))
+    return (
+        moves.where(month <= last_month)
+        .withColumn("movement", F.nvl2("buyer", "movement", F.lit("unknown")))
+        .groupBy("currency", "month", "movement")
+        .agg(F.count("buyer").alias("buyers"), *sums)
+        .withColumn("change", F.col("gross") - F.col("previous_gross"))
+    )
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each currency's monthly change in revenue by the buyers who came, stayed and left."""
+    return bridge_revenue(Tables(spark, data_dir).ledger)

@@ -87,7 +87,8 @@ class JdbcTarget(Target):
     def load(self, rows: DataFrame) -> DataFrame:
         keys, on_known_key = list(LEDGER_KEY), "updated" if self.update else "ignored"
         known = self.read().select(*keys, F.lit(on_known_key).alias("action"))
-        actions = materialize(rows.select(*keys).join(known, keys, "left").fillna("inserted", "action"))
+        incoming = rows.select(*keys).join(known, keys, "left")
+        actions = materialize(incoming.fillna("inserted", "action"))
         self.merge(rows)
         loaded = self.read().join(actions, keys, "left").fillna("kept", "action")
         return loaded.select(*LEDGER_COLUMNS, "action")

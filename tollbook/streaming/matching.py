@@ -26,7 +26,7 @@ def _sale_events(envelopes: DataFrame, fee_modules: FeeModules) -> DataFrame:
 def first_sales(
     messages: DataFrame, fee_modules: FeeModules, layout: Layout, *known: DataFrame
 ) -> DataFrame:
-    """Each collect once, with its terms, as soon as its publication has arrived too or is `known`."""
+    """Each collect once, with its terms, as soon as its publication has come or is `known`."""
     events = _sale_events(parse_messages(messages), fee_modules)
     join = PublicationJoin(events, layout)
     keyed = join.packed(events).withColumn("event_key", F.coalesce("event_key", "root_key"))
@@ -43,7 +43,8 @@ class CollectMatcher(LoggingJob):
             spark,
             f"{folder}/matches",
             f"seq {SEQ_DDL}, transaction_hash string, root_profile_id string, root_pub_id string, "
-            f"fee_type int, currency string, raw_amount string, released_seq {SEQ_DDL}, wait_ms long",
+            f"fee_type int, currency string, raw_amount string, released_seq {SEQ_DDL}, "
+            "wait_ms bigint",
         )
         self._fee_modules, self._snapshot = fee_modules, {"publications": publications}
         super().__init__(spark, folder, self.matches)

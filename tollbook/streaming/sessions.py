@@ -50,9 +50,10 @@ class CollectorSessions(LoggingJob):
         )
         purchases = new_events(named, self.layout, "block_time").drop("event_key")
         sharded = self.layout.by_key(purchases, "collector")
+        changed = process_shards(sharded, TrackSessions(self._gap), _SESSION)
         collects, duration = F.col("collects"), F.col("session_end") - F.col("session_start")
         burst = (collects >= BURST_COLLECTS) & (duration <= BURST_PACE * collects)
-        return process_shards(sharded, TrackSessions(self._gap), _SESSION).withColumn("burst", burst)
+        return changed.withColumn("burst", burst)
 
 
 def collector_sessions_stream(
