@@ -32,8 +32,6 @@ MIN_BYTES = 400
 _MAX_ANCHOR_SEGMENTS = 512
 
 _Repeats = Iterable[tuple[int, np.ndarray]]
-# Turns a shard's repeats into the starts, lengths and groups of the occurrences to hand on.
-_Report = Callable[[Texts, _Repeats], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
 def _fingerprints(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -43,6 +41,7 @@ def _fingerprints(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 
 def _every_occurrence(shard: Texts, repeats: _Repeats) -> Iterator[tuple]:
+    """The starts, lengths and groups of all occurrences."""
     for length, starts in repeats:
         starts = np.unique(starts)
         group = _fingerprints(shard.data, starts[:1], length)
@@ -92,7 +91,9 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from waiting
 
 
-def _scan(segments: DataFrame, window: int, report: _Report) -> DataFrame:
+def _scan(segments: DataFrame, window: int, merge: bool) -> DataFrame:
+    report = _covered_runs if merge else _every_occurrence
+
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in _shards(batches):
             shard, copied = Texts.of(batch["text"]), batch["copied"].to_numpy(zero_copy_only=False)
@@ -122,10 +123,28 @@ def _fetch(texts: DataFrame, segments: DataFrame) -> DataFrame:
     return texts.join(lists, "source").selectExpr(cut)
 
 
+def _with_runs(rows: DataFrame, *keys: str) -> DataFrame:
+    """Number as `run` the chains of overlapping or touching ranges of one text."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "length")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.col("start") + F.col("length")).over(earlier)
+    marked = rows.withColumn("apart", F.col("start") > reached)
+    return marked.withColumn("run", F.count_if("apart").over(in_order))
+
+
+def _merged(occurrences: DataFrame) -> DataFrame:
+    runs = _with_runs(occurrences, "source").groupBy("source", "run")
+    bounds = runs.agg(F.min("start").alias("start"), F.expr("max(start + length) AS end"))
+    return bounds.selectExpr("source", "start", "end - start AS length", "0L AS group")
+
+
 def _occurrences(
-    texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_crowd: int, report: _Report
+    texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_crowd: int, merge: bool
 ) -> DataFrame:
-    """Repeats in (`source`, `copied`, `text`) rows, as (`source`, `start`, `length`, `group`)."""
+    """Repeats in (`source`, `copied`, `text`) rows, as (`source`, `start`, `length`, `group`).
+
+    With `merge`, only the maximal runs that they cover are given, and the group means nothing.
+    """
     segments = materialize(_segments(texts, window, anchor_sizes[0]))
     anchors = segments.groupBy("anchor").agg(
         F.expr("count(*) > 1 OR bool_or(copied OR looped) AS repeated"),
@@ -137,16 +156,17 @@ def _occurrences(
     if len(anchor_sizes) > 1 and (crowd or 0) > max_crowd:
         crowded = fetched.where(F.col("crowd") > max_crowd)
         parts = crowded.selectExpr("struct(anchor, variant) AS source", "copied", "text")
-        finer = _occurrences(parts, window, anchor_sizes[1:], max_crowd, report)
-        found = _scan(fetched.where(F.col("crowd") <= max_crowd), window, report)
+        finer = _occurrences(parts, window, anchor_sizes[1:], max_crowd, merge)
+        found = _scan(fetched.where(F.col("crowd") <= max_crowd), window, merge)
         found = found.unionByName(finer.select("source.*", "start", "length", "group"))
     else:
-        found = _scan(fetched, window, report)
+        found = _scan(fetched, window, merge)
 
     places = segments.where("varied").selectExpr("anchor", "variant", "source", "start AS base")
     inside = skew_join(places, found, ["anchor", "variant"])
     whole = segments.where("NOT varied").selectExpr("source", "start", "length", "variant AS group")
-    return whole.union(inside.selectExpr("source", "base + start", "length", "group"))
+    occurrences = whole.union(inside.selectExpr("source", "base + start", "length", "group"))
+    return _merged(occurrences) if merge else occurrences
 
 
 def _content() -> Column:
@@ -158,20 +178,11 @@ def _source() -> Column:
     return F.struct("doc_id", F.xxhash64(_content()).alias("text_hash")).alias("source")
 
 
-def _search(docs: DataFrame, window: int, max_crowd: int, report: _Report) -> DataFrame:
+def _search(docs: DataFrame, window: int, max_crowd: int, merge: bool) -> DataFrame:
     texts = docs.select(_source(), F.lit(False).alias("copied"), _content().alias("text"))
     anchor_sizes = sorted({-(-window // 4), window - window // 8, window})
     long_enough = texts.where(F.length("text") >= window)
-    return _occurrences(long_enough, window, anchor_sizes, max_crowd, report)
-
-
-def _with_runs(rows: DataFrame, *keys: str) -> DataFrame:
-    """Number as `run` the chains of overlapping or touching ranges of one text."""
-    in_order = Window.partitionBy(*keys).orderBy("start", "length")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.max(F.col("start") + F.col("length")).over(earlier)
-    marked = rows.withColumn("apart", F.col("start") > reached)
-    return marked.withColumn("run", F.count_if("apart").over(in_order))
+    return _occurrences(long_enough, window, anchor_sizes, max_crowd, merge)
 
 
 def _chained(found: DataFrame) -> DataFrame:
@@ -233,7 +244,7 @@ def repeat_groups(
     Lengths and starts are in UTF-8 bytes. Together the groups cover all that `remove_repeats`
     removes. A maximal repeat is not listed if each of its segments occurs more often than it does.
     """
-    found = materialize(_search(docs, min_bytes, max_crowd, _every_occurrence).distinct())
+    found = materialize(_search(docs, min_bytes, max_crowd, merge=False).distinct())
     found = _widened(docs, materialize(_chained(found)), min_bytes)
     # Groups from both sides of a more frequent passage have now grown into the same repeat.
     groups = found.groupBy("group").agg(
@@ -246,10 +257,9 @@ def repeat_groups(
 
 @staged
 def _repeated_spans(docs: DataFrame, min_bytes: int, max_crowd: int) -> DataFrame:
-    covered = _with_runs(_search(docs, min_bytes, max_crowd, _covered_runs), "source")
-    span = F.expr("struct(min(start) AS start, max(start + length) AS end) AS span")
-    spans = covered.groupBy("source", "run").agg(span).groupBy("source")
-    return spans.agg(F.array_sort(F.collect_list("span")).alias("spans"))
+    span = F.expr("struct(start, start + length AS end)")
+    per_text = _search(docs, min_bytes, max_crowd, merge=True).groupBy("source")
+    return per_text.agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, max_crowd: int) -> DataFrame:
