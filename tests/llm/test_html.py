@@ -36,6 +36,10 @@ LAYOUTS = [
     <div id="sidebar">{REMARK}</div><div class="site-footer">Printed with care.</div></div>""",
     f"""<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><ul>{LINKS}</ul></div>
     <div>© 2021 Valley Post. All rights reserved.</div>""",
+    f"""<form id="page"><div id="mainNav">{LINKS}</div><div class="layout sidebar-right">
+    <article class="post tag-social">{STORY}</article><aside>{REMARK}</aside></div>
+    <div id="pagefooter">{REMARK}</div></form>""",
+    f"""<div class="a">{LINKS}</div><article>{STORY}</article><div class="b">{REMARK * 3}</div>""",
     STORY,
 ]
 

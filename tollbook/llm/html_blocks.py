@@ -23,11 +23,11 @@ _ENDS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 # What an element says of its purpose, by its tag or by a word in its class, id or role.
 CUE_WORDS = {
     "content": "article content entry main post prose story",
-    "header": "banner header masthead topbar",
+    "header": "header masthead topbar",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination tags toc",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
+    "advert": "ad ads adsbygoogle advert advertisement advertising banner promo sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
     "form": "button fieldset form label login newsletter search signup subscribe",
     "comments": "comment comments discussion disqus replies reply respond responses",
@@ -48,8 +48,11 @@ _MARKUP = re.compile(
 )
 _CLOSING = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _UNREAD_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A name such as `has-sidebar` tells what an element contains, not what it is.
-_CONTAINS = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+# Names such as `has-sidebar` or `tag-search` tell what an element holds, not what it is.
+_CONTAINS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Long cue words are unmistakable even where they are run together with others.
+_LONG_CUE = re.compile("|".join(word for word in _CUE_BIT if len(word) > 5))
 
 
 class Block(NamedTuple):
@@ -75,10 +78,12 @@ class _Element(NamedTuple):
 def _own_path(tag: str, attributes: str) -> int:
     path = PATH_BIT.get(tag, 0) | _CUE_BIT.get(tag, 0)
     if attributes and tag not in ("html", "body"):
-        for name, value in _ATTRIBUTE.findall(attributes.lower()):
+        for name, value in _ATTRIBUTE.findall(attributes):
+            name = name.lower()
             if name in ("class", "id", "role"):
-                for word in re.findall("[a-z]+", _CONTAINS.sub("", value)):
-                    path |= _CUE_BIT.get(word, 0)
+                for part in map(str.lower, _NAME_PART.findall(_CONTAINS.sub("", value))):
+                    for word in [part, *_LONG_CUE.findall(part)]:
+                        path |= _CUE_BIT.get(word, 0)
             elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
                 path |= _HIDDEN
     return path
@@ -103,7 +108,7 @@ def _block(leaves: list[tuple[str, _Element]]) -> Iterator[Block]:
     if text:
         path, linked = -1, 0
         for part, element in leaves:
-            if not part.isspace():
+            if part.strip():
                 path &= element.path
                 linked += len(part) if element.path & PATH_BIT["a"] else 0
         holder = leaves[0][1]

@@ -27,6 +27,7 @@ _MAX_EXAMPLE_BYTES, _MAX_EXAMPLE_BLOCKS = 100_000, 150
 
 _CONTENT, _HEADER = PATH_BIT["cue:content"], PATH_BIT["cue:header"]
 _FURNITURE = sum(PATH_BIT[f"cue:{cue}"] for cue in CUE_WORDS) - _CONTENT - _HEADER
+_FURNITURE |= PATH_BIT["aside"]
 
 
 def _hashed_words(texts: pa.Array) -> np.ndarray:
@@ -41,23 +42,46 @@ def _bits(masks: np.ndarray) -> np.ndarray:
     return np.unpackbits(octets, axis=1, count=len(PATH_BIT), bitorder="little")
 
 
+def _without_wrappers(paths: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Drop the cue of a form or a sidebar layout that holds a whole page or its article's title."""
+    is_title = (paths & PATH_BIT["h1"] > 0) & (paths & _CONTENT > 0)
+    for cue in PATH_BIT["cue:form"] | PATH_BIT["form"], PATH_BIT["cue:sidebar"]:
+        inside = paths & cue > 0
+        wraps = (sums(~inside, offsets) == 0) | (sums(inside & is_title, offsets) > 0)
+        paths = np.where(wraps[owners(offsets)], paths & ~cue, paths)
+    return paths
+
+
 def _vectors(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndarray]:
     """One row per block, and the offsets of each page's rows."""
     blocks, offsets = list(chain.from_iterable(pages)), offsets_of(list(map(len, pages)))
     texts = pa.array([block.text for block in blocks], pa.string())
-    paths = np.array([block.path for block in blocks], np.int64)
+    paths = _without_wrappers(np.array([block.path for block in blocks], np.int64), offsets)
     lengths, page = pc.utf8_length(texts).to_numpy().astype(np.int64), owners(offsets)
     parents = np.array([block.parent for block in blocks], np.int64)
     family = pd.factorize(parents * len(pages) + page)[0]
+    link_shares = np.array([block.link_share for block in blocks])
+    prose = np.bincount(family, lengths * (1 - link_shares) * (paths & _FURNITURE == 0))[family]
+    most_prose = np.ones(len(pages))
+    np.maximum.at(most_prose, page, prose)
+
+    def is_outside(landmark: int) -> np.ndarray:
+        inside = paths & (landmark | _FURNITURE) == landmark
+        return (sums(inside, offsets) > 0)[page] & ~inside
+
     shape = [
         np.ones(len(blocks)),
         paths & _FURNITURE > 0,
         np.log(np.minimum(lengths, 1_000)) / 3 - 1,
-        [block.link_share for block in blocks],
+        link_shares,
         [block.text[-1] in ".!?" for block in blocks],
+        ["©" in block.text for block in blocks],
+        is_outside(_CONTENT),
+        is_outside(PATH_BIT["article"]),
+        np.bincount(family, paths & PATH_BIT["h1"] > 0)[family] > 0,
         np.diff(family, prepend=-1) == 0,
         np.diff(family, append=-1) == 0,
-        np.bincount(family, lengths)[family] / sums(lengths, offsets)[page],
+        prose / most_prose[page],
     ]
     tags = np.array([PATH_BIT[block.tag] for block in blocks])
     parts = np.column_stack(shape), _bits(paths), _bits(tags), _hashed_words(texts)

@@ -35,7 +35,9 @@ _PHRASES = {
 class _Page:
     def __init__(self, random: Random, words: list[str]):
         self._random, self._words = random, words
-        self._markup = random.choice(["semantic"] * 3 + ["classes"] * 2 + ["bare"] * 2)
+        self._markup = random.choice(["semantic"] * 3 + ["classes"] * 2 + ["bare"] * 3)
+        self._tidiness = random.choice([0, 0, 0.3] if self._markup == "bare" else [1, 1, 0.8, 0])
+        self._boxes = ["td"] if self._chance(0.15) else ["div", "div", "div", "section"]
         self.main: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -62,10 +64,10 @@ class _Page:
         author = self._element(self._random.choice(["a", "b", "span"]), self._phrase(3))
         text = self._element("p", self._prose(), "content" if self._chance(0.3 * marked) else None)
         tag = self._random.choice(["div", "li", "article"] if marked else ["div"])
-        return self._element(tag, f"<div>{author}</div>" * self._chance(1 - 0.4 * marked) + text)
+        return self._element(tag, f"<div>{author}</div>" * self._chance(0.7) + text)
 
     def _furniture(self, cue: str, marked: bool | None = None) -> str:
-        marked = self._markup != "bare" and self._chance(0.9) if marked is None else marked
+        marked = self._chance(self._tidiness) if marked is None else marked
         parts = []
         if self._chance(0.5):
             tag = self._random.choice(["div", "p", "h2", "h3", "h4", "span"])
@@ -75,13 +77,17 @@ class _Page:
         elif cue != "menu" and self._chance(0.75):
             tag = self._random.choice(["span", "span", "div", "p"] + ["h1", "li"] * marked)
             for _ in range(self._random.choice([1, 1, 1, 3])):
-                parts.append(self._element(tag, self._prose() if marked else self._phrase(20)))
+                text = self._prose() if marked or self._chance(0.3) else self._phrase(25)
+                sign = "© " if cue == "footer" and self._chance(0.5) else ""
+                parts.append(self._element(tag, sign + text))
         if cue in ("menu", "sidebar") or self._chance(0.25) or not parts:
             parts.append(self._links(9 if cue == "sidebar" else 2))
         if marked and self._markup == "semantic" and cue in _SEMANTIC_TAGS:
             named = cue if cue == "comments" or self._chance(0.3) else None
             return self._element(_SEMANTIC_TAGS[cue], "".join(parts), named)
-        tag = self._random.choice(["div", "div", "div", "section"])
+        if not marked and len(parts) == 1 and parts[0].startswith("<ul") and self._chance(0.3):
+            return parts[0]
+        tag = self._random.choice(self._boxes)
         return self._element(tag, "".join(parts), cue if marked else None)
 
     def _some(self, *cues: str, chance: float = 0.5) -> str:
@@ -108,13 +114,15 @@ class _Page:
 
     def _article(self) -> str:
         marked, paragraph = self._markup != "bare", self._random.choice(["p"] * 5 + ["div"])
+        box = self._random.choice(["div", "section"]) if marked and self._chance(0.2) else None
         body = ""
         if self._chance(0.85):
             body = self._main_block(self._random.choice(["h1", "h1", "h2"]), self._phrase(14))
             if self._markup == "semantic" and self._chance(0.2):
                 body = self._element("header", body)
         for _ in range(self._random.choice([0, 1, 1, 2, 3, 5, 8, 12, 20, 40][not marked :])):
-            body += self._main_part(paragraph)
+            part = self._main_part(paragraph)
+            body += self._element(box, part) if box else part
             if self._chance(0.08):
                 inserts = ["advert", "sharing", "sidebar", "form", "notice", "menu"]
                 body += self._furniture(self._random.choice(inserts), marked=True)
@@ -122,7 +130,7 @@ class _Page:
             body += self._furniture(cue, marked=True) if self._chance(0.12) else ""
         if self._markup == "semantic":
             return self._element(self._random.choice(["article", "article", "main"]), body)
-        tag = self._random.choice(["div", "div", "section", "td"])
+        tag = self._random.choice(self._boxes + ["span"] * (not marked))
         return self._element(tag, body, "content" if marked else None)
 
     def html(self) -> str:
