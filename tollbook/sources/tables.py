@@ -25,6 +25,7 @@ class Tables:
     """Reads the tables of one folder with their declared schemas.
 
     Those that are `given` by name, such as the snapshots of a database, take the place of its own.
+    Columns that they lack are null.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, given: Snapshots | None = None):
@@ -35,7 +36,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """One table, by its name in `schemas.TABLES`."""
         if name in self._given:
-            return self._given[name]
+            return self._given[name].to(schemas.TABLES[name])
         reader = self.spark.read.schema(schemas.TABLES[name])
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
