@@ -88,7 +88,7 @@ def test_a_lossy_model_is_refused(proto, tmp_path):
 
 
 def test_odd_rows_encode_like_the_library_and_decode_to_their_text(spark, model, library):
-    texts = [*ODD_TEXTS, LONG_TEXT, "a▁b"]
+    texts = [*ODD_TEXTS, LONG_TEXT, "a" * 100_000, "a▁b"]
     encoded = encode_documents(awkward(spark, texts, "ids", "round_trip"), model)
     rows = encoded.collect()
     assert len(rows) == len(texts) + 2

@@ -6,9 +6,9 @@ those two pieces again. That path is the result of merging the whole word.
 """
 
 import math
-from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ SPACE_MARK = "▁"
 
 _NO_PIECE = -1
 _MAX_KNOWN_PAIRS = 500_000
+_EDGES_WORTH_ARRAYS = 64
 
 
 class _Merges:
@@ -48,8 +49,7 @@ class _Merges:
             self._histories[piece] = history
         return self._histories[piece]
 
-    def _check(self, pair: int) -> bool:
-        left, right = divmod(pair, self._size)
+    def _check(self, left: int, right: int) -> bool:
         if right not in self._spellings:
             return True
         if self._history(right)[-1][1] != self._spellings[right]:
@@ -69,14 +69,29 @@ class _Merges:
             done_left += next_left >= next_right
             done_right += next_left < next_right
 
+    def can_follow(self, left: int, right: int) -> bool:
+        """Whether two pieces stay apart. Any piece that merging can reach may follow none."""
+        pair = left * self._size + right
+        if pair not in self._known:
+            if len(self._known) > _MAX_KNOWN_PAIRS:
+                self._known.clear()
+            self._known[pair] = self._check(left, right)
+        return self._known[pair]
+
     def stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """For each pair of pieces, whether the right one can follow the left one."""
-        if len(self._known) > _MAX_KNOWN_PAIRS:
-            self._known.clear()
+        """`can_follow` for many pairs, of which few are distinct."""
         codes, pairs = pd.factorize(lefts * self._size + rights)
-        pairs = pairs.tolist()
-        self._known.update({pair: self._check(pair) for pair in pairs if pair not in self._known})
-        return np.fromiter(map(self._known.get, pairs), bool)[codes]
+        distinct = (side.tolist() for side in np.divmod(pairs, self._size))
+        return np.fromiter(map(self.can_follow, *distinct), bool)[codes]
+
+
+class _Arrivals(NamedTuple):
+    """Per place: whether no edge spans it, and the best edge into it with its score."""
+
+    is_cut: np.ndarray
+    start: np.ndarray
+    piece: np.ndarray
+    total: np.ndarray
 
 
 class PieceModel:
@@ -110,22 +125,32 @@ class PieceModel:
         is_space = flat.data == ord(" ")
         return flat.split(is_space & ~np.roll(is_space, 1))
 
-    def _chooser(self, last: np.ndarray, is_cut: np.ndarray) -> Callable[[Edges], np.ndarray]:
-        """A function that picks, of all edges into some places, the one for each place."""
-        totals = np.zeros(len(last))
-
-        def merged(edges: Edges) -> np.ndarray:
-            before = np.where(is_cut[edges.starts], _NO_PIECE, last[edges.starts])
-            return self._merges.stay_apart(before, edges.pieces)
-
-        def likeliest(edges: Edges) -> np.ndarray:
-            offers = totals[edges.starts] * ~is_cut[edges.starts] + self._scores[edges.pieces]
+    def _relax_together(self, edges: Edges, best: _Arrivals) -> None:
+        """Relax all the edges into some places, none of which starts where another ends."""
+        is_inner = ~best.is_cut[edges.starts]
+        if self._merges:
+            before = np.where(is_inner, best.piece[edges.starts], _NO_PIECE)
+            chosen = self._merges.stay_apart(before, edges.pieces)
+        else:
+            offers = best.total[edges.starts] * is_inner + self._scores[edges.pieces]
             order = np.lexsort((edges.starts, -offers, edges.ends))
-            best = order[run_offsets(edges.ends[order])[:-1]]
-            totals[edges.ends[best]] = offers[best]
-            return best
-
-        return merged if self._merges else likeliest
+            chosen = order[run_offsets(edges.ends[order])[:-1]]
+            best.total[edges.ends[chosen]] = offers[chosen]
+        starts, ends, pieces = edges.select(chosen)
+        best.start[ends], best.piece[ends] = starts, pieces
+
+    def _relax_singly(self, edges: Edges, best: _Arrivals) -> None:
+        """The same for edges of many positions in order, where too few run side by side."""
+        is_cut, source, last, total = map(memoryview, best)
+        for start, end, piece in zip(*map(memoryview, edges)):
+            if self._merges:
+                wins = self._merges.can_follow(_NO_PIECE if is_cut[start] else last[start], piece)
+            else:
+                offer = (0 if is_cut[start] else total[start]) + self._scores[piece]
+                if wins := last[end] == _NO_PIECE or (offer, -start) > (total[end], -source[end]):
+                    total[end] = offer
+            if wins:
+                source[end], last[end] = start, piece
 
     def _path(self, edges: Edges, size: int) -> Edges:
         """Relax the edges by position. Stretches between places that none spans go side by side."""
@@ -134,12 +159,13 @@ class PieceModel:
         cuts = np.flatnonzero(is_cut)
         position = edges.ends - cuts[owners(cuts)[edges.starts]]
         order = np.argsort(position.astype(np.min_scalar_type(position.max())), kind="stable")
-        last, source = np.zeros((2, size + 1), np.int64)
-        choose = self._chooser(last, is_cut)
-        for first, end in pairwise(run_offsets(position[order]).tolist()):
-            offered = edges.select(order[first:end])
-            chosen = offered.select(choose(offered))
-            last[chosen.ends], source[chosen.ends] = chosen.pieces, chosen.starts
+        source, last = np.full((2, size + 1), _NO_PIECE)
+        best = _Arrivals(is_cut, source, last, np.zeros(size + 1))
+        for first, end in pairwise(run_offsets(position[order])):
+            if end - first < _EDGES_WORTH_ARRAYS:
+                self._relax_singly(edges.select(order[first:]), best)
+                break
+            self._relax_together(edges.select(order[first:end]), best)
         on_path, places = is_cut.copy(), cuts[1:]
         while len(places):
             places = source[places]
