@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.relational import restrict, skew_join, union_all
-from tollbook.scratch import materialize, materialize_measured
+from tollbook.scratch import Passes, materialize
 
 # Marks spread for this many passes before the graph is shrunk with what they show so far.
 _PATIENCE = 16
@@ -56,7 +56,8 @@ def connected_components(
     itself and its neighbours, which removes a constant share of the nodes in each step.
     Once at most `finish_at` edges are left, `finish` gives their (node, leader) rows in one go.
     """
-    edges, remaining = materialize_measured(edges.select("src", "dst").where("src != dst"))
+    passes = Passes()
+    edges, remaining = passes.store(edges.select("src", "dst").where("src != dst"))
     steps: list[DataFrame] = []
     while remaining > finish_at:
         # An order serves twice: a hub first takes an early place, and then draws in its neighbours.
@@ -64,7 +65,7 @@ def connected_components(
         ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), first.alias("first"))
         leaders = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("leader")))
         steps.append(leaders)
-        edges, remaining = materialize_measured(_between_leaders(_at_both_ends(edges, leaders)))
+        edges, remaining = passes.store(_between_leaders(_at_both_ends(edges, leaders)))
     if remaining:
         steps.append(materialize(finish(edges)))
     return _follow_leaders(steps, edges)
@@ -78,9 +79,9 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
 
 def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges without most dead ends, and their number."""
-    before = math.inf
+    passes, before = Passes(), math.inf
     while True:
-        edges, remaining = materialize_measured(_without_dead_ends(edges))
+        edges, remaining = passes.store(_without_dead_ends(edges))
         if not 0 < remaining <= before * _WORTH_TRIMMING:
             return edges, remaining
         before = remaining
@@ -129,9 +130,9 @@ def _spread_marks(edges: DataFrame, draw: int, patience: int) -> tuple[DataFrame
     Nodes whose only way leads to a dead end are left out. Also tells whether the marks stopped
     changing within `patience` passes, and so are final.
     """
-    marks, changed = _own_marks(edges, draw), True
+    passes, marks, changed = Passes(), _own_marks(edges, draw), True
     for _ in range(patience):
-        marks, changed = materialize_measured(_hear(marks, edges), F.expr("count_if(mark != old)"))
+        marks, changed = passes.store(_hear(marks, edges), F.expr("count_if(mark != old)"))
         if not changed:
             break
     both = marks.groupBy("node").agg(

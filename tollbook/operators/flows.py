@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollbook.operators.forest import climb
 from tollbook.operators.ordered import range_slices, with_running
 from tollbook.operators.relational import skew_join, union_all
-from tollbook.scratch import materialize, materialize_measured
+from tollbook.scratch import Passes, materialize
 
 _STEPS_BETWEEN_LEAPS = 16
 
@@ -28,11 +28,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int
     inflow = materialize(shares.groupBy("dst").agg(F.sum("share").alias("share")))
     onward = materialize(skew_join(shares, inflow.selectExpr("dst AS src"), ["src"], "left_semi"))
     base, received = 1 / size, inflow.selectExpr("dst AS src", "0D AS received")
+    passes = Passes()
     for _ in range(iterations):
         passed_on = onward.join(received, "src").selectExpr("dst", "share * received AS part")
         parts = inflow.select("dst", (F.col("share") * base).alias("part")).union(passed_on)
         summed = parts.groupBy("dst").agg(damping * F.sum("part")).toDF("src", "received")
-        received, total = materialize_measured(summed, F.sum("received"))
+        received, total = passes.store(summed, F.sum("received"))
         base = (1 - (total or 0)) / size
     scored = nodes.join(received.withColumnRenamed("src", "node"), "node", "left")
     return scored.withColumn("score", base + F.coalesce("received", F.lit(0))).drop("received")
@@ -73,8 +74,8 @@ def earliest_exposure(
     improved. If that goes on for long, a pass leaps to the ends of whole chains of contacts.
     """
     contacts = materialize(contacts.select("src", "dst", "time").where("src != dst").distinct())
-    exposed, improved = materialize_measured(sources.withColumn("improved", F.lit(True)))
-    chains = None
+    passes, chains = Passes(), None
+    exposed, improved = passes.store(sources.withColumn("improved", F.lit(True)))
     for step in count(1):
         if not improved:
             break
@@ -90,5 +91,5 @@ def earliest_exposure(
             .agg(F.min("since").alias("since"), F.min("known").alias("known"))
             .selectExpr("node", "since", "since IS DISTINCT FROM known AS improved")
         )
-        exposed, improved = materialize_measured(earliest, F.count_if("improved"))
+        exposed, improved = passes.store(earliest, F.count_if("improved"))
     return exposed.drop("improved")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.operators.dedup import settle_repeats
 from tollbook.operators.envelopes import history_and_live
-from tollbook.operators.events import check_events, rejected_events, without_raw_text
+from tollbook.operators.events import check_events, without_raw_text
 from tollbook.operators.pricing import ledger_rows, price, unpriced_rejects
 from tollbook.operators.relational import first_per_key
 from tollbook.operators.routed import RoutedEvents
@@ -44,7 +44,7 @@ def backfill(
     events = check_events(history_and_live(snapshots, messages), fee_modules)
     routed = RoutedEvents(without_raw_text(events))
     with cached(price(routed.sales(), routed.settings)) as priced:
-        rejects = rejected_events(routed.events).unionByName(unpriced_rejects(priced))
+        rejects = routed.rejects.unionByName(unpriced_rejects(priced))
         ledger, _ = together(
             messages.sparkSession,
             lambda: publish(keyed_ledger(ledger_rows(priced, "seq")), f"{output}/ledger"),

@@ -37,6 +37,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _inside(folder: str) -> Iterator[None]:
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends.
@@ -44,11 +53,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Outside a scope they stay, like Spark's own checkpoints, because lazy results may read them.
     """
     folder = new_folder(spark, "scope")
-    token = _scope.set(folder)
     try:
-        yield
+        with _inside(folder):
+            yield
     finally:
-        _scope.reset(token)
         files.remove_own_folder(spark, folder)
 
 
@@ -73,6 +81,23 @@ def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tupl
     return stored, observation.get["value"]
 
 
+class Passes:
+    """The table of a loop, of which only the newest version stays on disk."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+        """Like `materialize_measured`, but the table of the call before can no longer be read."""
+        spark, outdated = rows.sparkSession, self._folder
+        self._folder = new_folder(spark, "pass")
+        with _inside(self._folder):
+            stored = materialize_measured(rows, measure)
+        if outdated:
+            files.remove_own_folder(spark, outdated)
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the writes inside the block. Lost parts are recomputed."""

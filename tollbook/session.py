@@ -20,6 +20,8 @@ SETTINGS = {
     # Joins on a popular publication or wallet rely on adaptive execution to split the hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A write into a few partition folders then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     **STATE_STORE,
     # One micro-batch generates more classes than the default cache holds, and the next needs them.
     "spark.sql.codegen.cache.maxEntries": "2000",
