@@ -19,7 +19,7 @@ from tollbook.streaming.job import LoggingJob
 from tollbook.streaming.matching import first_sales
 from tollbook.streaming.processors import LastCopySold, ReportOverdue
 from tollbook.streaming.replay import replay
-from tollbook.streaming.state import new_events, process_shards
+from tollbook.streaming.state import firsts_of_tasks, new_events, process_shards
 
 _BEFORE_ALL_MESSAGES = -(2**63)
 
@@ -40,6 +40,7 @@ class SelloutAlerts(LoggingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         limited = first_sales(stream, self._fee_modules, self.layout).where("collect_limit > 0")
         copies = limited.select("root_key", "collect_limit", "seq", "hash", "released_seq")
+        copies = firsts_of_tasks(copies, ["root_key"], "seq", limit="collect_limit")
         return process_shards(self.layout.by_key(copies, "root_key"), LastCopySold()).select(
             *root_id_texts("profile_id", "pub_id"),
             "collect_limit",

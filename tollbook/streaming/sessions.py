@@ -1,26 +1,137 @@
-"""Group each buyer's purchases into visits as they arrive, in any order."""
+"""Group each buyer's purchases into visits as they arrive, in any order.
 
+Purchases in one *slot* of the gap's length always share a session, so sessions are built from the
+slots' tallies, which the calendar bounds however much a collector buys. An *item*, a transaction or
+a root, counts in a session unless it occurred in an earlier slot of it. So a first step, spread
+over items, finds each occurrence's previous slot, and only sums of those reach the collector's
+task.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
+from tollbook.functions.dates import floor_div
 from tollbook.scratch import new_folder
 from tollbook.sinks.log import UpdateLog
 from tollbook.sources.tables import Tables
 from tollbook.streaming.job import LoggingJob
-from tollbook.streaming.processors import TrackSessions
+from tollbook.streaming.processors import Rows, grouped, stored
 from tollbook.streaming.replay import replay
-from tollbook.streaming.state import new_events, process_shards
+from tollbook.streaming.state import combine_in_tasks, new_events, process_shards
 
 SESSION_GAP = 1_800
 # A burst has at least this many collects, and lasts at most this many seconds per collect.
 BURST_COLLECTS, BURST_PACE = 10, 10
 
-_SESSION = (
-    "collector string, session_start bigint, session_end bigint, collects bigint, "
-    "transactions bigint, publications bigint"
-)
+_COUNTS = "collects bigint, transactions bigint, publications bigint"
+_SESSION = f"collector string, session_start bigint, session_end bigint, {_COUNTS}"
+_CELLS = "cells array<array<long>>"
+_NEVER = -(2**63)
+_PAGE_SLOTS = 8
+
+
+class _Tally(NamedTuple):
+    session_start: int = 2**63 - 1
+    session_end: int = _NEVER
+    collects: int = 0
+    transactions: int = 0
+    publications: int = 0
+
+    def plus(self, other: "_Tally") -> "_Tally":
+        starts, ends, *counts = zip(self, other)
+        return _Tally(min(starts), max(ends), *map(sum, counts))
+
+
+# Tallies by slot and by the previous slot of their items. Times and collects are filed under never.
+_Cells = dict[tuple[int, int], _Tally]
+
+
+class _LinkOccurrences(StatefulProcessor):
+    """Remembers the slots of each collector's items, and gives the changes to their cells."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._slots = handle.getMapState(
+            "items", "collector string, item string", "slots array<long>"
+        )
+
+    def handleInputRows(self, key: tuple, rows: Rows, timers: TimerValues) -> Rows:
+        for collector, own in grouped(rows, "collector").items():
+            cells: _Cells = defaultdict(_Tally)
+            for item, occurrences in grouped(own, "item").items():
+                (before,) = stored(self._slots, collector, item) or ([],)
+                after = sorted({*before, *(row.slot for row in occurrences)})
+                self._slots.updateValue((collector, item), (after,))
+                old, new = (set(pairwise([_NEVER, *slots])) for slots in (before, after))
+                for previous, slot in old ^ new:
+                    change = {occurrences[0].kind: 1 if (previous, slot) in new else -1}
+                    cells[slot, previous] = cells[slot, previous].plus(_Tally(**change))
+            for row in own:
+                bought = _Tally(row.first, row.last, row.collects)
+                cells[row.slot, _NEVER] = cells[row.slot, _NEVER].plus(bought)
+            yield Row(collector=collector, cells=_listed(cells))
+
+
+def _listed(cells: _Cells) -> list[list[int]]:
+    return [[*place, *tally] for place, tally in cells.items() if tally != _Tally()]
+
+
+def _sessions(pages: Iterable[_Cells], gap: int) -> dict[int, _Tally]:
+    sessions, opening = [], _NEVER
+    for (slot, previous), tally in sorted(cell for page in pages for cell in page.items()):
+        if not sessions or tally.collects and tally.session_start - sessions[-1].session_end > gap:
+            sessions.append(_Tally())
+            opening = slot
+        if previous < opening:
+            sessions[-1] = sessions[-1].plus(tally)
+    return {session.session_start: session for session in sessions}
+
+
+class _TrackSessions(StatefulProcessor):
+    """Gives the sessions that changed cells change. One that is gone has only its key left.
+
+    Cells are stored in pages of slots. Only those are read that adjacent slots link to a change.
+    """
+
+    def __init__(self, gap: int):
+        self._gap = gap
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._pages = handle.getMapState("cells", "collector string, page long", _CELLS)
+
+    def _linked_pages(self, collector: str, slots: set[int]) -> dict[int, _Cells]:
+        pages: dict[int, _Cells] = {}
+        while slots:
+            near = {(slot + step) // _PAGE_SLOTS for slot in slots for step in (-1, 1)}
+            slots = set()
+            for page in near - pages.keys():
+                (cells,) = stored(self._pages, collector, page) or ([],)
+                pages[page] = {(slot, previous): _Tally(*tally) for slot, previous, *tally in cells}
+                slots |= {slot for slot, _ in pages[page]}
+        return pages
+
+    def handleInputRows(self, key: tuple, rows: Rows, timers: TimerValues) -> Rows:
+        for collector, own in grouped(rows, "collector").items():
+            changes = [cell for row in own for cell in row.cells]
+            slots = {slot for slot, *_ in changes}
+            pages = self._linked_pages(collector, slots)
+            before = _sessions(pages.values(), self._gap)
+            for slot, previous, *change in changes:
+                cells = pages[slot // _PAGE_SLOTS]
+                cells[slot, previous] = cells.get((slot, previous), _Tally()).plus(_Tally(*change))
+            for page in {slot // _PAGE_SLOTS for slot in slots}:
+                self._pages.updateValue((collector, page), (_listed(pages[page]),))
+            gone = {start: _Tally(start, None, None, None, None) for start in before}
+            for start, session in (gone | _sessions(pages.values(), self._gap)).items():
+                if session != before.get(start):
+                    yield Row(collector=collector, **session._asdict())
 
 
 class CollectorSessions(LoggingJob):
@@ -48,9 +159,20 @@ class CollectorSessions(LoggingJob):
             "transaction_hash",
             "string(root_profile_id) || ':' || string(root_pub_id) AS root",
         )
-        purchases = new_events(named, self.layout, "block_time").drop("event_key")
-        sharded = self.layout.by_key(purchases, "collector")
-        changed = process_shards(sharded, TrackSessions(self._gap), _SESSION)
+        purchases = new_events(named, self.layout, "block_time")
+        items = purchases.withColumn("slot", floor_div(F.col("block_time"), self._gap)).selectExpr(
+            "collector",
+            "slot",
+            "block_time AS first",
+            "block_time AS last",
+            "stack(2, 'transactions', '#' || transaction_hash, 1L, 'publications', root, 0L)"
+            " AS (kind, item, collects)",
+        )
+        items = combine_in_tasks(items, first="min", last="max", collects="sum")
+        by_item = self.layout.by_key(items, F.struct("collector", "item"))
+        cells = process_shards(by_item, _LinkOccurrences(), f"collector string, {_CELLS}")
+        by_collector = self.layout.by_key(cells, "collector")
+        changed = process_shards(by_collector, _TrackSessions(self._gap), _SESSION)
         collects, duration = F.col("collects"), F.col("session_end") - F.col("session_start")
         burst = (collects >= BURST_COLLECTS) & (duration <= BURST_PACE * collects)
         return changed.withColumn("burst", burst)
