@@ -37,11 +37,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
-def date_in_name_order(spark: SparkSession, folder: str) -> None:
+def date_in_written_order(spark: SparkSession, folder: str) -> None:
     """Date the data files of a finished write so that a stream takes them in order."""
     store, marker = _locate(spark, f"{folder}/_SUCCESS")
     finished = store.getFileStatus(marker).getModificationTime()
-    for time, name in enumerate(matching(spark, folder, "part-*"), finished):
+
+    def task_and_file(name: str) -> list[int]:
+        return [int(number) for number in re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()]
+
+    names = sorted(matching(spark, folder, "part-*"), key=task_and_file)
+    for time, name in enumerate(names, finished):
         _, location = _locate(spark, f"{folder}/{name}")
         store.setTimes(location, time, -1)
         if store.getFileStatus(location).getModificationTime() != time:

@@ -103,6 +103,7 @@ LEDGER_MONEY = ("amount", "plt_amount", "mirr_amount", "origin_amount")
 # The order of messages as jobs store it. That of a live topic needs more than 64 bits.
 SEQ = DecimalType(38, 0)
 SEQ_DDL = SEQ.simpleString()
+LIVE_MESSAGES = schema(**{field.name: field.dataType for field in MESSAGES} | {"seq": SEQ})
 
 # Valid events after routing, as jobs store them.
 _ARRIVAL = {"event_key": TEXT, "record_id": SEQ, "seq": SEQ, "arrived_us": LONG}
