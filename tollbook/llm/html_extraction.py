@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tollbook.llm.arrays import offsets_of, owners, sums
 from tollbook.llm.html_blocks import CUE_WORDS, PATH_BIT, Block, split_blocks
 from tollbook.llm.html_layouts import example_pages
+from tollbook.llm.labelled import draw
 from tollbook.llm.recurrent import Weights, probabilities, train
 from tollbook.llm.texts import Texts, map_texts, readable
 
@@ -97,7 +98,7 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 200) -> list[tuple[st
     html = F.col("html")
     marked = pages.where((F.octet_length(html) <= _MAX_EXAMPLE_BYTES) & html.contains("<article"))
     examples = []
-    for (page,) in marked.select(readable("html")).orderBy(F.xxhash64(html)).take(max_pages):
+    for page, _ in draw(marked.select(readable("html")), "html", max_pages).collect():
         blocks = split_blocks(page)
         article = PATH_BIT["article"]
         main = [block.text for block in blocks if block.path & (article | _FURNITURE) == article]

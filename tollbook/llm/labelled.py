@@ -12,6 +12,16 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def draw(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The `max_rows` distinct rows with the least `lot`, which is the hash of their `key`.
+
+    Rows whose lot stands no real chance are dropped first, so what is gathered stays small.
+    """
+    chance = (2 * max_rows + 100) / max(rows.select(F.xxhash64(key)).distinct().count(), 1)
+    hopeful = rows.withColumn("lot", F.xxhash64(key)).where(F.col("lot") / 2.0**64 + 0.5 <= chance)
+    return hopeful.distinct().orderBy("lot", key).limit(max_rows)
+
+
 def quality_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` documents with their `quality` label, drawn by the hash `lot` of the id.
 
@@ -20,6 +30,5 @@ def quality_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality"))
     known = known.toDF("doc_id", "quality").join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    drawn = known.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot", "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", readable())
+    drawn, texts = draw(known, "doc_id", max_rows), docs.select("doc_id", readable())
     return texts.join(broadcast_if_few(drawn, max_rows), "doc_id").distinct()
