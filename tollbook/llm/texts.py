@@ -94,6 +94,12 @@ def bounded(
             start = end
 
 
+def _release_memory() -> None:
+    """Give freed memory back. Workers outlive their tasks, and allocators would keep each peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Sequence]], fields: str
 ) -> DataFrame:
@@ -102,8 +108,9 @@ def map_batches(
     layout = to_arrow_schema(schema)
 
     def typed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batches):
-            yield pa.record_batch(list(columns), schema=layout)
+        _release_memory()
+        yield from (pa.record_batch(list(columns), schema=layout) for columns in compute(batches))
+        _release_memory()
 
     typed.__name__ = compute.__name__
     return rows.mapInArrow(typed, schema)

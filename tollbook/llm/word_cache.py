@@ -10,7 +10,7 @@ from tollbook.llm.arrays import from_lists
 from tollbook.llm.texts import Texts
 
 # Large batches repeat more of their words, and are looked up in the cache less often.
-TOKENIZER_BATCH_BYTES = 1 << 22
+TOKENIZER_BATCH_BYTES = 1 << 21
 _MAX_CACHE_BYTES = 1 << 25
 
 
