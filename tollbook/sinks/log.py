@@ -82,8 +82,8 @@ class BatchLog:
         if parts and number < parts[-1].last:
             raise ValueError(f"{self.path} is past batch {number}. Was the job's checkpoint lost?")
         self._merge(parts)
-        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        numbered = rows.select(*typed, F.lit(number).cast("bigint").alias(BATCH))
+        typed = (f"CAST({one.name} AS {one.dataType.simpleString()})" for one in self.schema)
+        numbered = rows.selectExpr(*typed, f"{number}L AS {BATCH}")
         return self._scan([self._store(numbered, number, number, level=0)]).drop(BATCH)
 
     def _remove_own_parts(self, keep: Set[str]) -> None:
