@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, awkward, documents, prose
 from tollbook.llm.arrays import mix
-from tollbook.llm.embedding_dedup import hashing_shape, near_duplicate_vectors
+from tollbook.llm.embedding_dedup import (
+    hashing_shape,
+    max_distance,
+    near_duplicate_vectors,
+    sketch_signs,
+    table_keys,
+)
 from tollbook.llm.linking import with_components
 from tollbook.llm.weighted_minhash import (
     consistent_samples,
@@ -132,6 +138,27 @@ def test_the_chance_to_miss_a_pair_does_not_grow_with_the_table(vectors):
     assert vectors / 2**bits <= 256 and (1 - 0.85643**bits) ** tables <= 1.01e-4
 
 
+@pytest.mark.parametrize("vectors", [10**3, 10**9])
+def test_pairs_at_the_threshold_are_missed_as_rarely_as_asked(vectors):
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    ones, strangers = map(unit, np.random.default_rng(1).standard_normal((2, 20_000, 64)))
+    across = unit(strangers - ones * (ones * strangers).sum(axis=1, keepdims=True))
+    own, partners = sketch_signs(ones), sketch_signs(0.9 * ones + math.sqrt(1 - 0.9**2) * across)
+    (bits, tables), reach = hashing_shape(vectors, 0.9, 0.01), max_distance(0.9, 0.01)
+    met = [table_keys(own, n, bits) == table_keys(partners, n, bits) for n in range(tables)]
+    found = np.any(met, axis=0) & ((own != partners).sum(axis=1) <= reach)
+    assert 1 - found.mean() == pytest.approx(0.008, abs=0.004)
+    assert (own != sketch_signs(strangers)).sum(axis=1).min() > reach
+
+
+@pytest.mark.parametrize("threshold, miss_rate", [(0, 0.01), (1.1, 0.01), (0.9, 0), (0.9, 1)])
+def test_settings_that_no_hashing_can_meet_are_refused(threshold, miss_rate):
+    with pytest.raises(ValueError):
+        hashing_shape(100, threshold, miss_rate)
+
+
 def test_a_long_chain_is_one_component_when_it_must_be_contracted_first(spark):
     names = [number.to_bytes(2) for number in range(300)]
     chains = [(names[n], names[n + 2]) for n in range(297)]

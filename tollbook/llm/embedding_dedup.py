@@ -1,12 +1,14 @@
 """Find near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002).
 
-Each table files a vector under the signs of its products with a few random directions. Vectors that
-share a bucket are compared by their exact cosine, and the links are joined into components.
+A vector's *sketch* holds the signs of its products with 512 random directions, and each table files
+it under a few of those signs. Only the 64 bytes of the sketch travel to every table. The vector is
+fetched for a bucket only if a close sketch meets it there for the first time. Such pairs are
+compared by their exact cosine, and the links are joined into components.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +18,63 @@ from pyspark.sql import functions as F
 from tollbook.llm.arrays import from_lists
 from tollbook.llm.linking import compare_in_tiles, content_key, local_roots, with_class_ids
 from tollbook.llm.staging import staged
-from tollbook.llm.texts import map_batches
+from tollbook.llm.texts import Texts, fields_of, map_batches
 from tollbook.operators.relational import skew_join, union_all
 from tollbook.scratch import materialize, materialize_measured
 
+SKETCH_BITS = 512
+
 _BUCKET_ROWS, _CHUNK_ROWS = 256, 1_024
 _MIN_BITS = 6
-# Vectors travel once per table, so the tables take turns to bound the shuffle that is on disk.
-_TABLES_PER_PASS = 6
+# The part of the allowed misses that may come from distant sketches. The tables get the rest.
+_SCREEN_SHARE = 0.1
+# The tables take turns to bound the shuffle that is on disk.
+_TABLES_PER_PASS = 16
+
+_Candidates = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def _distance_chances(threshold: float) -> np.ndarray:
+    """For a pair right at the threshold, the chance of each number of differing signs."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    apart = math.acos(threshold) / math.pi
+    distances = np.arange(SKETCH_BITS + 1)
+    ways = np.array([math.comb(SKETCH_BITS, distance) for distance in distances], float)
+    return ways * apart**distances * (1 - apart) ** distances[::-1]
+
+
+def max_distance(threshold: float, miss_rate: float) -> int:
+    """In how many signs two sketches may differ for their vectors to be worth comparing."""
+    at_least = np.cumsum(_distance_chances(threshold)[::-1])
+    return int((at_least > _SCREEN_SHARE * miss_rate).sum()) - 1
 
 
 def hashing_shape(vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """Enough bits to keep buckets small, and enough tables to miss a pair no more than allowed."""
+    if not 0 < miss_rate < 1:
+        raise ValueError("The miss rate must lie between 0 and 1.")
     bits = max(_MIN_BITS, math.ceil(math.log2(max(vectors, 1) / _BUCKET_ROWS)))
-    apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(miss_rate) / math.log(apart)) if apart else 1
+    ways = np.array([math.comb(equal, bits) for equal in range(SKETCH_BITS, -1, -1)], float)
+    missed, tables = _distance_chances(threshold), 0
+    while missed.sum() > (1 - _SCREEN_SHARE) * miss_rate:
+        missed, tables = missed * (1 - ways / ways[0]), tables + 1
+    return bits, tables
+
+
+def sketch_signs(vectors: np.ndarray) -> np.ndarray:
+    """For each row of a matrix, on which side of each random hyperplane it lies."""
+    return vectors @ np.random.default_rng(0).standard_normal((vectors.shape[1], SKETCH_BITS)) > 0
+
+
+@cache
+def _planes_of(table: int, bits: int) -> np.ndarray:
+    return np.random.default_rng(table).choice(SKETCH_BITS, bits, replace=False)
+
+
+def table_keys(signs: np.ndarray, table: int, bits: int) -> np.ndarray:
+    """The key under which a table files each row of `sketch_signs`."""
+    return signs[:, _planes_of(table, bits)] @ (1 << np.arange(bits))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -39,50 +83,100 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _signs(vectors: np.ndarray, table: int, bits: int) -> np.ndarray:
-    planes = np.random.default_rng(table).standard_normal((vectors.shape[1], bits))
-    return (vectors @ planes > 0) @ (1 << np.arange(bits))
+def _sketch(vector: str) -> Column:
+    @F.arrow_udf("binary")
+    def sketches(vectors: pa.Array) -> pa.Array:
+        lengths = vectors.value_lengths().to_numpy()
+        signs = np.zeros((len(vectors), SKETCH_BITS), bool)
+        for length in np.unique(lengths):
+            signs[lengths == length] = sketch_signs(_matrix(vectors.filter(lengths == length)))
+        return pa.array(map(bytes, np.packbits(signs, axis=1)), pa.binary())
+
+    return sketches(vector)
+
+
+def _bytes_of(sketches: pa.Array) -> np.ndarray:
+    return Texts.of(sketches).data.reshape(-1, SKETCH_BITS // 8)
 
 
 def _members(vectors: DataFrame, tables: range, bits: int) -> DataFrame:
     def sign_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
-            for length in np.unique(lengths):
-                alike = batch.filter(lengths == length)
-                matrix = _matrix(alike["embedding"])
-                for table in tables:
-                    constants = np.full(len(alike), length), np.full(len(alike), table)
-                    yield alike["node"], *constants, _signs(matrix, table, bits)
-
-    fields = "node binary, length int, table int, signs long"
-    return map_batches(vectors.select("node", "embedding"), sign_hashes, fields).selectExpr(
-        "node", "struct(signs, table, length) AS bucket", "1 AS size", "false AS settled"
-    )
+            signs = np.unpackbits(_bytes_of(batch["sketch"]), axis=1)
+            for table in tables:
+                filed = np.full(len(batch), table), table_keys(signs, table, bits)
+                yield batch["node"], batch["length"], *filed
+
+    sketched = vectors.selectExpr("node", "size(embedding) AS length", "sketch")
+    filed = map_batches(sketched, sign_hashes, "node binary, length int, table int, signs long")
+    return filed.selectExpr("node", "struct(signs, table, length) AS bucket")
+
+
+def _new_close_pairs(
+    tile: pa.Table, firsts: np.ndarray, seconds: np.ndarray, bits: int, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose sketches are within `reach`, unless an earlier table brings them together."""
+    sketches = _bytes_of(tile["sketch"].combine_chunks())
+    distances = np.zeros((len(firsts), len(seconds)), np.uint16)
+    for words in sketches.view(np.uint64).T:
+        distances += np.bitwise_count(words[firsts, None] ^ words[seconds])
+    rows, columns = np.nonzero((distances <= reach) & (firsts[:, None] < seconds))
+    left, right, signs = firsts[rows], seconds[columns], np.unpackbits(sketches, axis=1)
+    for table in range(tile["bucket"][0]["table"].as_py()):
+        if not len(left):
+            break
+        keys = table_keys(signs, table, bits)
+        new = keys[left] != keys[right]
+        left, right = left[new], right[new]
+    return left, right
+
+
+def _screen_tile(
+    tile: pa.Table, firsts: np.ndarray, seconds: np.ndarray, candidates: _Candidates
+) -> pa.Table:
+    """The members whose vectors this bucket needs."""
+    ends = np.concatenate(candidates(tile, firsts, seconds))
+    return tile.select(["node", "bucket"]).take(np.flatnonzero(np.bincount(ends)))
 
 
 def _link_tile(
-    tile: pa.Table, firsts: np.ndarray, seconds: np.ndarray, bits: int, threshold: float
+    tile: pa.Table,
+    firsts: np.ndarray,
+    seconds: np.ndarray,
+    candidates: _Candidates,
+    threshold: float,
 ) -> pa.Table:
     """Per linked node, how many rows it links to here, and one node of its group in the tile."""
     vectors, copies = _matrix(tile["embedding"]), tile["copies"].to_numpy()
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     cosines = vectors[firsts] @ vectors[seconds].T / np.outer(norms[firsts], norms[seconds])
-    rows, columns = np.nonzero((cosines >= threshold) & (firsts[:, None] < seconds))
-    left, right = firsts[rows], seconds[columns]
-    # A pair counts only in the first table that brings it together.
-    for table in range(tile["bucket"][0]["table"].as_py()):
-        if not len(left):
-            break
-        signs = _signs(vectors, table, bits)
-        new = signs[left] != signs[right]
-        left, right = left[new], right[new]
+    left, right = candidates(tile, firsts, seconds)
+    similar = cosines[firsts.searchsorted(left), seconds.searchsorted(right)] >= threshold
+    left, right = left[similar], right[similar]
     links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(tile)).astype(np.int64)
     linked, roots = np.flatnonzero(links), local_roots(len(tile), left, right)
     ends = {"src": tile["node"].take(linked), "dst": tile["node"].take(roots[linked])}
     return pa.table(ends | {"links": links[linked]})
 
 
+@staged
+def _links(
+    vectors: DataFrame, tables: range, bits: int, reach: int, threshold: float, chunk_rows: int
+) -> DataFrame:
+    """The rows of `_link_tile` for the pairs that first meet in one of the `tables`."""
+
+    def compared(members: DataFrame, loads: DataFrame, compare: Callable, fields: str) -> DataFrame:
+        sized = materialize(members).selectExpr("*", "1 AS size", "false AS settled")
+        return compare_in_tiles(sized, loads, compare, fields, chunk_rows)
+
+    candidates = partial(_new_close_pairs, bits=bits, reach=reach)
+    screen = partial(_screen_tile, candidates=candidates)
+    link = partial(_link_tile, candidates=candidates, threshold=threshold)
+    members, sketches = _members(vectors, tables, bits), vectors.select("node", "sketch")
+    wanted = compared(members, sketches, screen, fields_of(members, "node", "bucket")).distinct()
+    return compared(wanted, vectors.drop("first_id"), link, "src binary, dst binary, links long")
+
+
 def _is_usable(vector: str) -> Column:
     least, greatest = F.array_min(vector), F.array_max(vector)
     finite = (least > -math.inf) & (greatest < math.inf) & ~F.isnan(greatest)
@@ -114,17 +208,14 @@ def near_duplicate_vectors(
         .groupBy("node")
         .agg(F.count("*"), F.min("vec_id"), F.first("embedding"))
         .toDF("node", "copies", "first_id", "embedding")
+        .withColumn("sketch", _sketch("embedding"))
     )
     bits, tables = hashing_shape(count, threshold, miss_rate)
-    link, fields = partial(_link_tile, bits=bits, threshold=threshold), "src binary, dst binary"
-    passes = []
-    for first in range(0, tables, _TABLES_PER_PASS):
-        members = materialize(_members(vectors, range(tables)[first:][:_TABLES_PER_PASS], bits))
-        found = compare_in_tiles(
-            members, vectors.drop("first_id"), link, f"{fields}, links long", chunk_rows
-        )
-        passes.append(materialize(found))
-    links = union_all(passes)
+    reach = max_distance(threshold, miss_rate)
+    links = union_all(
+        _links(vectors, range(first, tables)[:_TABLES_PER_PASS], bits, reach, threshold, chunk_rows)
+        for first in range(0, tables, _TABLES_PER_PASS)
+    )
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     nodes = with_class_ids(vectors.drop("embedding").join(degrees, "node", "left"), links)
     return skew_join(rows.drop("embedding"), nodes, ["node"], "left").selectExpr(
