@@ -63,6 +63,7 @@ def extracted(spark, labeller, pages: list[str]) -> list[str]:
         ('<a title="x > y">1 < 2</a></span></div>b<img src="cut', ["1 < 2", "b"]),
         ("<p hidden>a<p>b<i style='display: none'>c</i><ul><li hidden>d<li>e", ["b", "e"]),
         ("a<script>never closed", ["a"]),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'1' * 5_000};b", ["A\ufffdb"], id="endless references"),
     ],
 )
 def test_blocks_survive_sloppy_markup(html, blocks):

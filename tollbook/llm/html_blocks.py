@@ -53,6 +53,8 @@ _CONTAINS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Long cue words are unmistakable even where they are run together with others.
 _LONG_CUE = re.compile("|".join(word for word in _CUE_BIT if len(word) > 5))
+# Python refuses numbers of thousands of digits, and eight are already beyond the last character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -103,6 +105,10 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[place:], True, "body", ""
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _block(leaves: list[tuple[str, _Element]]) -> Iterator[Block]:
     text = " ".join("".join(part for part, _ in leaves).split())
     if text:
@@ -134,7 +140,7 @@ def split_blocks(html: str) -> list[Block]:
 
     for number, (text, closes, tag, attributes) in enumerate(_tokens(html), 1):
         if text and not stack[-1].path & _HIDDEN:
-            leaves.append((unescape(text), stack[-1]))
+            leaves.append((_decoded(text), stack[-1]))
             after_break = after_break and text.isspace()
         if leaves and (tag in _IS_BLOCK or tag == "hr" or tag == "br" and after_break):
             blocks += _block(leaves)
