@@ -1,5 +1,6 @@
 """Collapsing and rendering chat logs. All turns are made up for the tests."""
 
+import re
 from collections import defaultdict
 from random import Random
 
@@ -49,5 +50,14 @@ def test_odd_turns_have_a_defined_rendering(spark):
     }
 
 
+def test_texts_are_shuffled_once_when_nothing_can_be_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    log = frame(session, [(1, 0, "user", "a"), (2, 0, "user", "b")], LOG)
+    format_conversations(log).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(buf|said|text|turns)#", line)) for line in shuffled) == 1
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert format_conversations(frame(spark, [], LOG)).isEmpty()

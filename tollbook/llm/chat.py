@@ -28,8 +28,11 @@ def _turns(log: DataFrame, part_turns: int) -> DataFrame:
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
     part = F.coalesce(F.call_function("div", "turn", F.lit(part_turns)), F.lit(0))
     turns = log.where("conv_id IS NOT NULL").select("conv_id", "turn", role, readable())
-    said = F.concat(F.length("role"), F.lit(" "), "role", "text")
-    return turns.withColumns({"part": F.greatest(part, F.lit(0)), "digest": content_key(said)})
+    return turns.withColumn("part", F.greatest(part, F.lit(0)))
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return content_key(F.concat(F.length(role), F.lit(" "), role, text)).alias("digest")
 
 
 def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -48,7 +51,8 @@ def maximal_conversations(log: DataFrame, part_turns: int = PART_TURNS) -> DataF
     Turns compare by role and text, whatever their numbers. Of equal conversations, the one with the
     least id stays and `n_copies` counts them all.
     """
-    digests = materialize(_turns(log, part_turns).drop("role", "text").distinct())
+    turns = _turns(log, part_turns).select("*", _digest(F.col("role"), F.col("text")))
+    digests = materialize(turns.drop("role", "text").distinct())
     prefixes = materialize(_with_prefix_hashes(digests))
     last = F.max("place").alias("n_turns"), F.max_by("prefix", "place").alias("prefix")
     ends = materialize(prefixes.groupBy("conv_id").agg(*last))
@@ -60,11 +64,22 @@ def maximal_conversations(log: DataFrame, part_turns: int = PART_TURNS) -> DataF
     return maximal.select("conv_id", "n_turns", "n_copies")
 
 
-def _defused(text: str) -> Column:
+def _defused(text: Column) -> Column:
     """A text in which no turn marker is left, so that a speaker cannot forge another's turn."""
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
 
 
+def _rendered(one: Column) -> Column:
+    """A turn as a `head` and a `body`, behind the two fields that give it its place."""
+    return F.struct(
+        one["turn"].alias("turn"),
+        _digest(one["role"], one["text"]),
+        F.concat(F.lit(TURN_START), _defused(one["role"]), F.lit("\n")).alias("head"),
+        F.concat(_defused(one["text"]), F.lit(TURN_END)).alias("body"),
+        (one["role"] == TRAINED_ROLE).alias("trained"),
+    )
+
+
 def _trained_spans(turns: Column) -> Column:
     def add(done: Column, turn: Column) -> Column:
         start = done["length"] + F.length(turn["head"])
@@ -88,17 +103,14 @@ def format_conversations(log: DataFrame, part_turns: int = PART_TURNS) -> DataFr
     number are ordered by their hash. A null role is `unknown` and a null text is empty. Rows
     without a `conv_id` belong to no conversation and are left out. An empty log gives no rows.
     """
-    turn = F.struct(
-        "turn",
-        F.hex("digest").alias("digest"),
-        F.concat(F.lit(TURN_START), _defused("role"), F.lit("\n")).alias("head"),
-        F.concat(_defused("text"), F.lit(TURN_END)).alias("body"),
-        (F.col("role") == TRAINED_ROLE).alias("trained"),
-    )
-    in_order = F.sort_array(F.collect_set(turn)).alias("turns")
-    parts = _turns(log, part_turns).groupBy("conv_id", "part").agg(in_order)
+    turns, keys = _turns(log, part_turns), ["conv_id", "part"]
+    maximal = maximal_conversations(log, part_turns)
+    wanted = skew_join(turns.select(*keys).distinct(), maximal, ["conv_id"])
+    # The join has the keys of the grouping, so the texts are shuffled only once.
+    parts = turns.groupBy(*keys).agg(F.collect_set(F.struct("turn", "role", "text")).alias("said"))
+    in_order = F.sort_array(F.transform("said", _rendered))
     lines = F.transform("turns", lambda one: F.concat(one["head"], one["body"], F.lit("\n")))
-    return skew_join(parts, maximal_conversations(log, part_turns), ["conv_id"]).select(
+    return parts.join(wanted, keys).withColumn("turns", in_order).select(
         "conv_id",
         "part",
         "n_turns",
