@@ -18,6 +18,7 @@ SEED = 0
 LANES_SETTING = "spark.tollbook.lanes"
 
 _SHARDS_PER_PARTITION = 8
+_ROWS_PER_TASK = 25_000
 
 
 class StreamJob(ABC):
@@ -125,4 +126,7 @@ class MicroBatchJob(StreamJob):
         # Reading the rows back in the job's own session restores adaptive execution, and with it
         # the splitting of hot keys, which Spark turns off in a stateful stream's session.
         with scratch_scope(self.spark):
-            self.process(materialize(rows, reader=self.spark), SEED + 1 + batch_id)
+            stored = materialize(rows, reader=self.spark)
+            # Otherwise every write would leave a tiny file for each partition of the state.
+            tasks = stored.count() // _ROWS_PER_TASK + 1
+            self.process(stored.coalesce(tasks), SEED + 1 + batch_id)
