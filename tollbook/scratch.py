@@ -96,13 +96,3 @@ class Passes:
         if outdated:
             files.remove_own_folder(spark, outdated)
         return stored
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the writes inside the block. Lost parts are recomputed."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -25,8 +25,6 @@ SETTINGS = {
     **STATE_STORE,
     # One micro-batch generates more classes than the default cache holds, and the next needs them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Priced rows are cached only for a moment, and their hashes and addresses hardly compress.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording the Python call site of every column slows each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
