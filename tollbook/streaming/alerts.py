@@ -19,7 +19,13 @@ from tollbook.streaming.job import LoggingJob
 from tollbook.streaming.matching import first_sales
 from tollbook.streaming.processors import LastCopySold, ReportOverdue
 from tollbook.streaming.replay import replay
-from tollbook.streaming.state import firsts_of_tasks, new_events, process_shards
+from tollbook.streaming.state import (
+    bundle_shards,
+    firsts_of_tasks,
+    new_events,
+    process_bundles,
+    process_shards,
+)
 
 _BEFORE_ALL_MESSAGES = -(2**63)
 
@@ -97,8 +103,9 @@ class OverdueCollects(LoggingJob):
         )
         firsts = union_all([new_events(events, self.layout), self.seed_stream(known)])
         laned = self.layout.by_root(firsts, to_all_lanes=F.col("alert").isNull())
-        rows = union_all([laned.drop("event_key", "seq"), self.layout.ticks(stream, "max")])
-        overdue = process_shards(rows, ReportOverdue(self._patience * MICROS), "alert string")
+        bundles = bundle_shards(laned.drop("event_key", "seq"), "root_key", "arrived_us", "alert")
+        rows = union_all([bundles, self.layout.clock(stream, "max")])
+        overdue = process_bundles(rows, ReportOverdue(self._patience * MICROS), "alert string")
         return overdue.select(F.inline(F.array(F.from_json("alert", self.alerts.schema))))
 
 
