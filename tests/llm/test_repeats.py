@@ -1,6 +1,7 @@
 """Suffix-array deduplication, against counting every substring."""
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import compress, groupby
 from random import Random
 
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, awkward, documents, prose
+from tollbook.llm.queries import suffix_array_dedup
 from tollbook.llm.repeats import remove_repeats, repeat_groups, strip_repeated_passages
 from tollbook.llm.segments import cut_segments
 from tollbook.llm.suffix_array import maximal_repeats
@@ -114,5 +116,18 @@ def test_stripping_cuts_long_passages_at_whole_characters(spark):
     assert Counter(row.text for row in stripped.collect()) == Counter(expected)
 
 
+def test_the_job_counts_passages_that_are_too_short_to_be_removed(spark, tmp_path):
+    over, under = " ".join(map(str, range(1000, 1051))), " ".join(map(str, range(2000, 2050)))
+    long = " ".join(map(str, range(3000, 3100)))
+    texts = [f"<{over}>", f"({over})", f"<{under}>", f"({under})", f"<{long}>", f"({long})", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(suffix_array_dedup(spark, str(tmp_path)).collect())
+    passages = [(254, 1)] * 2 + [(0, 0)] * 2 + [(499, 1)] * 2 + [(0, 0)]
+    assert [(row.n_passage_bytes, row.n_passages) for row in rows] == passages
+    assert [(row.n_removed, row.n_spans) for row in rows] == [(0, 0)] * 4 + passages[4:]
+    kept = [sha256(text.encode()).hexdigest() for text in (*texts[:4], "<>", "()", "")]
+    assert [row.kept_sha256 for row in rows] == kept
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()

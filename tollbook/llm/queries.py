@@ -14,7 +14,7 @@ from tollbook.llm.packing import pack_documents
 from tollbook.llm.piece_model import load_piece_model
 from tollbook.llm.quality_classifier import fit_quality_trees, score_quality
 from tollbook.llm.quality_rules import apply_quality_rules, fit_ngram_model
-from tollbook.llm.repeats import remove_repeats
+from tollbook.llm.repeats import PASSAGE_WORDS, remove_repeats
 from tollbook.llm.sentence_pieces import encode_documents
 from tollbook.llm.weighted_minhash import near_duplicate_classes
 from tollbook.operators.relational import on_all_cores
@@ -86,13 +86,20 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every 400-byte string that occurs twice, and sum up what is left of each document."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """Remove every 400-byte string that occurs twice, and sum up what is left of each document.
+
+    Repeated passages of over 50 words are counted too, since many are too short to be removed.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    passage_bytes = F.expr("aggregate(passages, 0L, (sum, one) -> sum + one.end - one.start)")
+    return remove_repeats(docs, max_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_bytes.alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

@@ -28,7 +28,7 @@ from tollbook.llm.texts import Texts, bounded, fields_of, map_batches
 from tollbook.operators.relational import skew_join, union_all, with_column_once
 from tollbook.scratch import materialize, materialize_measured
 
-MIN_BYTES = 400
+MIN_BYTES, PASSAGE_WORDS = 400, 50
 _MAX_ANCHOR_SEGMENTS = 512
 
 _Repeats = Iterable[tuple[int, np.ndarray]]
@@ -150,7 +150,9 @@ def _occurrences(
         F.expr("count(*) > 1 OR bool_or(copied OR looped) AS repeated"),
         F.expr("min(variant) != max(variant) OR bool_or(looped) AS varied"),
     )
-    segments = materialize(skew_join(segments, anchors.where("repeated"), ["anchor"]))
+    # As a step of its own, this frees its shuffle before the join writes the next.
+    repeated = materialize(anchors.where("repeated"))
+    segments = materialize(skew_join(segments, repeated, ["anchor"]))
     fetched, crowd = materialize_measured(_fetch(texts, segments.where("varied")), F.max("crowd"))
 
     if len(anchor_sizes) > 1 and (crowd or 0) > max_crowd:
@@ -262,12 +264,14 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, max_crowd: int) -> DataFram
     return per_text.agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, max_crowd: int) -> DataFrame:
-    """Each `row` of `docs` as a struct, its text's bytes as `content`, and its repeated `spans`."""
+def _with_spans(docs: DataFrame, max_crowd: int, **windows: int) -> DataFrame:
+    """Each `row` of `docs` as a struct, its text's bytes as `content`, and each window's spans."""
     rows = docs.select(_source(), F.struct("*").alias("row"))
-    return rows.join(_repeated_spans(docs, min_bytes, max_crowd), "source", "left").selectExpr(
-        "row", "binary(coalesce(row.text, '')) AS content", "coalesce(spans, array()) AS spans"
-    )
+    for name, window in windows.items():
+        spans = _repeated_spans(docs, window, max_crowd).withColumnRenamed("spans", name)
+        rows = rows.join(spans, "source", "left")
+    found = (f"coalesce({name}, array()) AS {name}" for name in windows)
+    return rows.selectExpr("row", "binary(coalesce(row.text, '')) AS content", *found)
 
 
 def _part(start: Column, end: Column) -> Column:
@@ -281,27 +285,51 @@ def _outside(spans: Column) -> Column:
     return F.array_join(F.zip_with(starts, ends, _part), "")
 
 
+def _passages(spans: str, max_words: int, long_bytes: int) -> Column:
+    """The spans of more than `max_words` words, and those of `long_bytes` whatever their words."""
+
+    def is_passage(span: Column) -> Column:
+        text = F.make_valid_utf8(_part(span["start"], span["end"]))
+        is_long = span["end"] - span["start"] >= long_bytes
+        return is_long | (F.regexp_count(text, F.lit(r"\S+")) > max_words)
+
+    return F.filter(spans, is_passage)
+
+
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_crowd: int = _MAX_ANCHOR_SEGMENTS
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_crowd: int = _MAX_ANCHOR_SEGMENTS,
+    max_words: int | None = None,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_bytes`, the removed `spans`, and the bytes that are `kept`.
 
     A byte is removed if it lies in a string of `min_bytes` that also starts anywhere else, in the
     same text or another. Every occurrence goes, the first included, and spans are maximal runs.
 
+    A repeat of many short words can have fewer bytes than that. Given `max_words`, a second search
+    lists as `passages` the runs of repeats that have more words than that, or `min_bytes`. They
+    cover every such repeat and the removed spans, and have no effect on what is kept.
+
     A null text is empty, and texts shorter than `min_bytes` stay whole. Repeated rows are copies of
     each other, and rows without an id take part like any other. An empty table gives no rows.
     """
-    return _with_spans(docs.select("doc_id", "text"), min_bytes, max_crowd).select(
+    windows, passages = {"spans": min_bytes}, []
+    if max_words is not None:
+        # No passage of more than `max_words` words is shorter.
+        windows["shorter"] = min(2 * max_words + 1, min_bytes)
+        passages.append(_passages("shorter", max_words, min_bytes).alias("passages"))
+    return _with_spans(docs.select("doc_id", "text"), max_crowd, **windows).select(
         "row.doc_id",
         F.length("content").cast("long").alias("n_bytes"),
         "spans",
         _outside(F.col("spans")).cast("binary").alias("kept"),
+        *passages,
     )
 
 
 def strip_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES // 2, max_words: int = 50
+    docs: DataFrame, min_bytes: int = MIN_BYTES // 2, max_words: int = PASSAGE_WORDS
 ) -> DataFrame:
     """The rows of `docs` with repeated passages cut from `text`. Other columns stay as they are.
 
@@ -310,11 +338,6 @@ def strip_repeated_passages(
     is dropped if the cuts leave it nothing but white space, and a null text stays null.
     """
 
-    def is_passage(span: Column) -> Column:
-        text = F.make_valid_utf8(_part(span["start"], span["end"]))
-        is_long = span["end"] - span["start"] >= 2 * min_bytes
-        return is_long | (F.regexp_count(text, F.lit(r"\S+")) > max_words)
-
     def at_character(place: Column, step: int) -> Column:
         def inside(at: Column) -> Column:
             return F.substr("content", at + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
@@ -326,8 +349,9 @@ def strip_repeated_passages(
         start, end = at_character(span["start"], 1), at_character(span["end"], -1)
         return F.struct(start.alias("start"), end.alias("end"))
 
-    spanned = _with_spans(docs, min_bytes, _MAX_ANCHOR_SEGMENTS)
-    cuts = with_column_once(spanned, "cuts", F.transform(F.filter("spans", is_passage), narrowed))
+    spanned = _with_spans(docs, _MAX_ANCHOR_SEGMENTS, spans=min_bytes)
+    passages = _passages("spans", max_words, 2 * min_bytes)
+    cuts = with_column_once(spanned, "cuts", F.transform(passages, narrowed))
     whole = F.size("cuts") == 0
     text = F.when(whole, F.col("row.text")).otherwise(_outside(F.col("cuts")))
     stripped = with_column_once(cuts, "text", text).where(whole | F.col("text").rlike(r"\S"))
